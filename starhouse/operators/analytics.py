@@ -318,3 +318,123 @@ def kpi_summary(star: "Star") -> DataFrame:
     one = f.crossJoin(p).crossJoin(c)
     names = ["Total Sales", "Total Quantity", "Average Price", "Total Orders", "Total Products", "Total Customers"]
     return one.unpivot([], names, "measure_name", "measure_value")
+
+
+# Reference statements over the layer names (silver_*, dim_*, fact_sales), as an independent check.
+_BY_PRODUCT = "FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key"
+_BY_CUSTOMER = "FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key"
+_PERIOD_MEASURES = ("CAST(sum(sales_amount) AS BIGINT) AS total_sales, count(DISTINCT customer_key) AS total_customers, "
+                    "CAST(sum(quantity) AS BIGINT) AS total_quantity FROM fact_sales WHERE order_date IS NOT NULL")
+_SEGMENT = ("CASE WHEN lifespan >= 12 AND total_spending > 5000 THEN 'VIP' "
+            "WHEN lifespan >= 12 AND total_spending <= 5000 THEN 'Regular' ELSE 'New' END")
+
+REFERENCE_SQL = {
+    "distinct_countries": "SELECT DISTINCT country FROM dim_customers",
+    "product_hierarchy": "SELECT DISTINCT category, subcategory, product_name FROM dim_products",
+    "order_date_range": """
+        SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+               CAST(12 * (year(max(order_date)) - year(min(order_date))) + month(max(order_date)) - month(min(order_date)) AS INTEGER) AS order_range_months
+        FROM fact_sales""",
+    "customer_age_range": """
+        SELECT min(birthdate) AS oldest_birthdate, CAST(2025 - year(min(birthdate)) AS INTEGER) AS oldest_age,
+               max(birthdate) AS youngest_birthdate, CAST(2025 - year(max(birthdate)) AS INTEGER) AS youngest_age
+        FROM dim_customers""",
+    "sales_totals": """
+        SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+               CAST(sum(price) // nullif(count(price), 0) AS BIGINT) AS avg_price
+        FROM fact_sales""",
+    "order_counts": """
+        SELECT count(order_number) AS order_lines, count(DISTINCT order_number) AS total_orders,
+               count(DISTINCT customer_key) AS total_customers FROM fact_sales""",
+    "dimension_counts": """
+        SELECT (SELECT count(product_name) FROM dim_products) AS total_products,
+               (SELECT count(*) FROM dim_customers) AS total_customers""",
+    "customers_by_country": "SELECT country, count(*) AS total_customers FROM dim_customers GROUP BY country",
+    "customers_by_gender": "SELECT gender, count(*) AS total_customers FROM dim_customers GROUP BY gender",
+    "products_by_category": "SELECT category, count(*) AS total_products FROM dim_products GROUP BY category",
+    "avg_cost_by_category": """
+        SELECT category, CAST(sum(cost) // count(*) AS BIGINT) AS avg_cost FROM dim_products GROUP BY category""",
+    "cost_bands": """
+        SELECT CASE WHEN cost < 100 THEN 'Below 100' WHEN cost BETWEEN 100 AND 500 THEN '100-500'
+                    WHEN cost > 500 AND cost <= 1000 THEN '500-1000' ELSE 'Above 1000' END AS cost_range,
+               count(*) AS total_products
+        FROM dim_products GROUP BY 1""",
+    "revenue_by_category": f"""
+        SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue {_BY_PRODUCT} GROUP BY p.category""",
+    "revenue_by_customer": f"""
+        SELECT c.customer_key, c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+        {_BY_CUSTOMER} GROUP BY c.customer_key, c.first_name, c.last_name""",
+    "items_by_country": f"""
+        SELECT c.country, CAST(sum(f.quantity) AS BIGINT) AS total_sold_items {_BY_CUSTOMER} GROUP BY c.country""",
+    "sales_by_year_month": f"""
+        SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+               {_PERIOD_MEASURES} GROUP BY 1, 2""",
+    "sales_by_period": f"""
+        SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_date, {_PERIOD_MEASURES} GROUP BY 1""",
+    "sales_by_month_label": f"""
+        SELECT strftime(order_date, '%Y-%b') AS order_date, {_PERIOD_MEASURES} GROUP BY 1""",
+    "customer_segment_counts": f"""
+        WITH per AS (
+          SELECT f.customer_key, sum(f.sales_amount) AS total_spending,
+                 12 * (year(max(f.order_date)) - year(min(f.order_date))) + month(max(f.order_date)) - month(min(f.order_date)) AS lifespan
+          {_BY_CUSTOMER} WHERE f.customer_key IS NOT NULL GROUP BY f.customer_key)
+        SELECT {_SEGMENT} AS customer_segment, count(customer_key) AS total_customers FROM per GROUP BY 1""",
+    "running_sales": """
+        WITH per AS (
+          SELECT CAST(date_trunc('year', order_date) AS DATE) AS order_date, sum(sales_amount) AS total_sales,
+                 sum(price) // nullif(count(price), 0) AS avg_price
+          FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+        SELECT order_date, CAST(total_sales AS BIGINT) AS total_sales,
+               CAST(sum(total_sales) OVER (ORDER BY order_date) AS BIGINT) AS running_total_sales,
+               CAST(sum(avg_price) OVER (ORDER BY order_date) // nullif(count(avg_price) OVER (ORDER BY order_date), 0) AS BIGINT) AS moving_average_price
+        FROM per""",
+    "product_yearly_performance": f"""
+        WITH y AS (
+          SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name, sum(f.sales_amount) AS current_sales
+          {_BY_PRODUCT} WHERE f.order_date IS NOT NULL GROUP BY 1, 2),
+        z AS (
+          SELECT *, sum(current_sales) OVER (PARTITION BY product_name) // count(current_sales) OVER (PARTITION BY product_name) AS avg_sales,
+                 lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS py_sales
+          FROM y)
+        SELECT order_year, product_name, CAST(current_sales AS BIGINT) AS current_sales, CAST(avg_sales AS BIGINT) AS avg_sales,
+               CAST(current_sales - avg_sales AS BIGINT) AS diff_avg,
+               CASE WHEN current_sales - avg_sales > 0 THEN 'Above Avg' WHEN current_sales - avg_sales < 0 THEN 'Below Avg' ELSE 'Avg' END AS avg_change,
+               CAST(py_sales AS BIGINT) AS py_sales, CAST(current_sales - py_sales AS BIGINT) AS diff_py,
+               CASE WHEN current_sales - py_sales > 0 THEN 'Increase' WHEN current_sales - py_sales < 0 THEN 'Decrease' ELSE 'No Change' END AS py_change
+        FROM z""",
+    "category_share": f"""
+        WITH c AS (SELECT p.category, sum(f.sales_amount) AS total_sales {_BY_PRODUCT} GROUP BY 1),
+        o AS (SELECT category, total_sales, sum(total_sales) OVER () AS overall_sales FROM c)
+        SELECT category, CAST(total_sales AS BIGINT) AS total_sales, CAST(overall_sales AS BIGINT) AS overall_sales,
+               CASE WHEN overall_sales IS NULL OR overall_sales = 0 THEN NULL
+                    ELSE sign(total_sales) * sign(overall_sales) * ((200 * abs(100 * total_sales) + abs(overall_sales)) // (2 * abs(overall_sales))) / 100.0
+               END AS percentage_of_total
+        FROM o""",
+    "top_products": f"""
+        SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue {_BY_PRODUCT}
+        GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 ASC NULLS FIRST LIMIT 5""",
+    "bottom_products": f"""
+        SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue {_BY_PRODUCT}
+        GROUP BY 1 ORDER BY 2 ASC NULLS FIRST, 1 ASC NULLS FIRST LIMIT 5""",
+    "ranked_products": f"""
+        SELECT * FROM (
+          SELECT product_name, total_revenue, CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS rank_products
+          FROM (SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue {_BY_PRODUCT} GROUP BY 1))
+        WHERE rank_products <= 5""",
+    "top_customers": f"""
+        SELECT c.customer_key, c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+        {_BY_CUSTOMER} GROUP BY 1, 2, 3 ORDER BY 4 DESC NULLS LAST, 1 ASC NULLS FIRST LIMIT 10""",
+    "least_active_customers": f"""
+        SELECT c.customer_key, c.first_name, c.last_name, count(DISTINCT f.order_number) AS total_orders
+        {_BY_CUSTOMER} GROUP BY 1, 2, 3 ORDER BY 4 ASC, 1 ASC NULLS FIRST LIMIT 3""",
+    "top_report_rows": """
+        SELECT customer_key, customer_number, customer_name, customer_segment, total_orders, total_sales
+        FROM report_customers ORDER BY total_sales DESC NULLS LAST, customer_key ASC NULLS FIRST LIMIT 10""",
+    "kpi_summary": """
+        SELECT 'Total Sales' AS measure_name, CAST(sum(sales_amount) AS BIGINT) AS measure_value FROM fact_sales
+        UNION ALL SELECT 'Total Quantity', CAST(sum(quantity) AS BIGINT) FROM fact_sales
+        UNION ALL SELECT 'Average Price', CAST(sum(price) // nullif(count(price), 0) AS BIGINT) FROM fact_sales
+        UNION ALL SELECT 'Total Orders', count(DISTINCT order_number) FROM fact_sales
+        UNION ALL SELECT 'Total Products', count(DISTINCT product_name) FROM dim_products
+        UNION ALL SELECT 'Total Customers', count(*) FROM dim_customers""",
+}

@@ -366,3 +366,161 @@ def order_detail(star: "Star", customer_id: int = 100000) -> DataFrame:
         F.sum("sales_amount").cast("long").alias("month_sales"))
     return lines.withColumn("_m", month).join(F.broadcast(monthly), "_m", "left").select(
         "order_number", "order_date", "product_name", "quantity", "price", "sales_amount", "month_sales")
+
+
+# Reference statements over the layer names (silver_*, dim_*, fact_sales, report_*), as an independent check.
+_MONTHS = "SELECT DISTINCT date_trunc('month', full_date) AS m, year_month FROM dim_date"
+_MONTH_SALES = ("SELECT date_trunc('month', order_date) AS m, sum(sales_amount) AS ts FROM fact_sales "
+                "WHERE order_date IS NOT NULL GROUP BY 1")
+_PER_PRODUCT = "FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key"
+
+CUSTOMER_PROFILE_SQL = """
+SELECT c.customer_key, coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') AS full_name,
+       CASE WHEN c.gender = 'n/a' THEN 'Unknown' ELSE c.gender END AS gender,
+       CASE WHEN c.marital_status = 'n/a' THEN 'Unknown' ELSE c.marital_status END AS marital_status,
+       CASE WHEN c.country = 'n/a' THEN 'Unknown' ELSE c.country END AS country,
+       a.first_order_date, a.last_order_date, CAST(year(a.first_order_date) AS INTEGER) AS first_order_year,
+       CAST(12 * (year(a.last_order_date) - year(a.first_order_date)) + month(a.last_order_date) - month(a.first_order_date) AS INTEGER) AS lifespan_months,
+       CAST(a.lifetime_sales AS BIGINT) AS lifetime_sales, CAST(coalesce(a.lifetime_orders, 0) AS BIGINT) AS lifetime_orders,
+       CASE WHEN lifespan_months >= 12 AND a.lifetime_sales > 5000 THEN 'VIP'
+            WHEN lifespan_months >= 12 AND a.lifetime_sales <= 5000 THEN 'Regular' ELSE 'New' END AS customer_segment,
+       CAST(CASE WHEN c.birthdate IS NULL THEN NULL
+            WHEN c.birthdate + to_months(CAST(12 * (year(ref.r) - year(c.birthdate)) AS INTEGER)) > ref.r
+            THEN year(ref.r) - year(c.birthdate) - 1 ELSE year(ref.r) - year(c.birthdate) END AS INTEGER) AS age,
+       CASE WHEN age IS NULL THEN 'Unknown' WHEN age < 20 THEN 'Under 20' WHEN age < 30 THEN '20-29'
+            WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49' ELSE '50 and above' END AS age_group,
+       CASE WHEN coalesce(a.lifetime_orders, 0) = 0 THEN '0' WHEN a.lifetime_orders = 1 THEN '1'
+            WHEN a.lifetime_orders = 2 THEN '2' WHEN a.lifetime_orders <= 5 THEN '3-5' ELSE '6+' END AS orders_bucket,
+       CAST(CASE customer_segment WHEN 'VIP' THEN 1 WHEN 'Regular' THEN 2 ELSE 3 END AS INTEGER) AS segment_sort,
+       CAST(CASE age_group WHEN 'Under 20' THEN 1 WHEN '20-29' THEN 2 WHEN '30-39' THEN 3 WHEN '40-49' THEN 4
+            WHEN '50 and above' THEN 5 ELSE 6 END AS INTEGER) AS age_group_sort,
+       CAST(CASE orders_bucket WHEN '0' THEN 1 WHEN '1' THEN 2 WHEN '2' THEN 3 WHEN '3-5' THEN 4 ELSE 5 END AS INTEGER) AS orders_bucket_sort
+FROM dim_customers c
+LEFT JOIN (
+  SELECT customer_key, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+         sum(sales_amount) AS lifetime_sales, count(DISTINCT order_number) AS lifetime_orders
+  FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key
+) a ON c.customer_key = a.customer_key
+CROSS JOIN (SELECT max(order_date) AS r FROM fact_sales) ref
+"""
+
+REFERENCE_SQL = {
+    "sliced_sales": """
+        SELECT f.order_number, f.order_date, f.customer_key, f.product_key, c.country, p.category, p.product_line,
+               p.maintenance, f.sales_amount, f.quantity
+        FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+        LEFT JOIN dim_products p ON f.product_key = p.product_key
+        WHERE year(f.order_date) = 2023 AND c.country = 'United States'""",
+    "core_measures": """
+        SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+               CAST(sum(quantity) AS BIGINT) AS total_quantity, count(DISTINCT order_number) AS total_orders,
+               count(DISTINCT customer_key) AS total_customers,
+               sum(sales_amount) / nullif(count(DISTINCT order_number), 0) AS avg_order_value,
+               sum(sales_amount) / nullif(sum(quantity), 0) AS avg_selling_price
+        FROM fact_sales GROUP BY 1""",
+    "profit_measures": f"""
+        SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+               CAST(sum(f.quantity * p.cost) AS BIGINT) AS total_cost,
+               CAST(sum(f.sales_amount) - sum(f.quantity * p.cost) AS BIGINT) AS gross_profit,
+               (sum(f.sales_amount) - sum(f.quantity * p.cost)) / nullif(sum(f.sales_amount), 0) AS profit_margin
+        {_PER_PRODUCT} GROUP BY 1""",
+    "sales_ytd": f"""
+        SELECT m.year_month, CAST(s.ts AS BIGINT) AS total_sales,
+               CAST(sum(s.ts) OVER (PARTITION BY year(m.m) ORDER BY m.m) AS BIGINT) AS sales_ytd
+        FROM ({_MONTHS}) m LEFT JOIN ({_MONTH_SALES}) s ON m.m = s.m""",
+    "sales_mom": f"""
+        WITH x AS (
+          SELECT m.m, m.year_month, s.ts, lag(s.ts) OVER (ORDER BY m.m) AS prev
+          FROM ({_MONTHS}) m LEFT JOIN ({_MONTH_SALES}) s ON m.m = s.m)
+        SELECT year_month, CAST(ts AS BIGINT) AS total_sales, CAST(prev AS BIGINT) AS sales_prev_month,
+               CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE CAST(coalesce(ts, 0) - prev AS DOUBLE) / prev END AS sales_mom_pct
+        FROM x""",
+    "sales_yoy": """
+        WITH y AS (SELECT DISTINCT calendar_year FROM dim_date),
+        s AS (SELECT CAST(year(order_date) AS INTEGER) AS calendar_year, sum(sales_amount) AS ts FROM fact_sales
+              WHERE order_date IS NOT NULL GROUP BY 1),
+        x AS (SELECT y.calendar_year, s.ts FROM y LEFT JOIN s ON y.calendar_year = s.calendar_year)
+        SELECT a.calendar_year, CAST(a.ts AS BIGINT) AS total_sales, CAST(b.ts AS BIGINT) AS sales_ly,
+               CASE WHEN b.ts IS NULL OR b.ts = 0 THEN NULL ELSE CAST(coalesce(a.ts, 0) - b.ts AS DOUBLE) / b.ts END AS sales_yoy_pct
+        FROM x a LEFT JOIN x b ON b.calendar_year = a.calendar_year - 1""",
+    "cumulative_sales": f"""
+        SELECT m.year_month, CAST(s.ts AS BIGINT) AS total_sales,
+               CAST(sum(s.ts) OVER (ORDER BY m.m) AS BIGINT) AS cumulative_sales
+        FROM ({_MONTHS}) m LEFT JOIN ({_MONTH_SALES}) s ON m.m = s.m""",
+    "sales_share": """
+        SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+               CAST(sum(f.sales_amount) AS DOUBLE) / nullif(sum(sum(f.sales_amount)) OVER (), 0) AS sales_pct_of_total
+        FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1""",
+    "sales_by_ship_date": f"""
+        SELECT m.year_month, CAST(s.v AS BIGINT) AS sales_by_ship_date
+        FROM ({_MONTHS}) m JOIN (
+          SELECT date_trunc('month', shipping_date) AS m, sum(sales_amount) AS v FROM fact_sales
+          WHERE shipping_date IS NOT NULL GROUP BY 1) s ON m.m = s.m""",
+    "segment_kpis": """
+        SELECT (SELECT count(*) FROM report_customers WHERE customer_segment = 'VIP') AS vip_customers,
+               (SELECT count(*) FROM report_products WHERE product_segment = 'High-Performer') AS high_performer_products,
+               (SELECT avg(CAST(avg_monthly_spend AS DOUBLE)) FROM report_customers) AS avg_monthly_spend""",
+    "sales_per_customer": """
+        SELECT CAST(sum(sales_amount) AS DOUBLE) / nullif(count(DISTINCT customer_key), 0) AS avg_sales_per_customer,
+               min(order_date) AS first_order_date, max(order_date) AS last_order_date
+        FROM fact_sales""",
+    "product_coverage": """
+        SELECT count(*) AS total_products,
+               count(*) FILTER (WHERE product_key IN (SELECT product_key FROM fact_sales WHERE product_key IS NOT NULL)) AS products_sold,
+               count(*) - count(*) FILTER (WHERE product_key IN (SELECT product_key FROM fact_sales WHERE product_key IS NOT NULL)) AS products_without_sales
+        FROM dim_products""",
+    "repeat_customers": """
+        WITH per AS (SELECT customer_key, count(DISTINCT order_number) AS o FROM fact_sales
+                     WHERE customer_key IS NOT NULL GROUP BY 1)
+        SELECT count(*) AS total_customers, count(*) FILTER (WHERE o > 1) AS repeat_customers,
+               CAST(count(*) FILTER (WHERE o > 1) AS DOUBLE) / nullif(count(*), 0) AS repeat_rate
+        FROM per""",
+    "customer_profile": CUSTOMER_PROFILE_SQL,
+    "customer_mix": f"""
+        SELECT customer_segment, count(*) AS total_customers, CAST(sum(lifetime_sales) AS BIGINT) AS total_sales
+        FROM ({CUSTOMER_PROFILE_SQL}) GROUP BY 1""",
+    "new_customers_by_year": """
+        SELECT CAST(year(d) AS INTEGER) AS first_order_year, count(*) AS new_customers
+        FROM (SELECT customer_key, min(order_date) AS d FROM fact_sales
+              WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1)
+        GROUP BY 1""",
+    "sales_trends": """
+        SELECT strftime(order_date, '%Y-%m') AS period, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+               count(DISTINCT order_number) AS total_orders,
+               CAST(sum(sales_amount) AS DOUBLE) / nullif(count(DISTINCT order_number), 0) AS avg_order_value,
+               CAST(count(*) AS DOUBLE) / nullif(count(DISTINCT order_number), 0) AS lines_per_order
+        FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1""",
+    "sales_heatmap": "SELECT CAST(month(order_date) AS INTEGER) AS month_number, "
+                     + ", ".join(f"CAST(sum(sales_amount) FILTER (WHERE year(order_date) = {y}) AS BIGINT) AS y{y}"
+                                 for y in range(2019, 2025))
+                     + " FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1",
+    "product_matrix": f"""
+        WITH r AS (
+          SELECT p.category, p.subcategory, p.product_name, sum(f.sales_amount) AS ts, sum(f.quantity) AS tq,
+                 grouping_id(p.category, p.subcategory, p.product_name) AS gid
+          {_PER_PRODUCT} GROUP BY ROLLUP (p.category, p.subcategory, p.product_name))
+        SELECT CASE gid WHEN 0 THEN 'product' WHEN 1 THEN 'subcategory' WHEN 3 THEN 'category' ELSE 'total' END AS level,
+               category, subcategory, product_name, CAST(ts AS BIGINT) AS total_sales, CAST(tq AS BIGINT) AS total_quantity,
+               CAST(ts AS DOUBLE) / nullif((SELECT ts FROM r WHERE gid = 7), 0) AS sales_share
+        FROM r""",
+    "product_economics": f"""
+        SELECT f.product_key, p.product_name, p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+               CAST(sum(f.quantity) AS BIGINT) AS total_quantity, CAST(sum(f.quantity * p.cost) AS BIGINT) AS total_cost,
+               CAST(sum(f.sales_amount) - sum(f.quantity * p.cost) AS BIGINT) AS gross_profit,
+               CAST(sum(f.sales_amount) - sum(f.quantity * p.cost) AS DOUBLE) / nullif(sum(f.sales_amount), 0) AS profit_margin,
+               CAST(sum(f.sales_amount) AS DOUBLE) / nullif(sum(f.quantity), 0) AS avg_selling_price
+        {_PER_PRODUCT} GROUP BY 1, 2, 3""",
+    "unsold_products": """
+        SELECT product_key, product_number, product_name, category, subcategory FROM dim_products
+        WHERE product_key NOT IN (SELECT product_key FROM fact_sales WHERE product_key IS NOT NULL)""",
+    "product_segment_mix": "SELECT product_segment, count(*) AS total_products FROM report_products GROUP BY 1",
+    "order_detail": """
+        WITH lines AS (
+          SELECT f.order_number, f.order_date, p.product_name, f.quantity, f.price, f.sales_amount
+          FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+          WHERE f.customer_key IN (SELECT customer_key FROM dim_customers WHERE customer_id = 100000))
+        SELECT l.*, CAST(m.v AS BIGINT) AS month_sales
+        FROM lines l LEFT JOIN (
+          SELECT date_trunc('month', order_date) AS mm, sum(sales_amount) AS v FROM lines
+          WHERE order_date IS NOT NULL GROUP BY 1) m ON date_trunc('month', l.order_date) = m.mm""",
+}

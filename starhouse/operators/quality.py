@@ -292,3 +292,112 @@ def fulfilment_profile(fact: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("order_lines"))
     )
+
+
+# Reference statements over the layer names (silver_*, dim_*, fact_sales, report_*), as an independent check.
+def _declared_schema_sql() -> str:
+    parts = []
+    for table in ("dim_customers", "dim_products", "fact_sales"):
+        required = set(REQUIRED_COLUMNS[table])
+        for f in GOLD[table].fields:
+            over = (f"count(*) FILTER (WHERE length({f.name}) > {MAX_TEXT_LENGTH})"
+                    if isinstance(f.dataType, StringType) else "0 * count(*)")
+            nulls = f"count(*) FILTER (WHERE {f.name} IS NULL)" if f.name in required else "0 * count(*)"
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"CAST({over} AS BIGINT) AS over_length, CAST({nulls} AS BIGINT) AS nulls_in_required FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _column_profile_sql(table: str = "dim_customers") -> str:
+    parts = []
+    for f in GOLD[table].fields:
+        longest = f"CAST(max(length({f.name})) AS INTEGER)" if isinstance(f.dataType, StringType) else "CAST(NULL AS INTEGER)"
+        parts.append(f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                     f"{str(f.nullable).upper()} AS nullable, count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "
+                     f"{longest} AS max_length FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+DECLARED_SCHEMA_SQL = _declared_schema_sql()
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+REFERENCE_SQL = {
+    "check_primary_key": """
+        SELECT 'crm_cust_info' AS table_name, cst_id AS key_value, count(*) AS occurrences FROM silver_customers
+        GROUP BY cst_id HAVING cst_id IS NULL OR count(*) > 1
+        UNION ALL
+        SELECT 'crm_prd_info', prd_id, count(*) FROM silver_products GROUP BY prd_id HAVING prd_id IS NULL OR count(*) > 1""",
+    "check_whitespace": "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {n} WHERE {c} != trim({c})"
+        for t, c, n in (("crm_cust_info", "cst_key", "silver_customers"), ("crm_prd_info", "prd_nm", "silver_products"),
+                        ("erp_px_cat_g1v2", "cat", "silver_categories"), ("erp_px_cat_g1v2", "subcat", "silver_categories"),
+                        ("erp_px_cat_g1v2", "maintenance", "silver_categories"))),
+    "value_domains": "\nUNION ALL ".join(
+        f"SELECT DISTINCT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {n}"
+        for t, c, n in (("crm_cust_info", "cst_marital_status", "silver_customers"),
+                        ("crm_cust_info", "cst_gndr", "silver_customers"),
+                        ("crm_prd_info", "prd_line", "silver_products"), ("erp_cust_az12", "gen", "silver_demographics"),
+                        ("erp_loc_a101", "cntry", "silver_locations"),
+                        ("erp_px_cat_g1v2", "maintenance", "silver_categories"))),
+    "check_non_negative": "SELECT prd_id, prd_key, prd_cost FROM silver_products WHERE prd_cost IS NULL OR prd_cost < 0",
+    "check_version_dates": """
+        SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products WHERE prd_end_dt < prd_start_dt""",
+    "check_order_dates": """
+        SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silver_sales
+        WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt""",
+    "check_int_dates": """
+        SELECT CAST(nullif(sls_due_dt, 0) AS INTEGER) AS sls_due_dt FROM crm_sales_details
+        WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) != 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101""",
+    "check_sales_consistency": """
+        SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales
+        WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0
+              OR sls_price <= 0 OR sls_sales != sls_quantity * sls_price""",
+    "check_birthdate_range": """
+        SELECT DISTINCT bdate FROM silver_demographics
+        WHERE bdate IS NOT NULL AND NOT (bdate BETWEEN DATE '1924-01-01' AND DATE '2025-01-01')""",
+    "check_surrogate_keys": """
+        SELECT 'dim_customers' AS table_name, customer_key AS key_value, count(*) AS occurrences FROM dim_customers
+        GROUP BY 2 HAVING count(*) > 1
+        UNION ALL SELECT 'dim_products', product_key, count(*) FROM dim_products GROUP BY 2 HAVING count(*) > 1""",
+    "check_business_keys": """
+        SELECT 'dim_customers' AS table_name, CAST(customer_id AS VARCHAR) AS business_key, count(*) AS occurrences
+        FROM dim_customers GROUP BY 2 HAVING count(*) > 1
+        UNION ALL SELECT 'dim_products', product_number, count(*) FROM dim_products GROUP BY 2 HAVING count(*) > 1""",
+    "check_orphan_facts": """
+        SELECT order_number, customer_key, product_key, order_date, sales_amount FROM fact_sales
+        WHERE customer_key IS NULL OR customer_key NOT IN (SELECT customer_key FROM dim_customers)
+           OR product_key IS NULL OR product_key NOT IN (SELECT product_key FROM dim_products)""",
+    "reconcile_layers": """
+        SELECT s.n AS silver_rows, g.n AS gold_rows, g.n - s.n AS row_difference, CAST(s.v AS BIGINT) AS silver_sales,
+               CAST(g.v AS BIGINT) AS gold_sales, CAST(g.v - s.v AS BIGINT) AS sales_difference
+        FROM (SELECT count(*) AS n, sum(sls_sales) AS v FROM silver_sales) s,
+             (SELECT count(*) AS n, sum(sales_amount) AS v FROM fact_sales) g""",
+    "control_totals": """
+        SELECT 'dim_customers' AS metric, CAST(count(*) AS BIGINT) AS value FROM dim_customers
+        UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+        UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+        UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+        UNION ALL SELECT 'total_sales', CAST(sum(sales_amount) AS BIGINT) FROM fact_sales""",
+    "check_calendar_coverage": """
+        SELECT count(*) AS missing_dates FROM fact_sales
+        WHERE order_date IS NOT NULL AND order_date NOT IN (SELECT full_date FROM dim_date)""",
+    "check_encoding": """
+        SELECT customer_id, first_name, last_name FROM dim_customers
+        WHERE contains(first_name, '├') OR contains(last_name, '├')""",
+    "check_declared_schema": DECLARED_SCHEMA_SQL,
+    "column_profile": COLUMN_PROFILE_SQL,
+    "reconcile_reports": """
+        WITH f AS (SELECT CAST(sum(sales_amount) AS BIGINT) AS ts, count(DISTINCT customer_key) AS tc,
+                          count(DISTINCT order_number) AS tor, count(DISTINCT product_key) AS ps FROM fact_sales),
+        c AS (SELECT CAST(sum(total_sales) AS BIGINT) AS ts, count(*) AS tc, CAST(sum(total_orders) AS BIGINT) AS tor
+              FROM report_customers),
+        p AS (SELECT count(*) AS ps FROM report_products)
+        SELECT 'total_sales' AS measure, f.ts AS fact_value, c.ts AS report_value, f.ts - c.ts AS difference FROM f, c
+        UNION ALL SELECT 'total_customers', f.tc, c.tc, f.tc - c.tc FROM f, c
+        UNION ALL SELECT 'total_orders', f.tor, c.tor, f.tor - c.tor FROM f, c
+        UNION ALL SELECT 'products_sold', f.ps, p.ps, f.ps - p.ps FROM f, p""",
+    "fulfilment_profile": """
+        SELECT CAST(shipping_date - order_date AS INTEGER) AS days_to_ship, CAST(due_date - order_date AS INTEGER) AS days_to_due,
+               quantity, count(*) AS order_lines
+        FROM fact_sales GROUP BY 1, 2, 3""",
+}

@@ -295,3 +295,15 @@ def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
     wh = Warehouse(folder, bronze, silver, star)
     _STAR_CACHE[key] = wh
     return wh
+
+
+# Reference statements: row counts each load reports, over the raw feeds and the silver layer names.
+REFERENCE_SQL = {
+    "load_bronze": "\nUNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {n}" for n in BRONZE),
+    "load_silver": "\nUNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS rows FROM {cte}" for n, cte in (
+            ("crm_cust_info", "silver_customers"), ("crm_prd_info", "silver_products"),
+            ("crm_sales_details", "silver_sales"), ("erp_cust_az12", "silver_demographics"),
+            ("erp_loc_a101", "silver_locations"), ("erp_px_cat_g1v2", "silver_categories"))),
+}

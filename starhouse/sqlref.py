@@ -9,6 +9,8 @@ against the six raw feeds in an independent SQL engine and compared.
 from __future__ import annotations
 
 from starhouse.operators import analytics, measures, quality, reports, silver, star
+from starhouse.plans import warehouse
+from starhouse.streaming import sales as streaming_sales
 
 # Layer statements, in dependency order, under the names later statements use.
 LAYERS: tuple[tuple[str, str], ...] = (
@@ -22,7 +24,10 @@ LAYERS: tuple[tuple[str, str], ...] = (
 def with_layers(body: str) -> str:
     """`body` preceded by every layer statement as a named common table expression."""
     ctes = ",\n".join(f"{name} AS (\n{sql.strip()}\n)" for name, sql in LAYERS)
-    return f"WITH {ctes}\n{body.strip()}\n"
+    body = body.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}\n"
+    return f"WITH {ctes}\n{body}\n"
 
 
 def reference_sql() -> dict[str, str]:
@@ -41,6 +46,6 @@ def reference_sql() -> dict[str, str]:
         "report_customers": "SELECT * FROM report_customers",
         "report_products": "SELECT * FROM report_products",
     }
-    for module in (analytics, measures, quality):
+    for module in (analytics, measures, quality, warehouse, streaming_sales):
         bodies.update(getattr(module, "REFERENCE_SQL", {}))
     return {name: with_layers(body) for name, body in bodies.items()}

@@ -70,3 +70,13 @@ def stream_daily_sales(spark: SparkSession, source: str, sink: str, checkpoint:
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# Reference statements: what each stream holds once all input has arrived, over the silver layer names.
+REFERENCE_SQL = {
+    "stream_sales_ingest": "SELECT * FROM silver_sales",
+    "stream_daily_sales": """
+        SELECT sls_order_dt AS order_date, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+               CAST(sum(sls_quantity) AS BIGINT) AS total_quantity, count(*) AS order_lines
+        FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1""",
+}
