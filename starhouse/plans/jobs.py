@@ -119,8 +119,12 @@ def load_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Inventory after one refresh; a publish blocked by a check leaves no gold to list."""
     root = new_folder(spark, "warehouse")
-    W.refresh_warehouse(spark, feeds_dir, root)
+    try:
+        W.refresh_warehouse(spark, feeds_dir, root)
+    except W.PublishBlocked:
+        pass
     return W.table_inventory(spark, root)
 
 

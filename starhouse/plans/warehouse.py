@@ -248,18 +248,24 @@ def load_audit(spark: SparkSession, root: str, run_id: str | None = None) -> Dat
 
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Layer, name, kind and row count of every bronze, silver and gold table and both report views."""
+    """Layer, name, kind and row count of every table and view the warehouse holds.
+
+    Bronze and silver tables are listed as written; gold tables and the two
+    report views are those of the current published snapshot, so after a
+    blocked publish (or before the first one) no gold or report rows appear.
+    """
     from starhouse.operators.reports import report_customers, report_products
 
     objects: list[tuple[str, str, str, DataFrame]] = []
     for layer in ("bronze", "silver"):
         for name, df in read_layer(spark, root, layer).items():
             objects.append((layer, name, "table", df))
-    star = current_star(spark, root)
-    for name, df in star.tables().items():
-        objects.append(("gold", name, "table", df))
-    objects.append(("report", "customers", "view", report_customers(star)))
-    objects.append(("report", "products", "view", report_products(star)))
+    if GoldStore(spark, _layer_path(root, "gold", "")).current() is not None:
+        star = current_star(spark, root)
+        for name, df in star.tables().items():
+            objects.append(("gold", name, "table", df))
+        objects.append(("report", "customers", "view", report_customers(star)))
+        objects.append(("report", "products", "view", report_products(star)))
     counted = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(kind).alias("object_type"), "row_count")
