@@ -131,9 +131,17 @@ def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
 
 
 def yyyymmdd_to_date(c: ColumnOrName) -> Column:
-    """An integer yyyyMMdd date; 0, NULL, a text other than 8 characters or an impossible date give NULL."""
-    s = col(c).cast("string")
-    return F.when((F.length(s) == 8) & (col(c) > 0), F.try_to_date(s, "yyyyMMdd"))
+    """An integer yyyyMMdd date; 0, NULL, a text other than 8 characters or an impossible date give NULL.
+
+    Parsed with integer arithmetic rather than a text pattern: the year, month
+    and day are split off, the month and day are checked against the calendar
+    (the day against the month's last day), and only then is the date built.
+    """
+    v = col(c).cast("int")
+    year, month, day = F.call_function("div", v, F.lit(10000)), F.call_function("div", v, F.lit(100)) % 100, v % 100
+    plausible = v.between(10000000, 99999999) & month.between(1, 12) & day.between(1, 31)
+    first = F.make_date(year, month, F.lit(1))
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, (day - 1).cast("int"))))
 
 
 def date_key(c: ColumnOrName) -> Column:

@@ -125,7 +125,8 @@ def build_silver(bronze: dict[str, DataFrame], as_of: date = AS_OF, load_ts: dat
     """All six silver tables from the six bronze tables, keyed by feed name."""
     out = {}
     for name, job in SILVER_JOBS.items():
-        out[name] = job(bronze[name], as_of, load_ts) if name == "erp_cust_az12" else job(bronze[name], load_ts)
+        raw = bronze[name]
+        out[name] = job(raw, as_of, load_ts) if name == "erp_cust_az12" else job(raw, load_ts)
     return out
 
 
