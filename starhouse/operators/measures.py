@@ -368,6 +368,33 @@ def order_detail(star: "Star", customer_id: int = 100000) -> DataFrame:
         "order_number", "order_date", "product_name", "quantity", "price", "sales_amount", "month_sales")
 
 
+
+def executive_overview(star: "Star") -> DataFrame:
+    """The overview page in one pass: the KPI row plus sales by month, by category and by country.
+
+    One `groupingSets` aggregation over the fact joined to both dimensions;
+    `level` names the grouping (total, month, category, country). Distinct
+    counts are exact within each grouping.
+    """
+    lines = (
+        star.fact_sales.join(broadcast_if_small(star.dim_products.select("product_key", "category")), "product_key", "left")
+        .join(star.dim_customers.select("customer_key", "country"), "customer_key", "left")
+        .withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
+    )
+    sets = [[], ["year_month"], ["category"], ["country"]]
+    agg = lines.groupingSets(sets, "year_month", "category", "country").agg(
+        F.sum("sales_amount").cast("long").alias("total_sales"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.grouping_id("year_month", "category", "country").alias("_gid"),
+    )
+    level = (F.when(F.col("_gid") == 7, F.lit("total")).when(F.col("_gid") == 3, F.lit("month"))
+             .when(F.col("_gid") == 5, F.lit("category")).otherwise(F.lit("country")))
+    return agg.select(level.alias("level"), "year_month", "category", "country", "total_sales", "total_quantity",
+                      "total_orders", "total_customers")
+
+
 # Reference statements over the layer names (silver_*, dim_*, fact_sales, report_*), as an independent check.
 _MONTHS = "SELECT DISTINCT date_trunc('month', full_date) AS m, year_month FROM dim_date"
 _MONTH_SALES = ("SELECT date_trunc('month', order_date) AS m, sum(sales_amount) AS ts FROM fact_sales "
@@ -405,6 +432,28 @@ CROSS JOIN (SELECT max(order_date) AS r FROM fact_sales) ref
 """
 
 REFERENCE_SQL = {
+    "executive_overview": """
+        SELECT CASE grouping_id(year_month, category, country) WHEN 7 THEN 'total' WHEN 3 THEN 'month'
+                    WHEN 5 THEN 'category' ELSE 'country' END AS level,
+               year_month, category, country, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+               CAST(sum(quantity) AS BIGINT) AS total_quantity, count(DISTINCT order_number) AS total_orders,
+               count(DISTINCT customer_key) AS total_customers
+        FROM (SELECT f.*, p.category, c.country, strftime(f.order_date, '%Y-%m') AS year_month
+              FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+              LEFT JOIN dim_customers c ON f.customer_key = c.customer_key)
+        GROUP BY GROUPING SETS ((), (year_month), (category), (country))""",
+    "sales_by_due_date": f"""
+        SELECT m.year_month, CAST(s.v AS BIGINT) AS sales_by_due_date
+        FROM ({_MONTHS}) m JOIN (
+          SELECT date_trunc('month', due_date) AS m, sum(sales_amount) AS v FROM fact_sales
+          WHERE due_date IS NOT NULL GROUP BY 1) s ON m.m = s.m""",
+    "product_line_economics": f"""
+        SELECT p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+               CAST(sum(f.quantity) AS BIGINT) AS total_quantity, CAST(sum(f.quantity * p.cost) AS BIGINT) AS total_cost,
+               CAST(sum(f.sales_amount) - sum(f.quantity * p.cost) AS BIGINT) AS gross_profit,
+               CAST(sum(f.sales_amount) - sum(f.quantity * p.cost) AS DOUBLE) / nullif(sum(f.sales_amount), 0) AS profit_margin,
+               CAST(sum(f.sales_amount) AS DOUBLE) / nullif(sum(f.quantity), 0) AS avg_selling_price
+        {_PER_PRODUCT} GROUP BY 1""",
     "sliced_sales": """
         SELECT f.order_number, f.order_date, f.customer_key, f.product_key, c.country, p.category, p.product_line,
                p.maintenance, f.sales_amount, f.quantity

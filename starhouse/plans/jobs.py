@@ -305,6 +305,18 @@ def sales_by_ship_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return M.sales_by_date_role(_star(spark, feeds_dir), "shipping_date")
 
 
+def sales_by_due_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return M.sales_by_date_role(_star(spark, feeds_dir), "due_date")
+
+
+def executive_overview(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return M.executive_overview(_star(spark, feeds_dir))
+
+
+def product_line_economics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return M.product_economics(_star(spark, feeds_dir), "product_line")
+
+
 def approx_customers_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return M.approx_customers_by_month(_star(spark, feeds_dir))
 
