@@ -22,7 +22,9 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     offset, which is broadcast back. The key is offset + position + 1.
     """
     cols = list(df.columns)
-    ranked = df.orderBy(*order_by).withColumn("_sk_id", F.monotonically_increasing_id())
+    # Every remaining column breaks ties, so the order is total and a retried task numbers its rows the same way.
+    ties = [F.col(c).asc_nulls_first() for c in cols]
+    ranked = df.orderBy(*order_by, *ties).withColumn("_sk_id", F.monotonically_increasing_id())
     ranked = ranked.checkpoint(eager=True)
     part = F.shiftright(F.col("_sk_id"), _ROW_BITS)
     pos = F.col("_sk_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
@@ -38,6 +40,6 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only after counting the rows; above `max_rows` Spark plans a shuffle join."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -358,7 +358,7 @@ def product_segment_mix(products: DataFrame) -> DataFrame:
 
 def order_detail(star: "Star", customer_id: int = 100000) -> DataFrame:
     """Every line of one customer (by CRM id), with product name and the customer's sales that month."""
-    keys = star.dim_customers.where(F.col("customer_id") == F.lit(customer_id)).select("customer_key")
+    keys = broadcast_if_small(star.dim_customers.where(F.col("customer_id") == F.lit(customer_id)).select("customer_key"))
     lines = star.fact_sales.join(keys, "customer_key", "left_semi").join(
         broadcast_if_small(star.dim_products.select("product_key", "product_name")), "product_key", "left")
     month = F.trunc("order_date", "month")

@@ -159,15 +159,26 @@ def check_business_keys(star: "Star") -> DataFrame:
 
 
 def check_orphan_facts(star: "Star") -> DataFrame:
-    """Fact lines whose customer or product key is NULL or matches no dimension row."""
-    cust = star.dim_customers.select("customer_key", F.lit(True).alias("_has_c")).distinct()
-    prod = broadcast_if_small(star.dim_products.select("product_key", F.lit(True).alias("_has_p")).distinct())
-    return (
-        star.fact_sales.join(prod, "product_key", "left")
-        .join(cust, "customer_key", "left")
-        .where(F.col("_has_c").isNull() | F.col("_has_p").isNull())
-        .select("order_number", "customer_key", "product_key", "order_date", "sales_amount")
+    """Fact lines whose customer or product key is NULL or matches no dimension row.
+
+    Dangling keys are found on the distinct key sets first (pre-aggregated on
+    every task), so the fact itself is only scanned and joined to those few
+    dangling keys, which are broadcast when their count is small.
+    """
+    fact = star.fact_sales
+
+    def dangling(key: str, dim: DataFrame, flag: str) -> DataFrame:
+        used = fact.select(key).where(F.col(key).isNotNull()).distinct()
+        missing = used.join(dim.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
+        return broadcast_if_small(missing)
+
+    flagged = (
+        fact.join(dangling("customer_key", star.dim_customers, "_dc"), "customer_key", "left")
+        .join(dangling("product_key", star.dim_products, "_dp"), "product_key", "left")
     )
+    bad = (F.col("customer_key").isNull() | F.col("product_key").isNull() | F.col("_dc").isNotNull()
+           | F.col("_dp").isNotNull())
+    return flagged.where(bad).select("order_number", "customer_key", "product_key", "order_date", "sales_amount")
 
 
 def reconcile_layers(silver_sales: DataFrame, fact: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ from starhouse.operators.cleanse import (
     trim_text,
 )
 from starhouse.schemas import SILVER
+from starhouse.sources.feeds import spread
 
 LOAD_TS = datetime(2025, 1, 1)
 AS_OF = date(2025, 1, 1)
@@ -111,6 +112,9 @@ def silver_categories(raw: DataFrame, load_ts: datetime = LOAD_TS) -> DataFrame:
     return raw.transform(stamp_load_time, load_ts).transform(conform, SILVER["erp_px_cat_g1v2"])
 
 
+# The order-line feed is the one that carries the volume; spread it on line columns when it arrives in few splits.
+SPREAD_KEYS = {"crm_sales_details": ("sls_ord_num", "sls_prd_key", "sls_cust_id")}
+
 SILVER_JOBS = {
     "crm_cust_info": silver_customers,
     "crm_prd_info": silver_products,
@@ -125,7 +129,7 @@ def build_silver(bronze: dict[str, DataFrame], as_of: date = AS_OF, load_ts: dat
     """All six silver tables from the six bronze tables, keyed by feed name."""
     out = {}
     for name, job in SILVER_JOBS.items():
-        raw = bronze[name]
+        raw = spread(bronze[name], *SPREAD_KEYS[name]) if name in SPREAD_KEYS else bronze[name]
         out[name] = job(raw, as_of, load_ts) if name == "erp_cust_az12" else job(raw, load_ts)
     return out
 

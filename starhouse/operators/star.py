@@ -77,7 +77,7 @@ def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     return surrogate_key(joined, order, "product_key").transform(conform, GOLD["dim_products"])
 
 
-def fact_sales(sales: DataFrame, prod: DataFrame, cust: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def fact_sales(sales: DataFrame, prod: DataFrame, cust: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Every silver order line with surrogate keys; unmatched lines stay, with a NULL key.
 
     The product dimension is broadcast when its row count is under

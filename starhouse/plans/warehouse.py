@@ -31,6 +31,9 @@ from starhouse.sources.snapshots import GoldStore, new_folder
 
 log = logging.getLogger(__name__)
 
+# Upper bound of rows per written file, so large partitions still produce files of a manageable size.
+MAX_RECORDS_PER_FILE = 20_000_000
+
 # Checks whose findings stop a gold publish.
 BLOCKING_CHECKS = ("check_surrogate_keys", "check_business_keys", "reconcile_layers")
 
@@ -87,7 +90,8 @@ class LoadAudit:
         """Overwrite `path` with `df`, recording its row count (observed during the write) and duration."""
         obs = Observation(f"load_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         started = time.perf_counter()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
         elapsed = time.perf_counter() - started
         n = int(obs.get["rows"])
         self.rows.append((self.run_id, self.started_ns, layer, name, n, float(elapsed)))

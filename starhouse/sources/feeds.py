@@ -54,6 +54,19 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parque
     return spark.read.schema(schema).parquet(path).transform(conform, schema)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a feed that arrives as fewer read splits than the cluster has cores.
+
+    A feed delivered as one large file with a single row group would otherwise
+    be cleaned, written and re-read by a single task. Hashing on several
+    columns of the line keeps any one order from landing whole in one task.
+    Feeds that already split into enough partitions (the normal case for many
+    files) are returned unchanged and pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feeds(spark: SparkSession, feeds_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     return {name: read_feed(spark, feeds_dir, name, fmt) for name in BRONZE}
 
