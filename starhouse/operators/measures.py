@@ -42,23 +42,63 @@ def _year_range(year: int) -> Column:
     return (d >= F.lit(date(year, 1, 1))) & (d < F.lit(date(year + 1, 1, 1)))
 
 
+def _split_slicers(where: Mapping[str, object]) -> tuple[int | None, dict, dict]:
+    rest = dict(where)
+    year = rest.pop("order_year", None)
+    c_filters = {k: v for k, v in rest.items() if k in CUSTOMER_SLICERS}
+    p_filters = {k: v for k, v in rest.items() if k in PRODUCT_SLICERS}
+    unknown = set(rest) - set(c_filters) - set(p_filters)
+    if unknown:
+        raise ValueError(f"unknown slicers: {sorted(unknown)}")
+    return (None if year is None else int(year)), c_filters, p_filters
+
+
+def apply_slicers(star: "Star", where: Mapping[str, object] | None, dates: bool = True) -> "Star":
+    """The star with its fact restricted by dashboard slicers (exact match; a NULL attribute never matches).
+
+    Customer and product slicers filter their dimension and semi-join its keys
+    into the fact (broadcast when the key set is small). The year slicer is a
+    date range on the fact, unless `dates` is False: time measures look past
+    the date slicer and apply it to their output rows instead.
+    """
+    if not where:
+        return star
+    from starhouse.plans.warehouse import Star
+
+    year, c_filters, p_filters = _split_slicers(where)
+    fact = star.fact_sales
+    for dim, key, filters in ((star.dim_customers, "customer_key", c_filters),
+                              (star.dim_products, "product_key", p_filters)):
+        if filters:
+            keys = dim
+            for k, v in filters.items():
+                keys = keys.where(F.col(k) == F.lit(v))
+            fact = fact.join(broadcast_if_small(keys.select(key)), key, "left_semi")
+    if dates and year is not None:
+        fact = fact.where(_year_range(year))
+    return Star(star.dim_customers, star.dim_products, fact, star.dim_date)
+
+
+def _keep_year(df: DataFrame, where: Mapping[str, object] | None, month_col: str | None = "month",
+               year_col: str | None = None) -> DataFrame:
+    """Apply a year slicer to the rows of a time measure, after it was computed over the full calendar."""
+    year = (where or {}).get("order_year")
+    if year is None:
+        return df
+    c = F.year(month_col) if year_col is None else F.col(year_col)
+    return df.where(c == F.lit(int(year)))
+
+
 def sliced_sales(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """Fact lines joined to customer and product attributes, filtered by slicers (exact match).
 
     A slicer on a dimension filters that dimension first and inner-joins it,
     since a NULL attribute never matches; an unsliced dimension is left-joined.
     """
-    where = dict(DEFAULT_SLICE if where is None else where)
-    fact = star.fact_sales
-    if "order_year" in where:
-        fact = fact.where(_year_range(int(where.pop("order_year"))))
+    year, c_filters, p_filters = _split_slicers(DEFAULT_SLICE if where is None else where)
+    fact = star.fact_sales if year is None else star.fact_sales.where(_year_range(year))
     cust = star.dim_customers.select("customer_key", *CUSTOMER_SLICERS)
     prod = star.dim_products.select("product_key", *PRODUCT_SLICERS)
-    c_filters = {k: v for k, v in where.items() if k in CUSTOMER_SLICERS}
-    p_filters = {k: v for k, v in where.items() if k in PRODUCT_SLICERS}
-    unknown = set(where) - set(c_filters) - set(p_filters)
-    if unknown:
-        raise ValueError(f"unknown slicers: {sorted(unknown)}")
     for k, v in c_filters.items():
         cust = cust.where(F.col(k) == F.lit(v))
     for k, v in p_filters.items():
@@ -69,11 +109,13 @@ def sliced_sales(star: "Star", where: Mapping[str, object] | None = None) -> Dat
                       "product_line", "maintenance", "sales_amount", "quantity")
 
 
-def core_measures(star: "Star", by: Sequence[str] = ("order_year",)) -> DataFrame:
+def core_measures(star: "Star", by: Sequence[str] = ("order_year",),
+                  where: Mapping[str, object] | None = None) -> DataFrame:
     """Sales, quantity, orders, customers, average order value and selling price per group.
 
-    `by` may name order_year and any customer or product attribute.
+    `by` may name order_year and any customer or product attribute; `where` holds slicers.
     """
+    star = apply_slicers(star, where)
     fact = star.fact_sales.withColumn("order_year", F.year("order_date").cast("int"))
     fact = _with_attributes(fact, star, by)
     return fact.groupBy(*by).agg(
@@ -97,8 +139,10 @@ def _with_attributes(fact: DataFrame, star: "Star", by: Sequence[str]) -> DataFr
     return fact
 
 
-def profit_measures(star: "Star", by: Sequence[str] = ("category",)) -> DataFrame:
+def profit_measures(star: "Star", by: Sequence[str] = ("category",),
+                    where: Mapping[str, object] | None = None) -> DataFrame:
     """Total cost (quantity x current unit cost), gross profit and margin per product attribute group."""
+    star = apply_slicers(star, where)
     per = by_product(star.fact_sales, star.dim_products, list(by) + ["cost"],
                      [F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q")])
     return per.groupBy(*by).agg(
@@ -123,11 +167,12 @@ def _monthly_sales(star: "Star") -> DataFrame:
     return months.join(sales, "month", "left")
 
 
-def sales_ytd(star: "Star") -> DataFrame:
+def sales_ytd(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """Monthly sales and year-to-date sales restarting each January."""
     w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _monthly_sales(star).select("year_month", "total_sales",
-                                       F.sum("total_sales").over(w).cast("long").alias("sales_ytd"))
+    m = _monthly_sales(apply_slicers(star, where, dates=False)).withColumn(
+        "sales_ytd", F.sum("total_sales").over(w).cast("long"))
+    return _keep_year(m, where).select("year_month", "total_sales", "sales_ytd")
 
 
 def _growth(current: Column, previous: Column) -> Column:
@@ -135,20 +180,26 @@ def _growth(current: Column, previous: Column) -> Column:
     return ratio(F.coalesce(current, F.lit(0)) - previous, previous)
 
 
-def sales_mom(star: "Star") -> DataFrame:
+def sales_mom(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """Monthly sales against the previous calendar month.
 
     The window is ordered over one row per calendar month, so its single
     partition is bounded by the calendar length.
     """
     w = Window.orderBy("month")
-    m = _monthly_sales(star).withColumn("sales_prev_month", F.lag("total_sales").over(w))
-    return m.select("year_month", "total_sales", "sales_prev_month",
-                    _growth(F.col("total_sales"), F.col("sales_prev_month")).alias("sales_mom_pct"))
+    m = _monthly_sales(apply_slicers(star, where, dates=False)).withColumn(
+        "sales_prev_month", F.lag("total_sales").over(w))
+    return _keep_year(m, where).select("year_month", "total_sales", "sales_prev_month",
+                                       _growth(F.col("total_sales"), F.col("sales_prev_month")).alias("sales_mom_pct"))
 
 
-def sales_yoy(star: "Star") -> DataFrame:
+def sales_yoy(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """Yearly sales against the previous calendar year, for every calendar year."""
+    out = _yoy(apply_slicers(star, where, dates=False))
+    return _keep_year(out, where, None, "calendar_year")
+
+
+def _yoy(star: "Star") -> DataFrame:
     years = star.dim_date.select("calendar_year").distinct()
     sales = dated(star.fact_sales).groupBy(F.year("order_date").cast("int").alias("calendar_year")).agg(
         F.sum("sales_amount").cast("long").alias("total_sales"))
@@ -158,15 +209,20 @@ def sales_yoy(star: "Star") -> DataFrame:
         "calendar_year", "total_sales", "sales_ly", _growth(F.col("total_sales"), F.col("sales_ly")).alias("sales_yoy_pct"))
 
 
-def cumulative_sales(star: "Star") -> DataFrame:
-    """All dated sales up to the end of each calendar month."""
+def cumulative_sales(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
+    """All dated sales up to the end of each calendar month (the date slicer only picks the rows shown)."""
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _monthly_sales(star).select("year_month", "total_sales",
-                                       F.sum("total_sales").over(w).cast("long").alias("cumulative_sales"))
+    m = _monthly_sales(apply_slicers(star, where, dates=False)).withColumn(
+        "cumulative_sales", F.sum("total_sales").over(w).cast("long"))
+    return _keep_year(m, where).select("year_month", "total_sales", "cumulative_sales")
+
 
+def sales_share(star: "Star", by: str = "country", where: Mapping[str, object] | None = None) -> DataFrame:
+    """Sales per customer attribute as a fraction of all sales; the shares add to 1.
 
-def sales_share(star: "Star", by: str = "country") -> DataFrame:
-    """Sales per customer attribute as a fraction of all sales; the shares add to 1."""
+    The denominator keeps the slicers and drops only the grouping.
+    """
+    star = apply_slicers(star, where)
     per = by_customer(star.fact_sales, star.dim_customers, [by], [F.sum("sales_amount").alias("_s")])
     groups = per.groupBy(by).agg(F.sum("_s").cast("long").alias("total_sales"))
     total = groups.agg(F.sum("total_sales").alias("_all"))
@@ -201,23 +257,24 @@ def segment_kpis(customers: DataFrame, products: DataFrame) -> DataFrame:
     return c.crossJoin(p).select("vip_customers", "high_performer_products", "avg_monthly_spend")
 
 
-def sales_per_customer(star: "Star") -> DataFrame:
-    return star.fact_sales.agg(
+def sales_per_customer(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
+    return apply_slicers(star, where).fact_sales.agg(
         ratio(F.sum("sales_amount"), F.count_distinct("customer_key")).alias("avg_sales_per_customer"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
 
 
-def product_coverage(star: "Star") -> DataFrame:
-    """Current products, those sold on any line, and those never sold."""
-    sold_keys = star.fact_sales.select("product_key").where(F.col("product_key").isNotNull()).distinct()
+def product_coverage(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
+    """Current products, those sold on any line (under the slicers), and those never sold."""
+    sold_keys = apply_slicers(star, where).fact_sales.select("product_key").where(F.col("product_key").isNotNull()).distinct()
     flagged = star.dim_products.select("product_key").join(
         sold_keys.withColumn("_sold", F.lit(True)), "product_key", "left")
     return flagged.agg(F.count(F.lit(1)).alias("total_products"), F.count("_sold").alias("products_sold")).withColumn(
         "products_without_sales", F.col("total_products") - F.col("products_sold"))
 
 
-def repeat_customers(star: "Star") -> DataFrame:
-    per = star.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+def repeat_customers(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
+    """Buying customers, those with more than one order, and their share."""
+    per = apply_slicers(star, where).fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("_orders"))
     return per.agg(F.count(F.lit(1)).alias("total_customers"),
                    F.count_if(F.col("_orders") > 1).alias("repeat_customers")).withColumn(
@@ -316,8 +373,9 @@ def sales_heatmap(star: "Star") -> DataFrame:
     return wide.select("month_number", *[F.col(f"`{y}`").cast("long").alias(f"y{y}") for y in years])
 
 
-def product_matrix(star: "Star") -> DataFrame:
+def product_matrix(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """Category / subcategory / product sales with subtotals, quantity and share of the grand total."""
+    star = apply_slicers(star, where)
     attrs = ["category", "subcategory", "product_name"]
     per = by_product(star.fact_sales, star.dim_products, attrs,
                      [F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q")])
@@ -356,10 +414,16 @@ def product_segment_mix(products: DataFrame) -> DataFrame:
     return products.groupBy("product_segment").agg(F.count(F.lit(1)).alias("total_products"))
 
 
-def order_detail(star: "Star", customer_id: int = 100000) -> DataFrame:
-    """Every line of one customer (by CRM id), with product name and the customer's sales that month."""
-    keys = broadcast_if_small(star.dim_customers.where(F.col("customer_id") == F.lit(customer_id)).select("customer_key"))
-    lines = star.fact_sales.join(keys, "customer_key", "left_semi").join(
+def order_detail(star: "Star", customer_id: int | None = 100000, product_number: str | None = None) -> DataFrame:
+    """Drill-through: every line of one customer (by CRM id) or one product (by number), with the month's total."""
+    fact = star.fact_sales
+    if customer_id is not None:
+        keys = star.dim_customers.where(F.col("customer_id") == F.lit(customer_id)).select("customer_key")
+        fact = fact.join(broadcast_if_small(keys), "customer_key", "left_semi")
+    if product_number is not None:
+        keys = star.dim_products.where(F.col("product_number") == F.lit(product_number)).select("product_key")
+        fact = fact.join(broadcast_if_small(keys), "product_key", "left_semi")
+    lines = fact.join(
         broadcast_if_small(star.dim_products.select("product_key", "product_name")), "product_key", "left")
     month = F.trunc("order_date", "month")
     monthly = lines.where(F.col("order_date").isNotNull()).groupBy(month.alias("_m")).agg(
@@ -369,7 +433,7 @@ def order_detail(star: "Star", customer_id: int = 100000) -> DataFrame:
 
 
 
-def executive_overview(star: "Star") -> DataFrame:
+def executive_overview(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """The overview page in one pass: the KPI row plus sales by month, by category and by country.
 
     One `groupingSets` aggregation over the fact joined to both dimensions;

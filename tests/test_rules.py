@@ -221,3 +221,47 @@ def test_decode_is_case_and_space_insensitive(spark):
     df = spark.createDataFrame([(" t ",), ("S",), ("q",), (None,)], "c string")
     got = [r[0] for r in df.select(cleanse.decode("c", cleanse.PRODUCT_LINE)).collect()]
     assert got == ["Touring", "Other Sales", "n/a", "n/a"]
+
+
+def _sliced_star(spark):
+    custs = [_cust(1, country="Peru"), _cust(2, country="Chile"), _cust(3, country=None)]
+    prods = [_prod(1, "Bike", 10, "Bikes"), _prod(2, "Helmet", 5, "Gear")]
+    facts = [("SO1", 1, 1, date(2022, 12, 1), None, None, 100, 1, 100),
+             ("SO2", 2, 1, date(2023, 1, 5), None, None, 30, 2, 15),
+             ("SO3", 1, 2, date(2023, 2, 1), None, None, 200, 2, 100),
+             ("SO4", 1, 3, date(2023, 2, 1), None, None, 50, 1, 50),
+             ("SO5", 2, None, None, None, None, 7, 1, 7)]
+    return _star(spark, custs, prods, facts)
+
+
+def test_slicers_filter_through_the_dimensions(spark):
+    s = _sliced_star(spark)
+    core = {r["order_year"]: r for r in measures.core_measures(s, ["order_year"], {"country": "Peru"}).collect()}
+    assert {y: r["total_sales"] for y, r in core.items()} == {2022: 100, 2023: 30}
+    gear = measures.core_measures(s, ["order_year"], {"category": "Gear", "order_year": 2023}).collect()
+    assert [(r["order_year"], r["total_sales"], r["total_orders"]) for r in gear] == [(2023, 30, 1)]
+    share = {r["country"]: r["sales_pct_of_total"] for r in measures.sales_share(s, "country", {"order_year": 2023}).collect()}
+    assert share == {"Peru": 30 / 280, "Chile": 200 / 280, None: 50 / 280}
+    lines = measures.sliced_sales(s, {"order_year": 2023, "country": "Peru"}).collect()
+    assert [r["order_number"] for r in lines] == ["SO2"]
+
+
+def test_time_measures_look_past_the_date_slicer(spark):
+    s = _sliced_star(spark)
+    ytd = {r["year_month"]: (r["total_sales"], r["sales_ytd"]) for r in measures.sales_ytd(s, {"order_year": 2023}).collect()}
+    assert len(ytd) == 12 and ytd["2023-02"] == (250, 280)
+    mom = {r["year_month"]: r for r in measures.sales_mom(s, {"order_year": 2023, "country": "Peru"}).collect()}
+    # the previous month lies outside the year slicer and still counts
+    assert (mom["2023-01"]["total_sales"], mom["2023-01"]["sales_prev_month"]) == (30, 100)
+    assert mom["2023-01"]["sales_mom_pct"] == -0.7 and mom["2023-02"]["sales_mom_pct"] == -1.0
+    cum = {r["year_month"]: r["cumulative_sales"] for r in measures.cumulative_sales(s, {"order_year": 2023}).collect()}
+    assert cum["2023-01"] == 130 and cum["2023-12"] == 380
+    yoy = {r["calendar_year"]: r for r in measures.sales_yoy(s, {"order_year": 2023}).collect()}
+    assert list(yoy) == [2023] and yoy[2023]["sales_ly"] == 100 and yoy[2023]["sales_yoy_pct"] == 1.8
+
+
+def test_order_detail_by_product(spark):
+    s = _sliced_star(spark)
+    lines = measures.order_detail(s, None, "P2").collect()
+    assert sorted(r["order_number"] for r in lines) == ["SO2", "SO5"]
+    assert {r["order_number"]: r["month_sales"] for r in lines} == {"SO2": 30, "SO5": None}
