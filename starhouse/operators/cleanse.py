@@ -145,8 +145,12 @@ def normalize_country(df: DataFrame, column: str = "cntry") -> DataFrame:
 
 
 def stamp_load_time(df: DataFrame, load_ts) -> DataFrame:
-    """Add `dwh_create_date`, the load time, to every row."""
-    return df.withColumn("dwh_create_date", F.lit(load_ts).cast("timestamp_ntz"))
+    """Add `dwh_create_date`, the load time (a wall-clock time without zone), to every row.
+
+    The time goes in as text so that no session or process time zone can shift it.
+    """
+    text = load_ts.isoformat(sep=" ") if hasattr(load_ts, "isoformat") else str(load_ts)
+    return df.withColumn("dwh_create_date", F.lit(text).cast("timestamp_ntz"))
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
