@@ -64,3 +64,36 @@ def test_surrogate_keys_are_dense_over_many_partitions(spark):
     rows = keyed.orderBy("k").collect()
     assert [r["k"] for r in rows] == list(range(1, 5001))
     assert [r["v"] for r in rows] == sorted(r["v"] for r in rows)
+
+
+def test_hot_customer_is_split_by_adaptive_skew_join(spark):
+    from starhouse.operators.star import fact_sales
+
+    confs = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in confs}
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    try:
+        # one customer holds a third of the made-up lines
+        sales = spark.range(30000).select(
+            F.concat(F.lit("SO"), F.col("id").cast("string")).alias("sls_ord_num"), F.lit("P1").alias("sls_prd_key"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).cast("long").alias("sls_cust_id"),
+            *[F.lit(None).cast("date").alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+            *[F.lit(1).cast("long").alias(c) for c in ("sls_sales", "sls_quantity", "sls_price")])
+        cust = spark.range(1, 30000).select(F.col("id").alias("customer_key"), F.col("id").alias("customer_id"))
+        prod = spark.createDataFrame([(1, "P1")], "product_key long, product_number string")
+        fact = fact_sales(sales, prod, cust, broadcast_rows=0)
+        assert len(fact.collect()) == 30000
+        assert "SortMergeJoin(skew=true)" in executed_plan(fact)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
