@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.sources.snapshots import new_folder
+
 # Bits of a monotonically increasing id that hold the row's position within its partition.
 _ROW_BITS = 33
 
@@ -16,8 +18,8 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataF
 
     A global sort range-partitions the rows; each row then takes an id made of
     its partition index and its position inside the partition. The sorted ids
-    are checkpointed once, so the numbering is fixed for the rest of the load
-    even if tasks are retried. Per-partition row counts (one row per partition,
+    are written once to a table under the shared scratch folder and read back,
+    so the numbering is fixed for the rest of the load even if tasks are retried. Per-partition row counts (one row per partition,
     so bounded by the partition count, not by the data) give each partition's
     offset, which is broadcast back. The key is offset + position + 1.
     """
@@ -25,7 +27,9 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     # Every remaining column breaks ties, so the order is total and a retried task numbers its rows the same way.
     ties = [F.col(c).asc_nulls_first() for c in cols]
     ranked = df.orderBy(*order_by, *ties).withColumn("_sk_id", F.monotonically_increasing_id())
-    ranked = ranked.checkpoint(eager=True)
+    folder = new_folder(df.sparkSession, f"keys-{name}")
+    ranked.write.parquet(folder)
+    ranked = df.sparkSession.read.parquet(folder)
     part = F.shiftright(F.col("_sk_id"), _ROW_BITS)
     pos = F.col("_sk_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     before = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
