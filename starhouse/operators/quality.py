@@ -223,14 +223,10 @@ def find_customer_name(cust: DataFrame, last_name: str) -> DataFrame:
     return cust.where(F.col("last_name") == F.lit(last_name)).select("customer_id", "first_name", "last_name")
 
 
-def _unpivot_one_row(row_df: DataFrame, ids: dict[str, object], values: dict[str, list[str]], names: list[str],
-                     key_col: str) -> DataFrame:
+def _one_row_per_column(one: DataFrame, metrics: Sequence[str], columns: Sequence[str], key_col: str) -> DataFrame:
     """Turn a one-row aggregate with `<metric>__<column>` fields into one row per column."""
-    cols = []
-    for c in names:
-        cols.append(F.struct(F.lit(c).alias(key_col), *[F.col(f"{m}__{c}").alias(m) for m in values]))
-    exploded = row_df.select(F.explode(F.array(*cols)).alias("_r")).select("_r.*")
-    return exploded.select(*[F.lit(v).alias(k) for k, v in ids.items()], key_col, *values)
+    rows = [F.struct(F.lit(c).alias(key_col), *[F.col(f"{m}__{c}").alias(m) for m in metrics]) for c in columns]
+    return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
 def check_declared_schema(star: "Star", max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
@@ -246,9 +242,10 @@ def check_declared_schema(star: "Star", max_length: int = MAX_TEXT_LENGTH) -> Da
             over = F.count_if(F.length(c) > max_length) if isinstance(f.dataType, StringType) else F.lit(0)
             nulls = F.count_if(c.isNull()) if f.name in required else F.lit(0)
             aggs += [over.cast("long").alias(f"over_length__{f.name}"), nulls.cast("long").alias(f"nulls_in_required__{f.name}")]
-        one = df.agg(*aggs)
-        frames.append(_unpivot_one_row(one, {"table_name": table}, {"over_length": [], "nulls_in_required": []},
-                                       schema.fieldNames(), "column_name"))
+        per_column = _one_row_per_column(df.agg(*aggs), ["over_length", "nulls_in_required"],
+                                         schema.fieldNames(), "column_name")
+        frames.append(per_column.select(F.lit(table).alias("table_name"), "column_name", "over_length",
+                                        "nulls_in_required"))
     return _union(frames)
 
 
@@ -261,8 +258,7 @@ def column_profile(df: DataFrame, schema: StructType | None = None) -> DataFrame
         aggs.append(F.count_if(c.isNull()).cast("long").alias(f"null_count__{f.name}"))
         longest = F.max(F.length(c)) if isinstance(f.dataType, StringType) else F.lit(None)
         aggs.append(longest.cast("int").alias(f"max_length__{f.name}"))
-    one = df.agg(*aggs)
-    profile = _unpivot_one_row(one, {}, {"null_count": [], "max_length": []}, schema.fieldNames(), "column_name")
+    profile = _one_row_per_column(df.agg(*aggs), ["null_count", "max_length"], schema.fieldNames(), "column_name")
     declared = df.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields],
         "column_name string, data_type string, nullable boolean")
