@@ -22,6 +22,7 @@ from starhouse.functions.exprs import (
     int_mean,
     month_diff,
     percent_2dp,
+    ratio,
     truncating_div,
 )
 from starhouse.operators.keys import broadcast_if_small
@@ -303,6 +304,34 @@ def top_report_rows(report: DataFrame, n: int = 10) -> DataFrame:
         "customer_key", "customer_number", "customer_name", "customer_segment", "total_orders", "total_sales")
 
 
+
+def sales_by_category_year(star: "Star") -> DataFrame:
+    """Yearly sales per category (dated lines; NULL category for lines without a product) and each
+    category's share of that year's sales, as a fraction."""
+    per = by_product(dated(star.fact_sales), star.dim_products, ["category"], [F.sum("sales_amount").alias("_s")],
+                     [F.year("order_date").cast("int").alias("order_year")])
+    cats = per.groupBy("order_year", "category").agg(F.sum("_s").cast("long").alias("total_sales"))
+    years = cats.groupBy("order_year").agg(F.sum("total_sales").alias("_year_sales"))
+    return cats.join(F.broadcast(years), "order_year").select(
+        "order_year", "category", "total_sales", ratio("total_sales", "_year_sales").alias("share_of_year"))
+
+
+def customer_retention_by_cohort(star: "Star") -> DataFrame:
+    """Customers of each first-order year (cohort) who ordered again in each later or same calendar year.
+
+    One row per (cohort_year, order_year) with buyers: active_customers, and
+    retention, the fraction of the cohort active that year. Dated lines only.
+    """
+    active = dated(star.fact_sales).where(F.col("customer_key").isNotNull()).select(
+        "customer_key", F.year("order_date").cast("int").alias("order_year")).distinct()
+    first = active.groupBy("customer_key").agg(F.min("order_year").alias("cohort_year"))
+    per = active.join(first, "customer_key").groupBy("cohort_year", "order_year").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = per.where(F.col("cohort_year") == F.col("order_year")).select(
+        "cohort_year", F.col("active_customers").alias("_cohort_size"))
+    return per.join(F.broadcast(size), "cohort_year").select(
+        "cohort_year", "order_year", "active_customers", ratio("active_customers", "_cohort_size").alias("retention"))
+
 # ---- headline figures -----------------------------------------------------------------------------
 
 def kpi_summary(star: "Star") -> DataFrame:
@@ -329,6 +358,21 @@ _SEGMENT = ("CASE WHEN lifespan >= 12 AND total_spending > 5000 THEN 'VIP' "
             "WHEN lifespan >= 12 AND total_spending <= 5000 THEN 'Regular' ELSE 'New' END")
 
 REFERENCE_SQL = {
+    "sales_by_category_year": f"""
+        WITH c AS (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.category, sum(f.sales_amount) AS ts
+                   {_BY_PRODUCT} WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+        SELECT order_year, category, CAST(ts AS BIGINT) AS total_sales,
+               CAST(ts AS DOUBLE) / nullif(sum(ts) OVER (PARTITION BY order_year), 0) AS share_of_year
+        FROM c""",
+    "customer_retention_by_cohort": """
+        WITH a AS (SELECT DISTINCT customer_key, CAST(year(order_date) AS INTEGER) AS order_year FROM fact_sales
+                   WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+        f AS (SELECT customer_key, min(order_year) AS cohort_year FROM a GROUP BY 1),
+        p AS (SELECT f.cohort_year, a.order_year, count(*) AS active_customers FROM a JOIN f USING (customer_key)
+              GROUP BY 1, 2)
+        SELECT p.cohort_year, p.order_year, p.active_customers,
+               CAST(p.active_customers AS DOUBLE) / s.active_customers AS retention
+        FROM p JOIN p s ON s.cohort_year = p.cohort_year AND s.order_year = s.cohort_year""",
     "distinct_countries": "SELECT DISTINCT country FROM dim_customers",
     "product_hierarchy": "SELECT DISTINCT category, subcategory, product_name FROM dim_products",
     "order_date_range": """

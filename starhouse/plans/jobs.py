@@ -263,6 +263,14 @@ def top_report_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return A.top_report_rows(R.report_customers(_star(spark, feeds_dir)), 10)
 
 
+def sales_by_category_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return A.sales_by_category_year(_star(spark, feeds_dir))
+
+
+def customer_retention_by_cohort(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return A.customer_retention_by_cohort(_star(spark, feeds_dir))
+
+
 def kpi_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return A.kpi_summary(_star(spark, feeds_dir))
 
