@@ -156,7 +156,7 @@ def profit_measures(star: "Star", by: Sequence[str] = ("category",),
 
 def calendar_months(cal: DataFrame) -> DataFrame:
     """One row per month of the calendar: month start and its yyyy-MM label."""
-    return cal.groupBy(F.trunc("full_date", "month").alias("month")).agg(F.first("year_month").alias("year_month"))
+    return cal.select(F.trunc("full_date", "month").alias("month"), "year_month").distinct()
 
 
 def _monthly_sales(star: "Star") -> DataFrame:
