@@ -30,7 +30,6 @@ def ingest_csv_encoded(spark: SparkSession, path: str, schema: StructType, encod
         .option("quote", "")
         .option("escape", "")
         .option("nullValue", "")
-        .option("emptyValue", None)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
