@@ -62,15 +62,17 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 
 def _rounded_units(num: ColumnOrName, den: ColumnOrName, scale: int) -> Column:
-    """num / den * scale rounded half away from zero, computed exactly in integers.
+    """num / den * scale rounded half away from zero, computed exactly.
 
     For |n| and |d| > 0 the rounded quotient is (2*scale*|n| + |d|) div (2*|d|);
-    the sign is restored afterwards. NULL for a zero or NULL divisor.
+    the sign is restored afterwards. The intermediate products run in 38-digit
+    decimals, so warehouse-wide totals cannot overflow. NULL for a zero or NULL divisor.
     """
-    n, d = col(num).cast("long"), col(den).cast("long")
-    an, ad = F.abs(n), F.abs(d)
-    units = truncating_div(F.lit(2 * scale) * an + ad, F.lit(2) * ad)
-    return units * (F.signum(n) * F.signum(d)).cast("long")
+    n, d = col(num), col(den)
+    an, ad = F.abs(n).cast("decimal(38,0)"), F.abs(d).cast("decimal(38,0)")
+    units = F.call_function("div", F.lit(2 * scale).cast("decimal(38,0)") * an + ad,
+                            F.nullif(F.lit(2).cast("decimal(38,0)") * ad, F.lit(0).cast("decimal(38,0)")))
+    return units.cast("long") * (F.signum(n) * F.signum(d)).cast("long")
 
 
 def money_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
@@ -81,7 +83,7 @@ def money_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 def percent_2dp(num: ColumnOrName, den: ColumnOrName) -> Column:
     """100 * num / den rounded half away from zero to 2 decimals, as a double."""
-    hundredths = _rounded_units(col(num).cast("long") * 100, den, 100)
+    hundredths = _rounded_units(col(num).cast("decimal(38,0)") * 100, den, 100)
     return hundredths.cast("double") / F.lit(100.0)
 
 
