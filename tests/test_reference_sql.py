@@ -15,7 +15,11 @@ def test_job_matches_reference_sql(spark, feeds, name):
     assert compare(df, STATEMENTS[name], feeds) == []
 
 
-@pytest.mark.parametrize("name", ["report_customers", "fact_sales", "check_business_keys", "product_matrix"])
+# Jobs whose SQL needs the whole chain of layers; the odd copy has NULL keys, repeated rows and repeated ids.
+ODD = sorted(n for n in STATEMENTS if not n.startswith(("load_", "stream_")))
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_odd_rows_match_reference_sql(spark, name):
     from conftest import data_dir
 
