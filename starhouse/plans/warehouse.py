@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -282,6 +283,7 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 _STAR_CACHE: dict[tuple[str, str], Warehouse] = {}
+_STAR_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
@@ -292,9 +294,14 @@ def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
     gate applies here: the star is exactly what the build rules produce.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(feeds_dir))
-    cached = _STAR_CACHE.get(key)
-    if cached is not None:
-        return cached
+    with _STAR_LOCK:
+        cached = _STAR_CACHE.get(key)
+        if cached is None:
+            cached = _STAR_CACHE[key] = _build_warehouse(spark, feeds_dir)
+    return cached
+
+
+def _build_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     folder = new_folder(spark, "star")
     bronze = read_feeds(spark, feeds_dir)
     audit = LoadAudit()
@@ -302,9 +309,7 @@ def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
         audit.write("silver", name, df, _layer_path(folder, "silver", name))
     silver = read_layer(spark, folder, "silver")
     star = write_star(spark, silver, _layer_path(folder, "gold", ""), audit)
-    wh = Warehouse(folder, bronze, silver, star)
-    _STAR_CACHE[key] = wh
-    return wh
+    return Warehouse(folder, bronze, silver, star)
 
 
 # Reference statements: row counts each load reports, over the raw feeds and the silver layer names.

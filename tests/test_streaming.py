@@ -63,3 +63,18 @@ def test_daily_totals_count_late_lines_once(spark, scratch):
     batch = S.daily_sales(silver_sales(all_rows(spark, 3)))
     assert multiset(spark.read.parquet(sink).select(*batch.columns)) == multiset(batch)
     assert spark.read.parquet(sink).where(F.col("order_date").isNull()).count() == 0
+
+
+def test_ingest_reads_landed_csv_exports(spark, scratch, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
+    # made-up export files arriving one after the other
+    (landing / "sales_1.csv").write_text(header + "\nSO1,P1,1,20200101,20200108,20200113,20,2,10\n")
+    sink, ckpt = f"{scratch}/silver_sales", f"{scratch}/ckpt"
+    S.stream_sales_ingest(spark, str(landing), sink, ckpt, fmt="csv").awaitTermination()
+    (landing / "sales_2.csv").write_text(header + "\nSO2,P2,,0,20200108,,,3,-4\n")
+    S.stream_sales_ingest(spark, str(landing), sink, ckpt, fmt="csv").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select(
+        "sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_price").collect())
+    assert got == [("SO1", 1, date(2020, 1, 1), 20, 10), ("SO2", None, None, 12, None)]
