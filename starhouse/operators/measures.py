@@ -436,27 +436,35 @@ def order_detail(star: "Star", customer_id: int | None = 100000, product_number:
 def executive_overview(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """The overview page in one pass: the KPI row plus sales by month, by category and by country.
 
-    One `groupingSets` aggregation over the fact joined to both dimensions;
-    `level` names the grouping (total, month, category, country). Distinct
-    counts are exact within each grouping.
+    Lines first collapse to one row per (month, product, customer, order), are
+    joined to the two attributes and collapse again to one row per (month,
+    category, country, order, customer): the sums stay exact and the distinct
+    counts only need those keys, so the grouping-set expansion runs over far
+    fewer rows than the fact has lines. `level` names the grouping (total,
+    month, category, country); distinct counts are exact within each grouping.
     """
-    lines = (
-        star.fact_sales.join(broadcast_if_small(star.dim_products.select("product_key", "category")), "product_key", "left")
+    star = apply_slicers(star, where)
+    keys = ["year_month", "category", "country"]
+    orders = (
+        star.fact_sales.withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
+        .groupBy("year_month", "product_key", "customer_key", "order_number")
+        .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
+        .join(broadcast_if_small(star.dim_products.select("product_key", "category")), "product_key", "left")
         .join(star.dim_customers.select("customer_key", "country"), "customer_key", "left")
-        .withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
+        .groupBy(*keys, "order_number", "customer_key")
+        .agg(F.sum("_s").alias("_s"), F.sum("_q").alias("_q"))
     )
     sets = [[], ["year_month"], ["category"], ["country"]]
-    agg = lines.groupingSets(sets, "year_month", "category", "country").agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
+    agg = orders.groupingSets(sets, *keys).agg(
+        F.sum("_s").cast("long").alias("total_sales"),
+        F.sum("_q").cast("long").alias("total_quantity"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("customer_key").alias("total_customers"),
-        F.grouping_id("year_month", "category", "country").alias("_gid"),
+        F.grouping_id(*keys).alias("_gid"),
     )
     level = (F.when(F.col("_gid") == 7, F.lit("total")).when(F.col("_gid") == 3, F.lit("month"))
              .when(F.col("_gid") == 5, F.lit("category")).otherwise(F.lit("country")))
-    return agg.select(level.alias("level"), "year_month", "category", "country", "total_sales", "total_quantity",
-                      "total_orders", "total_customers")
+    return agg.select(level.alias("level"), *keys, "total_sales", "total_quantity", "total_orders", "total_customers")
 
 
 # Reference statements over the layer names (silver_*, dim_*, fact_sales, report_*), as an independent check.

@@ -265,3 +265,14 @@ def test_order_detail_by_product(spark):
     lines = measures.order_detail(s, None, "P2").collect()
     assert sorted(r["order_number"] for r in lines) == ["SO2", "SO5"]
     assert {r["order_number"]: r["month_sales"] for r in lines} == {"SO2": 30, "SO5": None}
+
+
+def test_executive_overview_levels_and_slicers(spark):
+    s = _sliced_star(spark)
+    rows = measures.executive_overview(s).collect()
+    total = [r for r in rows if r["level"] == "total"][0]
+    assert (total["total_sales"], total["total_orders"], total["total_customers"]) == (387, 5, 3)
+    by_cat = {r["category"]: r["total_sales"] for r in rows if r["level"] == "category"}
+    assert by_cat == {"Bikes": 350, "Gear": 37}
+    peru = [r for r in measures.executive_overview(s, {"country": "Peru"}).collect() if r["level"] == "total"][0]
+    assert (peru["total_sales"], peru["total_orders"]) == (130, 2)
