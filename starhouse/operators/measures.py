@@ -114,13 +114,26 @@ def core_measures(star: "Star", by: Sequence[str] = ("order_year",),
     """Sales, quantity, orders, customers, average order value and selling price per group.
 
     `by` may name order_year and any customer or product attribute; `where` holds slicers.
+    With attributes in `by`, lines first collapse to one row per (year, product,
+    customer, order), so the dimension joins move far fewer rows and the distinct
+    counts stay exact.
     """
     star = apply_slicers(star, where)
     fact = star.fact_sales.withColumn("order_year", F.year("order_date").cast("int"))
-    fact = _with_attributes(fact, star, by)
+    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
+    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
+    sales, qty = "sales_amount", "quantity"
+    if c_cols or p_cols:
+        fact = fact.groupBy("order_year", "product_key", "customer_key", "order_number").agg(
+            F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
+        sales, qty = "_s", "_q"
+        if p_cols:
+            fact = fact.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
+        if c_cols:
+            fact = fact.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
     return fact.groupBy(*by).agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum(sales).cast("long").alias("total_sales"),
+        F.sum(qty).cast("long").alias("total_quantity"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("customer_key").alias("total_customers"),
     ).withColumns({
@@ -129,16 +142,6 @@ def core_measures(star: "Star", by: Sequence[str] = ("order_year",),
     })
 
 
-def _with_attributes(fact: DataFrame, star: "Star", by: Sequence[str]) -> DataFrame:
-    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
-    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
-    if p_cols:
-        fact = fact.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
-    if c_cols:
-        fact = fact.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
-    return fact
-
-
 def profit_measures(star: "Star", by: Sequence[str] = ("category",),
                     where: Mapping[str, object] | None = None) -> DataFrame:
     """Total cost (quantity x current unit cost), gross profit and margin per product attribute group."""

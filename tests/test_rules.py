@@ -276,3 +276,11 @@ def test_executive_overview_levels_and_slicers(spark):
     assert by_cat == {"Bikes": 350, "Gear": 37}
     peru = [r for r in measures.executive_overview(s, {"country": "Peru"}).collect() if r["level"] == "total"][0]
     assert (peru["total_sales"], peru["total_orders"]) == (130, 2)
+
+
+def test_core_measures_by_attribute_keeps_distinct_counts(spark):
+    s = _sliced_star(spark)
+    got = {(r["order_year"], r["category"]): (r["total_sales"], r["total_orders"], r["total_customers"])
+           for r in measures.core_measures(s, ["order_year", "category"]).collect()}
+    assert got == {(2022, "Bikes"): (100, 1, 1), (2023, "Bikes"): (250, 2, 2), (2023, "Gear"): (30, 1, 1),
+                   (None, "Gear"): (7, 1, 0)}
