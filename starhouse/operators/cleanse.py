@@ -8,13 +8,13 @@ repaired value never feeds the other repair.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.exprs import code_of, col, decode, truncating_div, yyyymmdd_to_date
+from starhouse.functions.exprs import code_of, decode, truncating_div, yyyymmdd_to_date
 
 # Code tables of the source systems: code -> label.
 MARITAL_STATUS = {"S": "Single", "M": "Married"}
@@ -157,10 +157,3 @@ def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast the columns of a declared schema, in its order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-
-__all__: Sequence[str] = [
-    "dedup_latest", "trim_text", "decode_values", "split_product_key", "default_missing",
-    "derive_validity_end", "parse_int_dates", "repair_sales", "repair_price", "repaired_sales",
-    "repaired_price", "strip_key_prefix", "null_future_dates", "strip_key_separator",
-    "normalize_country", "stamp_load_time", "conform", "col",
-]
