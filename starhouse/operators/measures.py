@@ -162,20 +162,52 @@ def calendar_months(cal: DataFrame) -> DataFrame:
     return cal.select(F.trunc("full_date", "month").alias("month"), "year_month").distinct()
 
 
-def _monthly_sales(star: "Star") -> DataFrame:
-    """Every calendar month with the sales of dated lines ordered in it (NULL if none)."""
-    months = calendar_months(star.dim_date)
-    sales = dated(star.fact_sales).groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"))
-    return months.join(sales, "month", "left")
+def _dated_sales(star: "Star", period: Column, by: Sequence[str]) -> DataFrame:
+    """Sales of dated lines per period (`_p`) and attribute group.
+
+    Lines collapse per (period, product, customer) before any dimension join,
+    so the joins move one row per such key rather than one per line.
+    """
+    fact = dated(star.fact_sales)
+    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
+    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
+    if set(by) - set(c_cols) - set(p_cols):
+        raise ValueError(f"unknown grouping columns: {sorted(set(by) - set(c_cols) - set(p_cols))}")
+    if not by:
+        return fact.groupBy(period.alias("_p")).agg(F.sum("sales_amount").cast("long").alias("total_sales"))
+    pre = fact.groupBy(period.alias("_p"), "product_key", "customer_key").agg(F.sum("sales_amount").alias("_s"))
+    if p_cols:
+        pre = pre.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
+    if c_cols:
+        pre = pre.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
+    return pre.groupBy("_p", *by).agg(F.sum("_s").cast("long").alias("total_sales"))
+
+
+def _on_calendar(periods: DataFrame, sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every calendar period for every attribute group that has sales, with that group's sales (NULL if none).
+
+    The calendar side is bounded by the calendar length and is broadcast.
+    """
+    if not by:
+        return periods.join(sales, "_p", "left")
+    groups = sales.select(*by).distinct()
+    return groups.crossJoin(F.broadcast(periods)).join(sales, ["_p", *by], "left")
+
+
+def _monthly_sales(star: "Star", by: Sequence[str] = ()) -> DataFrame:
+    """Every calendar month (per group) with the sales of dated lines ordered in it (NULL if none)."""
+    months = calendar_months(star.dim_date).withColumnRenamed("month", "_p")
+    sales = _dated_sales(star, F.trunc("order_date", "month"), by)
+    return _on_calendar(months, sales, by).withColumnRenamed("_p", "month")
 
 
-def sales_ytd(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    """Monthly sales and year-to-date sales restarting each January."""
-    w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    m = _monthly_sales(apply_slicers(star, where, dates=False)).withColumn(
+def sales_ytd(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly sales and year-to-date sales restarting each January, per attribute group in `by`."""
+    w = Window.partitionBy(*by, F.year("month")).orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    m = _monthly_sales(apply_slicers(star, where, dates=False), by).withColumn(
         "sales_ytd", F.sum("total_sales").over(w).cast("long"))
-    return _keep_year(m, where).select("year_month", "total_sales", "sales_ytd")
+    return _keep_year(m, where).select(*by, "year_month", "total_sales", "sales_ytd")
 
 
 def _growth(current: Column, previous: Column) -> Column:
@@ -183,41 +215,38 @@ def _growth(current: Column, previous: Column) -> Column:
     return ratio(F.coalesce(current, F.lit(0)) - previous, previous)
 
 
-def sales_mom(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    """Monthly sales against the previous calendar month.
+def sales_mom(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly sales against the previous calendar month, per attribute group in `by`.
 
-    The window is ordered over one row per calendar month, so its single
-    partition is bounded by the calendar length.
+    The window is ordered over one row per calendar month (per group), so each
+    window partition is bounded by the calendar length.
     """
-    w = Window.orderBy("month")
-    m = _monthly_sales(apply_slicers(star, where, dates=False)).withColumn(
+    w = Window.partitionBy(*by).orderBy("month")
+    m = _monthly_sales(apply_slicers(star, where, dates=False), by).withColumn(
         "sales_prev_month", F.lag("total_sales").over(w))
-    return _keep_year(m, where).select("year_month", "total_sales", "sales_prev_month",
+    return _keep_year(m, where).select(*by, "year_month", "total_sales", "sales_prev_month",
                                        _growth(F.col("total_sales"), F.col("sales_prev_month")).alias("sales_mom_pct"))
 
 
-def sales_yoy(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    """Yearly sales against the previous calendar year, for every calendar year."""
-    out = _yoy(apply_slicers(star, where, dates=False))
+def sales_yoy(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Yearly sales against the previous calendar year, for every calendar year (per group in `by`)."""
+    star = apply_slicers(star, where, dates=False)
+    years = star.dim_date.select(F.col("calendar_year").alias("_p")).distinct()
+    per = _on_calendar(years, _dated_sales(star, F.year("order_date").cast("int"), by), by).withColumnRenamed(
+        "_p", "calendar_year")
+    last = per.select(*by, (F.col("calendar_year") + 1).alias("calendar_year"), F.col("total_sales").alias("sales_ly"))
+    out = per.join(last, [*by, "calendar_year"], "left").select(
+        *by, "calendar_year", "total_sales", "sales_ly",
+        _growth(F.col("total_sales"), F.col("sales_ly")).alias("sales_yoy_pct"))
     return _keep_year(out, where, None, "calendar_year")
 
 
-def _yoy(star: "Star") -> DataFrame:
-    years = star.dim_date.select("calendar_year").distinct()
-    sales = dated(star.fact_sales).groupBy(F.year("order_date").cast("int").alias("calendar_year")).agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"))
-    per = years.join(sales, "calendar_year", "left")
-    last = per.select((F.col("calendar_year") + 1).alias("calendar_year"), F.col("total_sales").alias("sales_ly"))
-    return per.join(last, "calendar_year", "left").select(
-        "calendar_year", "total_sales", "sales_ly", _growth(F.col("total_sales"), F.col("sales_ly")).alias("sales_yoy_pct"))
-
-
-def cumulative_sales(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
+def cumulative_sales(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """All dated sales up to the end of each calendar month (the date slicer only picks the rows shown)."""
-    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    m = _monthly_sales(apply_slicers(star, where, dates=False)).withColumn(
+    w = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = _monthly_sales(apply_slicers(star, where, dates=False), by).withColumn(
         "cumulative_sales", F.sum("total_sales").over(w).cast("long"))
-    return _keep_year(m, where).select("year_month", "total_sales", "cumulative_sales")
+    return _keep_year(m, where).select(*by, "year_month", "total_sales", "cumulative_sales")
 
 
 def sales_share(star: "Star", by: str = "country", where: Mapping[str, object] | None = None) -> DataFrame:
@@ -233,14 +262,20 @@ def sales_share(star: "Star", by: str = "country", where: Mapping[str, object] |
         by, "total_sales", ratio("total_sales", "_all").alias("sales_pct_of_total"))
 
 
-def sales_by_date_role(star: "Star", role: str = "shipping_date") -> DataFrame:
-    """Monthly sales attributed by another date of the line (ship or due date)."""
+def sales_by_date_role(star: "Star", role: str = "shipping_date", grain: str = "month") -> DataFrame:
+    """Sales per calendar month (yyyy-MM) or year attributed by another date of the line (ship or due date)."""
     if role not in ("order_date", "shipping_date", "due_date"):
         raise ValueError("role must be order_date, shipping_date or due_date")
+    out = f"sales_by_{role.replace('shipping', 'ship')}"
+    sales = star.fact_sales.where(F.col(role).isNotNull())
+    if grain == "year":
+        years = star.dim_date.select("calendar_year").distinct()
+        per = sales.groupBy(F.year(role).cast("int").alias("calendar_year")).agg(
+            F.sum("sales_amount").cast("long").alias(out))
+        return years.join(per, "calendar_year")
     months = calendar_months(star.dim_date)
-    sales = star.fact_sales.where(F.col(role).isNotNull()).groupBy(F.trunc(role, "month").alias("month")).agg(
-        F.sum("sales_amount").cast("long").alias(f"sales_by_{role.replace('shipping', 'ship')}"))
-    return months.join(sales, "month").drop("month")
+    per = sales.groupBy(period_start(role, grain).alias("month")).agg(F.sum("sales_amount").cast("long").alias(out))
+    return months.join(per, "month").drop("month")
 
 
 def approx_customers_by_month(star: "Star", rsd: float = 0.01) -> DataFrame:

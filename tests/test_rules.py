@@ -284,3 +284,19 @@ def test_core_measures_by_attribute_keeps_distinct_counts(spark):
            for r in measures.core_measures(s, ["order_year", "category"]).collect()}
     assert got == {(2022, "Bikes"): (100, 1, 1), (2023, "Bikes"): (250, 2, 2), (2023, "Gear"): (30, 1, 1),
                    (None, "Gear"): (7, 1, 0)}
+
+
+def test_time_measures_per_group(spark):
+    s = _sliced_star(spark)
+    ytd = {(r["category"], r["year_month"]): (r["total_sales"], r["sales_ytd"])
+           for r in measures.sales_ytd(s, by=["category"]).collect()}
+    assert len(ytd) == 2 * 24
+    assert ytd[("Bikes", "2023-02")] == (250, 250) and ytd[("Gear", "2023-02")] == (None, 30)
+    yoy = {(r["category"], r["calendar_year"]): r["sales_yoy_pct"] for r in measures.sales_yoy(s, by=["category"]).collect()}
+    assert yoy[("Bikes", 2023)] == 1.5 and yoy[("Gear", 2023)] is None
+    cum = {(r["category"], r["year_month"]): r["cumulative_sales"]
+           for r in measures.cumulative_sales(s, by=["category"]).collect()}
+    assert cum[("Bikes", "2023-12")] == 350 and cum[("Gear", "2022-12")] is None
+    yearly = {r["calendar_year"]: r["sales_by_order_date"]
+              for r in measures.sales_by_date_role(s, "order_date", "year").collect()}
+    assert yearly == {2022: 100, 2023: 280}
