@@ -295,27 +295,59 @@ def segment_kpis(customers: DataFrame, products: DataFrame) -> DataFrame:
     return c.crossJoin(p).select("vip_customers", "high_performer_products", "avg_monthly_spend")
 
 
-def sales_per_customer(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    return apply_slicers(star, where).fact_sales.agg(
-        ratio(F.sum("sales_amount"), F.count_distinct("customer_key")).alias("avg_sales_per_customer"),
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+def _split_by(by: Sequence[str]) -> tuple[list[str], list[str]]:
+    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
+    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
+    unknown = set(by) - set(c_cols) - set(p_cols)
+    if unknown:
+        raise ValueError(f"unknown grouping columns: {sorted(unknown)}")
+    return c_cols, p_cols
+
 
+def sales_per_customer(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Average sales per buying customer and the period the sales cover, overall or per attribute group.
 
-def product_coverage(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    """Current products, those sold on any line (under the slicers), and those never sold."""
-    sold_keys = apply_slicers(star, where).fact_sales.select("product_key").where(F.col("product_key").isNotNull()).distinct()
-    flagged = star.dim_products.select("product_key").join(
+    Lines collapse per (product, customer) before the attribute joins; the
+    distinct customer count stays exact because the customer key is kept.
+    """
+    fact = apply_slicers(star, where).fact_sales
+    if not by:
+        return fact.agg(
+            ratio(F.sum("sales_amount"), F.count_distinct("customer_key")).alias("avg_sales_per_customer"),
+            F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+    c_cols, p_cols = _split_by(by)
+    pre = fact.groupBy("product_key", "customer_key").agg(
+        F.sum("sales_amount").alias("_s"), F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+    if p_cols:
+        pre = pre.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
+    if c_cols:
+        pre = pre.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
+    return pre.groupBy(*by).agg(
+        ratio(F.sum("_s"), F.count_distinct("customer_key")).alias("avg_sales_per_customer"),
+        F.min("_lo").alias("first_order_date"), F.max("_hi").alias("last_order_date"))
+
+
+def product_coverage(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Current products, those sold on any line (under the slicers), and those never sold; per product group."""
+    _, p_cols = _split_by(by)
+    sold_keys = apply_slicers(star, where).fact_sales.select("product_key").where(
+        F.col("product_key").isNotNull()).distinct()
+    flagged = star.dim_products.select("product_key", *p_cols).join(
         sold_keys.withColumn("_sold", F.lit(True)), "product_key", "left")
-    return flagged.agg(F.count(F.lit(1)).alias("total_products"), F.count("_sold").alias("products_sold")).withColumn(
+    return flagged.groupBy(*p_cols).agg(
+        F.count(F.lit(1)).alias("total_products"), F.count("_sold").alias("products_sold")).withColumn(
         "products_without_sales", F.col("total_products") - F.col("products_sold"))
 
 
-def repeat_customers(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    """Buying customers, those with more than one order, and their share."""
+def repeat_customers(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Buying customers, those with more than one order, and their share; overall or per customer group."""
+    c_cols, _ = _split_by(by)
     per = apply_slicers(star, where).fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("_orders"))
-    return per.agg(F.count(F.lit(1)).alias("total_customers"),
-                   F.count_if(F.col("_orders") > 1).alias("repeat_customers")).withColumn(
+    if c_cols:
+        per = per.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
+    return per.groupBy(*c_cols).agg(F.count(F.lit(1)).alias("total_customers"),
+                                    F.count_if(F.col("_orders") > 1).alias("repeat_customers")).withColumn(
         "repeat_rate", ratio("repeat_customers", "total_customers"))
 
 

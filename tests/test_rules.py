@@ -300,3 +300,16 @@ def test_time_measures_per_group(spark):
     yearly = {r["calendar_year"]: r["sales_by_order_date"]
               for r in measures.sales_by_date_role(s, "order_date", "year").collect()}
     assert yearly == {2022: 100, 2023: 280}
+
+
+def test_customer_and_product_cards_per_group(spark):
+    s = _sliced_star(spark)
+    per = {r["category"]: (r["avg_sales_per_customer"], r["first_order_date"])
+           for r in measures.sales_per_customer(s, by=["category"]).collect()}
+    assert per == {"Bikes": (350 / 3, date(2022, 12, 1)), "Gear": (37 / 1, date(2023, 1, 5))}
+    cover = {r["category"]: (r["total_products"], r["products_sold"])
+             for r in measures.product_coverage(s, {"country": "Chile"}, ["category"]).collect()}
+    assert cover == {"Bikes": (1, 1), "Gear": (1, 0)}
+    rep = {r["country"]: (r["total_customers"], r["repeat_customers"])
+           for r in measures.repeat_customers(s, by=["country"]).collect()}
+    assert rep == {"Peru": (1, 1), "Chile": (1, 0), None: (1, 0)}
