@@ -53,6 +53,15 @@ def _split_slicers(where: Mapping[str, object]) -> tuple[int | None, dict, dict]
     return (None if year is None else int(year)), c_filters, p_filters
 
 
+def _split_by(by: Sequence[str]) -> tuple[list[str], list[str]]:
+    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
+    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
+    unknown = set(by) - set(c_cols) - set(p_cols)
+    if unknown:
+        raise ValueError(f"unknown grouping columns: {sorted(unknown)}")
+    return c_cols, p_cols
+
+
 def apply_slicers(star: "Star", where: Mapping[str, object] | None, dates: bool = True) -> "Star":
     """The star with its fact restricted by dashboard slicers (exact match; a NULL attribute never matches).
 
@@ -114,23 +123,18 @@ def core_measures(star: "Star", by: Sequence[str] = ("order_year",),
     """Sales, quantity, orders, customers, average order value and selling price per group.
 
     `by` may name order_year and any customer or product attribute; `where` holds slicers.
-    With attributes in `by`, lines first collapse to one row per (year, product,
-    customer, order), so the dimension joins move far fewer rows and the distinct
-    counts stay exact.
+    Product attributes arrive through a broadcast (size-checked) join, customer
+    attributes through a key join; the distinct order and customer counts need
+    the lines, so nothing is collapsed before the joins.
     """
     star = apply_slicers(star, where)
     fact = star.fact_sales.withColumn("order_year", F.year("order_date").cast("int"))
-    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
-    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
+    c_cols, p_cols = _split_by([c for c in by if c != "order_year"])
     sales, qty = "sales_amount", "quantity"
-    if c_cols or p_cols:
-        fact = fact.groupBy("order_year", "product_key", "customer_key", "order_number").agg(
-            F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
-        sales, qty = "_s", "_q"
-        if p_cols:
-            fact = fact.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
-        if c_cols:
-            fact = fact.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
+    if p_cols:
+        fact = fact.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
+    if c_cols:
+        fact = fact.join(star.dim_customers.select("customer_key", *c_cols), "customer_key", "left")
     return fact.groupBy(*by).agg(
         F.sum(sales).cast("long").alias("total_sales"),
         F.sum(qty).cast("long").alias("total_quantity"),
@@ -165,17 +169,16 @@ def calendar_months(cal: DataFrame) -> DataFrame:
 def _dated_sales(star: "Star", period: Column, by: Sequence[str]) -> DataFrame:
     """Sales of dated lines per period (`_p`) and attribute group.
 
-    Lines collapse per (period, product, customer) before any dimension join,
-    so the joins move one row per such key rather than one per line.
+    Lines collapse per period and the surrogate keys of the dimensions the
+    grouping needs (product, customer or both) before any dimension join, so
+    the joins move one row per such key rather than one per line.
     """
     fact = dated(star.fact_sales)
-    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
-    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
-    if set(by) - set(c_cols) - set(p_cols):
-        raise ValueError(f"unknown grouping columns: {sorted(set(by) - set(c_cols) - set(p_cols))}")
+    c_cols, p_cols = _split_by(by)
     if not by:
         return fact.groupBy(period.alias("_p")).agg(F.sum("sales_amount").cast("long").alias("total_sales"))
-    pre = fact.groupBy(period.alias("_p"), "product_key", "customer_key").agg(F.sum("sales_amount").alias("_s"))
+    dims = (["product_key"] if p_cols else []) + (["customer_key"] if c_cols else [])
+    pre = fact.groupBy(period.alias("_p"), *dims).agg(F.sum("sales_amount").alias("_s"))
     if p_cols:
         pre = pre.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
     if c_cols:
@@ -295,20 +298,12 @@ def segment_kpis(customers: DataFrame, products: DataFrame) -> DataFrame:
     return c.crossJoin(p).select("vip_customers", "high_performer_products", "avg_monthly_spend")
 
 
-def _split_by(by: Sequence[str]) -> tuple[list[str], list[str]]:
-    c_cols = [c for c in by if c in CUSTOMER_SLICERS]
-    p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
-    unknown = set(by) - set(c_cols) - set(p_cols)
-    if unknown:
-        raise ValueError(f"unknown grouping columns: {sorted(unknown)}")
-    return c_cols, p_cols
-
-
 def sales_per_customer(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Average sales per buying customer and the period the sales cover, overall or per attribute group.
 
-    Lines collapse per (product, customer) before the attribute joins; the
-    distinct customer count stays exact because the customer key is kept.
+    Lines collapse per customer (and product, when product attributes are
+    asked for) before the attribute joins; the distinct customer count stays
+    exact because the customer key is kept.
     """
     fact = apply_slicers(star, where).fact_sales
     if not by:
@@ -316,7 +311,7 @@ def sales_per_customer(star: "Star", where: Mapping[str, object] | None = None,
             ratio(F.sum("sales_amount"), F.count_distinct("customer_key")).alias("avg_sales_per_customer"),
             F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
     c_cols, p_cols = _split_by(by)
-    pre = fact.groupBy("product_key", "customer_key").agg(
+    pre = fact.groupBy(*(["product_key"] if p_cols else []), "customer_key").agg(
         F.sum("sales_amount").alias("_s"), F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
     if p_cols:
         pre = pre.join(broadcast_if_small(star.dim_products.select("product_key", *p_cols)), "product_key", "left")
@@ -506,23 +501,20 @@ def order_detail(star: "Star", customer_id: int | None = 100000, product_number:
 def executive_overview(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
     """The overview page in one pass: the KPI row plus sales by month, by category and by country.
 
-    Lines first collapse to one row per (month, product, customer, order), are
-    joined to the two attributes and collapse again to one row per (month,
+    Lines are joined to the two attributes and collapse to one row per (month,
     category, country, order, customer): the sums stay exact and the distinct
-    counts only need those keys, so the grouping-set expansion runs over far
-    fewer rows than the fact has lines. `level` names the grouping (total,
+    counts only need those keys, so the grouping-set expansion runs over one
+    row per order and group instead of one per line. `level` names the grouping (total,
     month, category, country); distinct counts are exact within each grouping.
     """
     star = apply_slicers(star, where)
     keys = ["year_month", "category", "country"]
     orders = (
         star.fact_sales.withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
-        .groupBy("year_month", "product_key", "customer_key", "order_number")
-        .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
         .join(broadcast_if_small(star.dim_products.select("product_key", "category")), "product_key", "left")
         .join(star.dim_customers.select("customer_key", "country"), "customer_key", "left")
         .groupBy(*keys, "order_number", "customer_key")
-        .agg(F.sum("_s").alias("_s"), F.sum("_q").alias("_q"))
+        .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
     )
     sets = [[], ["year_month"], ["category"], ["country"]]
     agg = orders.groupingSets(sets, *keys).agg(
