@@ -84,9 +84,23 @@ def derive_validity_end(df: DataFrame, key: str = "prd_key", start: str = "prd_s
     return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
 
 
-def parse_int_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Integer yyyyMMdd columns to dates; impossible values give NULL."""
-    return df.withColumns({c: yyyymmdd_to_date(c) for c in cols})
+def parse_int_dates(df: DataFrame, cols: Iterable[str], strict: bool = False) -> DataFrame:
+    """Integer yyyyMMdd columns to dates; impossible values give NULL.
+
+    With `strict`, an eight-digit value that is no calendar date (such as
+    20130231) fails the job instead, while 0, NULL and values of another length
+    still give NULL.
+    """
+    out = {}
+    for c in cols:
+        parsed = yyyymmdd_to_date(c)
+        if strict:
+            eight_digits = F.col(c).between(10000000, 99999999)
+            parsed = F.when(eight_digits & parsed.isNull(),
+                            F.raise_error(F.concat(F.lit(f"{c} is no calendar date: "), F.col(c).cast("string")))
+                            .cast("date")).otherwise(parsed)
+        out[c] = parsed
+    return df.withColumns(out)
 
 
 def repaired_sales(sales: str = "sls_sales", quantity: str = "sls_quantity", price: str = "sls_price") -> Column:

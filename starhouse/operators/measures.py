@@ -231,9 +231,26 @@ def sales_mom(star: "Star", where: Mapping[str, object] | None = None, by: Seque
                                        _growth(F.col("total_sales"), F.col("sales_prev_month")).alias("sales_mom_pct"))
 
 
-def sales_yoy(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Yearly sales against the previous calendar year, for every calendar year (per group in `by`)."""
+def sales_yoy(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = (),
+              full_years_only: bool = False) -> DataFrame:
+    """Yearly sales against the previous calendar year, for every calendar year (per group in `by`).
+
+    With `full_years_only`, the growth is left empty where either year is only
+    partly covered by the dated lines (the first year when sales start after
+    1 January, the last when they stop before 31 December).
+    """
     star = apply_slicers(star, where, dates=False)
+    if full_years_only:
+        out = sales_yoy(star, None, by)
+        span = dated(star.fact_sales).agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+        y = F.col("calendar_year")
+        partial = (((y == F.year("_lo")) & (F.dayofyear("_lo") > 1))
+                   | ((y == F.year("_hi")) & (F.col("_hi") < F.make_date(y, F.lit(12), F.lit(31)))))
+        prev_partial = (((y - 1 == F.year("_lo")) & (F.dayofyear("_lo") > 1))
+                        | ((y - 1 == F.year("_hi")) & (F.col("_hi") < F.make_date(y - 1, F.lit(12), F.lit(31)))))
+        out = out.crossJoin(F.broadcast(span)).withColumn(
+            "sales_yoy_pct", F.when(~(partial | prev_partial), F.col("sales_yoy_pct"))).drop("_lo", "_hi")
+        return _keep_year(out, where, None, "calendar_year")
     years = star.dim_date.select(F.col("calendar_year").alias("_p")).distinct()
     per = _on_calendar(years, _dated_sales(star, F.year("order_date").cast("int"), by), by).withColumnRenamed(
         "_p", "calendar_year")

@@ -72,15 +72,16 @@ def silver_products(raw: DataFrame, load_ts: datetime = LOAD_TS) -> DataFrame:
     )
 
 
-def silver_sales(raw: DataFrame, load_ts: datetime = LOAD_TS) -> DataFrame:
+def silver_sales(raw: DataFrame, load_ts: datetime = LOAD_TS, strict_dates: bool = False) -> DataFrame:
     """Every order line with dates parsed and amounts repaired; no line is dropped.
 
     Both repairs read the raw row, so they are computed in one projection.
     Rows are independent: the job is a pure map, usable on a stream as well.
+    `strict_dates` fails the load on an eight-digit value that is no date.
     """
     return (
         raw.withColumns({"sls_sales": repaired_sales(), "sls_price": repaired_price()})
-        .transform(parse_int_dates, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+        .transform(parse_int_dates, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"], strict_dates)
         .transform(stamp_load_time, load_ts)
         .transform(conform, SILVER["crm_sales_details"])
     )

@@ -313,3 +313,21 @@ def test_customer_and_product_cards_per_group(spark):
     rep = {r["country"]: (r["total_customers"], r["repeat_customers"])
            for r in measures.repeat_customers(s, by=["country"]).collect()}
     assert rep == {"Peru": (1, 1), "Chile": (1, 0), None: (1, 0)}
+
+
+def test_strict_dates_fail_on_impossible_eight_digit_values(spark):
+    rows = [("SO1", "P1", 1, 20200231, 0, None, 10, 1, 10)]
+    df = raw(spark, "crm_sales_details", rows)
+    assert silver.silver_sales(df).first()["sls_order_dt"] is None
+    with pytest.raises(Exception, match="no calendar date"):
+        silver.silver_sales(df, strict_dates=True).collect()
+    ok = raw(spark, "crm_sales_details", [("SO1", "P1", 1, 20200131, 0, 5489, 10, 1, 10)])
+    row = silver.silver_sales(ok, strict_dates=True).first()
+    assert (row["sls_order_dt"], row["sls_ship_dt"], row["sls_due_dt"]) == (date(2020, 1, 31), None, None)
+
+
+def test_yoy_can_skip_partial_years(spark):
+    s = _sliced_star(spark)
+    plain = {r["calendar_year"]: r["sales_yoy_pct"] for r in measures.sales_yoy(s).collect()}
+    full = {r["calendar_year"]: r["sales_yoy_pct"] for r in measures.sales_yoy(s, full_years_only=True).collect()}
+    assert plain[2023] == 1.8 and full[2023] is None  # 2022 starts in December, 2023 stops in February
