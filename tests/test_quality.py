@@ -8,6 +8,9 @@ from starhouse.plans.warehouse import Star
 from starhouse.schemas import GOLD, SILVER
 
 
+# Every row in this module (names, keys, amounts) is made up for the tests.
+
+
 def _cust(key, cid, first="Ann", last="Lee"):
     return (key, cid, f"CU{cid}", first, last, "Peru", "Single", "Female", date(1990, 1, 1), None)
 

@@ -11,6 +11,9 @@ from starhouse.plans.warehouse import Star
 from starhouse.schemas import BRONZE, GOLD
 
 
+# Every row in this module (names, keys, amounts) is made up for the tests.
+
+
 def raw(spark, feed, rows):
     return spark.createDataFrame(rows, BRONZE[feed])
 
