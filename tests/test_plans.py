@@ -97,3 +97,32 @@ def test_hot_customer_is_split_by_adaptive_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def simple_plan(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return [line for line in out.getvalue().splitlines() if line.strip() and not line.startswith("==")]
+
+
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :|+-"))
+
+
+WINDOW_JOBS = ["running_sales", "sales_mom", "cumulative_sales", "sales_ytd", "ranked_products", "category_share",
+               "product_yearly_performance", "customers_by_country", "dim_customers", "dim_products", "sales_yoy"]
+
+
+@pytest.mark.parametrize("name", WINDOW_JOBS)
+def test_single_partition_steps_only_see_aggregated_rows(spark, name):
+    lines = simple_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            depth = _depth(line)
+            below = []
+            for other in lines[i + 1:]:
+                if _depth(other) <= depth:
+                    break
+                below.append(other)
+            assert any(a in b for b in below for a in ("HashAggregate", "SortAggregate", "TakeOrderedAndProject")), line
