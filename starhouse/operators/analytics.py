@@ -312,6 +312,7 @@ def sales_by_category_year(star: "Star") -> DataFrame:
                      [F.year("order_date").cast("int").alias("order_year")])
     cats = per.groupBy("order_year", "category").agg(F.sum("_s").cast("long").alias("total_sales"))
     years = cats.groupBy("order_year").agg(F.sum("total_sales").alias("_year_sales"))
+    # one row per order year
     return cats.join(F.broadcast(years), "order_year").select(
         "order_year", "category", "total_sales", ratio("total_sales", "_year_sales").alias("share_of_year"))
 
@@ -329,6 +330,7 @@ def customer_retention_by_cohort(star: "Star") -> DataFrame:
         F.count(F.lit(1)).alias("active_customers"))
     size = per.where(F.col("cohort_year") == F.col("order_year")).select(
         "cohort_year", F.col("active_customers").alias("_cohort_size"))
+    # one row per cohort year
     return per.join(F.broadcast(size), "cohort_year").select(
         "cohort_year", "order_year", "active_customers", ratio("active_customers", "_cohort_size").alias("retention"))
 

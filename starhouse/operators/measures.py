@@ -510,6 +510,7 @@ def order_detail(star: "Star", customer_id: int | None = 100000, product_number:
     month = F.trunc("order_date", "month")
     monthly = lines.where(F.col("order_date").isNotNull()).groupBy(month.alias("_m")).agg(
         F.sum("sales_amount").cast("long").alias("month_sales"))
+    # one row per calendar month of the selected lines, bounded by the calendar
     return lines.withColumn("_m", month).join(F.broadcast(monthly), "_m", "left").select(
         "order_number", "order_date", "product_name", "quantity", "price", "sales_amount", "month_sales")
 

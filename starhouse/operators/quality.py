@@ -262,6 +262,7 @@ def column_profile(df: DataFrame, schema: StructType | None = None) -> DataFrame
     declared = df.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields],
         "column_name string, data_type string, nullable boolean")
+    # one row per column of the schema
     return declared.join(F.broadcast(profile), "column_name").select(
         "column_name", "data_type", "nullable", "null_count", "max_length")
 
