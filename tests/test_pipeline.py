@@ -144,3 +144,19 @@ def test_restart_after_a_crash_completes(spark, tmp_path, scratch, monkeypatch):
     monkeypatch.setattr(W, "dim_date", real)
     W.refresh_warehouse(spark, feeds, scratch, fmt="csv")
     assert W.current_star(spark, scratch).dim_date.count() == 365 + 366 + 365
+
+
+def test_refresh_of_the_given_feeds(spark, scratch):
+    from conftest import data_dir
+
+    feeds = data_dir("sf0.001")
+    with pytest.raises(W.PublishBlocked):
+        W.refresh_warehouse(spark, feeds, scratch)
+    # with only the surrogate-key check blocking, the same feeds publish and match the analysis star
+    out = {(r["layer"], r["table_name"]): r["rows"]
+           for r in W.refresh_warehouse(spark, feeds, scratch, blocking=("check_surrogate_keys",)).collect()}
+    assert len(out) == 16
+    star = W.warehouse_for(spark, feeds).star
+    assert {n: df.count() for n, df in star.tables().items()} == {
+        n: out[("gold", n)] for n in ("dim_customers", "dim_products", "fact_sales", "dim_date")}
+    assert len(W.table_inventory(spark, scratch).collect()) == 18
