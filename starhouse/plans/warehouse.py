@@ -293,7 +293,7 @@ def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
     back, so every job after the first reads materialised Parquet. No publish
     gate applies here: the star is exactly what the build rules produce.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(feeds_dir))
+    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(feeds_dir))
     with _STAR_LOCK:
         cached = _STAR_CACHE.get(key)
         if cached is None:

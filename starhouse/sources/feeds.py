@@ -62,8 +62,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Feeds that already split into enough partitions (the normal case for many
     files) are returned unchanged and pay no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without the RDD interface (Spark Connect) leave the split count to the cluster
+        return df
+    return df.repartition(cores, *keys) if splits < cores else df
 
 
 def read_feeds(spark: SparkSession, feeds_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -25,21 +25,19 @@ _COMMIT_SCHEMA = StructType([
 ])
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    Only when the session names none (a local test session) is a fresh local
-    folder made and set as the checkpoint folder.
+    Only when the session names none (a local session, such as a test) is a
+    fresh local folder made, once per application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="starhouse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
+        app = spark.conf.get("spark.app.id", "")
+        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="starhouse-"))
     return root.rstrip("/")
 
 
