@@ -42,6 +42,12 @@ def _year_range(year: int) -> Column:
     return (d >= F.lit(date(year, 1, 1))) & (d < F.lit(date(year + 1, 1, 1)))
 
 
+def _in_year(fact: DataFrame, year: int) -> DataFrame:
+    """Fact lines of one order year; a fact stored in year folders is pruned to that folder."""
+    fact = fact.where(_year_range(year))
+    return fact.where(F.col("order_year") == F.lit(year)) if "order_year" in fact.columns else fact
+
+
 def _split_slicers(where: Mapping[str, object]) -> tuple[int | None, dict, dict]:
     rest = dict(where)
     year = rest.pop("order_year", None)
@@ -84,7 +90,7 @@ def apply_slicers(star: "Star", where: Mapping[str, object] | None, dates: bool
                 keys = keys.where(F.col(k) == F.lit(v))
             fact = fact.join(broadcast_if_small(keys.select(key)), key, "left_semi")
     if dates and year is not None:
-        fact = fact.where(_year_range(year))
+        fact = _in_year(fact, year)
     return Star(star.dim_customers, star.dim_products, fact, star.dim_date)
 
 
@@ -105,7 +111,7 @@ def sliced_sales(star: "Star", where: Mapping[str, object] | None = None) -> Dat
     since a NULL attribute never matches; an unsliced dimension is left-joined.
     """
     year, c_filters, p_filters = _split_slicers(DEFAULT_SLICE if where is None else where)
-    fact = star.fact_sales if year is None else star.fact_sales.where(_year_range(year))
+    fact = star.fact_sales if year is None else _in_year(star.fact_sales, year)
     cust = star.dim_customers.select("customer_key", *CUSTOMER_SLICERS)
     prod = star.dim_products.select("product_key", *PRODUCT_SLICERS)
     for k, v in c_filters.items():

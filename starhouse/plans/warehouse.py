@@ -87,12 +87,12 @@ class LoadAudit:
     started_ns: int = field(default_factory=time.time_ns)
     rows: list[tuple[str, int, str, str, int, float]] = field(default_factory=list)
 
-    def write(self, layer: str, name: str, df: DataFrame, path: str) -> int:
+    def write(self, layer: str, name: str, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
         """Overwrite `path` with `df`, recording its row count (observed during the write) and duration."""
         obs = Observation(f"load_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         started = time.perf_counter()
         (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path))
         elapsed = time.perf_counter() - started
         n = int(obs.get["rows"])
         self.rows.append((self.run_id, self.started_ns, layer, name, n, float(elapsed)))
@@ -136,20 +136,40 @@ def load_silver(spark: SparkSession, root: str, as_of: date = AS_OF, load_ts: da
     return _layer_report(spark, audit, "silver", "rows")
 
 
+FACT_LAYOUTS = ("sorted", "by_year")
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The fact in its declared columns, plus `order_year` when it is stored in year folders.
+
+    The extra column is the folder key; filters on it prune whole years from the scan.
+    """
+    df = spark.read.parquet(path)
+    extra = ["order_year"] if "order_year" in df.columns else []
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in GOLD["fact_sales"].fields], *extra)
+
+
 def write_star(spark: SparkSession, silver: dict[str, DataFrame], folder: str,
-               audit: LoadAudit | None = None) -> Star:
+               audit: LoadAudit | None = None, fact_layout: str = "sorted") -> Star:
     """Build the four gold tables into `folder` and return them read back.
 
     The dimensions are written and read back before the fact is built, so their
     joins and keys are computed once; the calendar is derived from the written fact.
-    The fact is sorted by order date inside each file, so date filters skip row groups.
+    The fact is sorted by order date inside each file, so date filters skip row
+    groups; with `fact_layout="by_year"` it is also stored in one folder per
+    order year (no shuffle: each task writes its rows of each year), so a year
+    slicer skips every other year's files.
     """
+    if fact_layout not in FACT_LAYOUTS:
+        raise ValueError(f"fact_layout must be one of {FACT_LAYOUTS}")
     audit = audit or LoadAudit()
 
     def path(name: str) -> str:
         return f"{folder.rstrip('/')}/{name}"
 
     def reread(name: str) -> DataFrame:
+        if name == "fact_sales":
+            return read_fact(spark, path(name))
         return read_table(spark, path(name), GOLD[name])
 
     audit.write("gold", "dim_customers", dim_customers(
@@ -157,9 +177,14 @@ def write_star(spark: SparkSession, silver: dict[str, DataFrame], folder: str,
     audit.write("gold", "dim_products", dim_products(
         silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), path("dim_products"))
     cust, prod = reread("dim_customers"), reread("dim_products")
-    fact = fact_sales(silver["crm_sales_details"], prod, cust).sortWithinPartitions("order_date")
-    audit.write("gold", "fact_sales", fact, path("fact_sales"))
-    audit.write("gold", "dim_date", dim_date(reread("fact_sales")), path("dim_date"))
+    fact = fact_sales(silver["crm_sales_details"], prod, cust)
+    if fact_layout == "by_year":
+        fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
+        audit.write("gold", "fact_sales", fact, path("fact_sales"), ("order_year",))
+    else:
+        audit.write("gold", "fact_sales", fact.sortWithinPartitions("order_date"), path("fact_sales"))
+    audit.write("gold", "dim_date", dim_date(reread("fact_sales").select(*GOLD["fact_sales"].fieldNames())),
+                path("dim_date"))
     return Star(*(reread(n) for n in GOLD_TABLES))
 
 
@@ -183,7 +208,7 @@ def gold_findings(silver: dict[str, DataFrame], star: Star,
 
 
 def load_gold(spark: SparkSession, root: str, blocking: tuple[str, ...] = BLOCKING_CHECKS,
-              audit: LoadAudit | None = None) -> DataFrame:
+              audit: LoadAudit | None = None, fact_layout: str = "sorted") -> DataFrame:
     """Rebuild gold from silver as one new snapshot and publish it only if the blocking checks pass.
 
     On a finding it raises `PublishBlocked`; the snapshot stays unpublished and
@@ -194,7 +219,7 @@ def load_gold(spark: SparkSession, root: str, blocking: tuple[str, ...] = BLOCKI
     store = GoldStore(spark, _layer_path(root, "gold", ""))
     silver = read_layer(spark, root, "silver")
     snapshot = store.new_snapshot()
-    star = write_star(spark, silver, snapshot, audit)
+    star = write_star(spark, silver, snapshot, audit, fact_layout)
     findings = {k: v for k, v in gold_findings(silver, star, blocking).items() if v}
     if findings:
         raise PublishBlocked(findings, snapshot)
@@ -212,7 +237,8 @@ def current_star(spark: SparkSession, root: str) -> Star:
     snap = store.current()
     if snap is None:
         raise FileNotFoundError(f"no gold has been published under {root}")
-    return Star(*(read_table(spark, f"{snap}/{n}", GOLD[n]) for n in GOLD_TABLES))
+    return Star(*(read_fact(spark, f"{snap}/{n}") if n == "fact_sales" else read_table(spark, f"{snap}/{n}", GOLD[n])
+                  for n in GOLD_TABLES))
 
 
 def _audit_path(root: str) -> str:
@@ -221,7 +247,7 @@ def _audit_path(root: str) -> str:
 
 def refresh_warehouse(spark: SparkSession, feeds_dir: str, root: str, as_of: date = AS_OF,
                       load_ts: datetime = LOAD_TS, fmt: str = "parquet",
-                      blocking: tuple[str, ...] = BLOCKING_CHECKS) -> DataFrame:
+                      blocking: tuple[str, ...] = BLOCKING_CHECKS, fact_layout: str = "sorted") -> DataFrame:
     """Bronze, then silver, then gold; a layer starts only if the earlier one succeeded.
 
     Every table write is a full overwrite and gold is published atomically, so
@@ -233,7 +259,7 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str, root: str, as_of: dat
     try:
         load_bronze(spark, feeds_dir, root, fmt, audit)
         load_silver(spark, root, as_of, load_ts, audit)
-        load_gold(spark, root, blocking, audit)
+        load_gold(spark, root, blocking, audit, fact_layout)
     finally:
         if audit.rows:
             audit.frame(spark).coalesce(1).write.mode("append").parquet(_audit_path(root))

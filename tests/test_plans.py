@@ -126,3 +126,18 @@ def test_single_partition_steps_only_see_aggregated_rows(spark, name):
                     break
                 below.append(other)
             assert any(a in b for b in below for a in ("HashAggregate", "SortAggregate", "TakeOrderedAndProject")), line
+
+
+def test_year_folders_prune_the_fact_scan(spark, scratch):
+    from starhouse.plans.warehouse import GOLD, write_star
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    by_year = write_star(spark, wh.silver, f"{scratch}/gold", fact_layout="by_year")
+    cols = GOLD["fact_sales"].fieldNames()
+    assert sorted(map(tuple, by_year.fact_sales.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, wh.star.fact_sales.collect()), key=repr)
+    sliced = measures.sliced_sales(by_year, {"order_year": 2023})
+    plan = executed_plan(sliced)
+    assert "PartitionFilters: [isnotnull(order_year" in plan and "(order_year" in plan
+    assert sorted(map(tuple, sliced.collect()), key=repr) == sorted(
+        map(tuple, measures.sliced_sales(wh.star, {"order_year": 2023}).collect()), key=repr)
