@@ -7,6 +7,9 @@ folder. Load jobs run the real refresh into a fresh warehouse folder there.
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import analytics as A
@@ -124,24 +127,36 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return W.refresh_warehouse(spark, feeds_dir, new_folder(spark, "warehouse"))
 
 
+_REFRESHED: dict[tuple[str, str], str] = {}
+_REFRESH_LOCK = threading.Lock()
+
+
+def _refreshed_root(spark: SparkSession, feeds_dir: str) -> str:
+    """A warehouse refreshed once per application and feed folder, for the jobs that report on a refresh.
+
+    A refresh stopped by a blocking check still leaves its bronze, silver and
+    audit tables, which is what those reports describe.
+    """
+    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(feeds_dir))
+    with _REFRESH_LOCK:
+        if key not in _REFRESHED:
+            root = new_folder(spark, "warehouse")
+            try:
+                W.refresh_warehouse(spark, feeds_dir, root)
+            except W.PublishBlocked:
+                pass
+            _REFRESHED[key] = root
+        return _REFRESHED[key]
+
+
 def load_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Audit of one refresh; a refresh stopped by a blocking check is audited up to where it stopped."""
-    root = new_folder(spark, "warehouse")
-    try:
-        W.refresh_warehouse(spark, feeds_dir, root)
-    except W.PublishBlocked:
-        pass
-    return W.load_audit(spark, root)
+    """Audit of one refresh: rows written and seconds taken per table and layer."""
+    return W.load_audit(spark, _refreshed_root(spark, feeds_dir))
 
 
 def table_inventory(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Inventory after one refresh; a publish blocked by a check leaves no gold to list."""
-    root = new_folder(spark, "warehouse")
-    try:
-        W.refresh_warehouse(spark, feeds_dir, root)
-    except W.PublishBlocked:
-        pass
-    return W.table_inventory(spark, root)
+    """Every table and view the warehouse holds after a refresh, with its kind and row count."""
+    return W.table_inventory(spark, _refreshed_root(spark, feeds_dir))
 
 
 def column_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
