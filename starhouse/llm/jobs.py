@@ -6,11 +6,12 @@ Every job takes a session and the folder that holds the tables as `<name>.parque
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import language, lines, mixing, pieces, simhash, toxicity
+from starhouse.llm import language, language_model, lines, minhash, mixing, pieces, privacy, simhash, toxicity, vectors
 from starhouse.llm.shared import held_out, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -56,3 +57,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs, folds=4, fold=2)
     return language.with_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "language.*")
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets.
+
+    The session's `spark.starhouse.surrogateKey` makes the surrogates of several runs agree; without it every run draws its own key.
+    """
+    key = spark.conf.get("spark.starhouse.surrogateKey", None) or secrets.token_hex(32)
+    return privacy.replace_personal_data(read_table(spark, folder, "documents"), key)
+
+
+def edited_document_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprint of every document, its likeness to the document with its last quarter replaced, and to the next one."""
+    return minhash.edited_likeness(read_table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked log-likelihood of every document under a character network trained on all of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.with_likelihood(docs, language_model.fit(docs)).select("doc_id", "likelihood.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of the embeddings that have the same label and a cosine of at least 0.93."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), least=0.93)
