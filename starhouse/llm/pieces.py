@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _FOREVER = float("inf")
-# Words, and pairs of pieces, that a Python process remembers; beyond that the memory starts afresh.
-_REMEMBERED = 600_000
+# Words and joints between pieces that a Python process remembers. Beyond that it forgets the words not met since the last time.
+_REMEMBERED, _JOINTS = 350_000, 1_000_000
 _RUN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -37,7 +38,7 @@ class Vocabulary:
 
 
 class Transducer(dict):
-    """Maps a word, its leading spaces included, to its piece ids as packed 32-bit integers.
+    """Maps a word to its piece ids as packed 32-bit integers; a word stands for itself behind one space.
 
     Three transducers are composed with the word: the normaliser (spaces become
     the space mark), the lexicon (an arc per vocabulary piece) and the byte
@@ -52,43 +53,98 @@ class Transducer(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        # The lexicon as a tree of characters; a piece's end holds the piece under the empty string.
+        self.lexicon: dict = {}
+        for piece in vocabulary.ids:
+            node = self.lexicon
+            for char in piece:
+                node = node.setdefault(char, {})
+            node[""] = piece
+        self.pairs = {piece[i : i + 2] for piece in vocabulary.ids for i in range(len(piece) - 1)}
         self.longest = max(map(len, vocabulary.ids), default=1)
-        self.joints: dict[tuple[str, str], float] = {}
+        self.before: dict[str, bytes] = {}
+        self.joints: dict[str, dict[str, float]] = {}
+        self.known_joints = 0
 
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.path(word):
-            known = self.vocabulary.ids.get(piece)
-            ids += [known] if known is not None else [self.vocabulary.bytes[b] for b in piece.encode("utf-8", "replace")]
+        packed = self.before.get(word)
+        if packed is None:
+            if len(word) > 1 and word[-2:] not in self.pairs:
+                # No piece has these two characters side by side, so the last one, often a full stop, stands alone.
+                packed = self[word[:-1]] + self.pack([word[-1]])
+            else:
+                packed = self.pack(self.path(word if word[:1] == SPACE else SPACE + word))
         if len(self) >= _REMEMBERED:
+            self.before = dict(self)
             self.clear()
-        packed = self[word] = np.array(ids, dtype=np.int32).tobytes()
+        self[word] = packed
         return packed
 
+    def pack(self, pieces: list[str]) -> bytes:
+        """Piece ids, with the byte fallback for characters that have none."""
+        ids: list[int] = []
+        for piece in pieces:
+            known = self.vocabulary.ids.get(piece)
+            if known is None:
+                ids += [self.vocabulary.bytes[b] for b in piece.encode("utf-8", "replace")]
+            else:
+                ids.append(known)
+        return array("i", ids).tobytes()
+
     def path(self, word: str) -> list[str]:
-        """The pieces on the shortest path through the lattice of one word."""
-        lexicon, last = self.vocabulary.ids, [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in lexicon or end - start == 1) and (start == 0 or last[start]) and self.weight(last[start], piece) == 0:
-                    last[end] = piece
+        """The pieces on the shortest path through the lattice of one word.
+
+        Long arcs are tried first. A position that cannot be left at no cost is
+        not on the path, so it is never entered again.
+        """
+        length, joints_of, lexicon = len(word), self.joints, self.lexicon
+        pieces: list[str] = []
+        at, left, dead, arcs = 0, "", set(), []
+        options: list[str] = []
+        fresh = True
+        while at < length:
+            if fresh:
+                options, node = [], lexicon
+                for char in word[at : at + self.longest]:
+                    node = node.get(char)
+                    if node is None:
+                        break
+                    if "" in node:
+                        options.append(node[""])
+                if not options or len(options[0]) > 1:
+                    options.insert(0, word[at])
+                arcs.append(options)
+            joints = joints_of.get(left)
+            if joints is None:
+                joints = joints_of[left] = {}
+            fresh = False
+            while options:
+                piece = options.pop()
+                if dead and at + len(piece) in dead:
+                    continue
+                weight = joints.get(piece)
+                if (self.weigh(joints, left, piece) if weight is None else weight) == 0:
+                    pieces.append(piece)
+                    at += len(piece)
+                    left, fresh = piece, True
                     break
-        pieces, at = [], len(word)
-        while at:
-            pieces.append(last[at])
-            at -= len(last[at])
-        return pieces[::-1]
-
-    def weight(self, left: str, right: str) -> float:
+            if not fresh:
+                dead.add(at)
+                arcs.pop()
+                at -= len(pieces.pop())
+                options, left = arcs[-1], pieces[-1] if pieces else ""
+        return pieces
+
+    def weigh(self, joints: dict[str, float], left: str, right: str) -> float:
         """0 if the merges leave `left` and `right` as they are when they meet, else infinity."""
-        found = self.joints.get((left, right))
-        if found is None:
-            if len(self.joints) >= _REMEMBERED:
-                self.joints.clear()
-            wanted = [left, right] if left else [right]
-            found = self.joints[left, right] = 0.0 if self.merged(left + right) == wanted else _FOREVER
-        return found
+        if self.known_joints >= _JOINTS:
+            self.joints.clear()
+            joints = self.joints[left] = {}
+            self.known_joints = 0
+        self.known_joints += 1
+        wanted = [left, right] if left else [right]
+        weight = joints[right] = 0.0 if self.merged(left + right) == wanted else _FOREVER
+        return weight
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, the best-scored result first, until none is in the vocabulary."""
@@ -105,10 +161,10 @@ class Transducer(dict):
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        marked = (SPACE + text).replace(" ", SPACE)
-        if SPACE * 2 in marked or marked[-1] == SPACE:
-            return b"".join(map(self.__getitem__, _RUN.findall(marked)))
-        return b"".join([self[SPACE + w] for w in marked[1:].split(SPACE)])
+        marked = text.replace(" ", SPACE)
+        if SPACE * 2 in marked or marked[0] == SPACE or marked[-1] == SPACE:
+            return b"".join(map(self.__getitem__, _RUN.findall(SPACE + marked)))
+        return b"".join(map(self.__getitem__, marked.split(SPACE)))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a piece sequence; bytes that form no character become the replacement character."""
@@ -143,10 +199,11 @@ class PieceCodec:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             machine = self.transducer()
-            found = [None if t is None else machine.encode(t) for t in texts.to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(f or b"") // 4 for f in found])]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(f or b"" for f in found), dtype=np.int32))
-            return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found], pa.bool_()))
+            values, ends = bytearray(), [0]
+            for text in texts:
+                values += machine.encode(text.as_py() or "")
+                ends.append(len(values) // 4)
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, dtype=np.int32)), mask=texts.is_null())
 
         return encode(text)
 
