@@ -180,7 +180,7 @@ def sales_by_period(fact: DataFrame, grain: str = "month") -> DataFrame:
 
 def sales_by_month_label(fact: DataFrame) -> DataFrame:
     """Per `yyyy-MMM` text label; sorting the labels as text is not calendar order."""
-    return dated(fact).groupBy(F.date_format("order_date", "yyyy-MMM").alias("order_date")).agg(*_period_measures())
+    return sales_by_period(fact).withColumn("order_date", F.date_format("order_date", "yyyy-MMM"))
 
 
 def customer_segment_counts(star: "Star", months: int = 12, spend: int = 5000) -> DataFrame:

@@ -441,12 +441,12 @@ def new_customers_by_year(star: "Star") -> DataFrame:
 
 def sales_trends(star: "Star", grain: str = "month") -> DataFrame:
     """Sales, orders, average order value and lines per order per month (yyyy-MM) or year (yyyy)."""
-    label = F.date_format(period_start("order_date", grain), "yyyy-MM" if grain == "month" else "yyyy")
-    return dated(star.fact_sales).groupBy(label.alias("period")).agg(
+    label = F.date_format("period", "yyyy-MM" if grain == "month" else "yyyy")
+    return dated(star.fact_sales).groupBy(period_start("order_date", grain).alias("period")).agg(
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count(F.lit(1)).alias("_lines"),
-    ).select("period", "total_sales", "total_orders", ratio("total_sales", "total_orders").alias("avg_order_value"),
+    ).select(label.alias("period"), "total_sales", "total_orders", ratio("total_sales", "total_orders").alias("avg_order_value"),
              ratio("_lines", "total_orders").alias("lines_per_order"))
 
 

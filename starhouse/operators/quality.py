@@ -163,14 +163,14 @@ def check_orphan_facts(star: "Star") -> DataFrame:
 
     Dangling keys are found on the distinct key sets first (pre-aggregated on
     every task), so the fact itself is only scanned and joined to those few
-    dangling keys, which are broadcast when their count is small.
+    dangling keys; Spark broadcasts them if they turn out to be small.
     """
     fact = star.fact_sales
 
     def dangling(key: str, dim: DataFrame, flag: str) -> DataFrame:
         used = fact.select(key).where(F.col(key).isNotNull()).distinct()
         missing = used.join(dim.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
-        return broadcast_if_small(missing)
+        return missing
 
     flagged = (
         fact.join(dangling("customer_key", star.dim_customers, "_dc"), "customer_key", "left")

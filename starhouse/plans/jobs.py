@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a Spark session and a folder of raw feeds and returns a DataFrame.
 
-Analysis jobs share one silver and gold build per Spark application and feed
-folder (see `warehouse_for`), written under the session's shared scratch
+Analysis jobs share the silver and gold tables of one feed folder per Spark
+application, each built when a job first needs it (see `warehouse_for`) and written under the session's shared scratch
 folder. Load jobs run the real refresh into a fresh warehouse folder there.
 """
 
@@ -87,17 +87,13 @@ def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---- reports --------------------------------------------------------------------------------------
 
 def report_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Customer report view: age group, segment, recency, orders, sales and spend per buying customer."""
-    star = _star(spark, feeds_dir)
-    R.register_report_views(star)
-    return spark.table("report_customers")
+    """Customer report: age group, segment, recency, orders, sales and spend per buying customer."""
+    return R.report_customers(_star(spark, feeds_dir))
 
 
 def report_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Product report view: segment, recency, orders, customers, sales and revenue per sold product."""
-    star = _star(spark, feeds_dir)
-    R.register_report_views(star)
-    return spark.table("report_products")
+    """Product report: segment, recency, orders, customers, sales and revenue per sold product."""
+    return R.report_products(_star(spark, feeds_dir))
 
 
 # ---- loads ----------------------------------------------------------------------------------------

@@ -14,6 +14,7 @@ import os
 import threading
 import time
 import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -69,13 +70,50 @@ class Star:
         return {n: getattr(self, n) for n in GOLD_TABLES}
 
 
+class TablesOnDemand(Mapping[str, DataFrame]):
+    """Tables by name, each built when it is first read."""
+
+    def __init__(self, names: Sequence[str], build: Callable[[str], DataFrame]):
+        self._names, self._build, self._built, self._lock = tuple(names), build, {}, threading.RLock()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self._build(name)
+            return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def built(self) -> set[str]:
+        """Names of the tables that have been read so far."""
+        return set(self._built)
+
+
+class StarOnDemand(Star):
+    """A star whose tables are built when they are first read."""
+
+    def __init__(self, gold: TablesOnDemand):
+        self.__dict__["gold"] = gold
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in GOLD_TABLES and "gold" in self.__dict__:
+            return self.gold[name]
+        raise AttributeError(name)
+
+
 @dataclass
 class Warehouse:
     """One data folder's bronze feeds, silver tables and gold star, as DataFrames."""
 
     root: str
     bronze: dict[str, DataFrame]
-    silver: dict[str, DataFrame]
+    silver: Mapping[str, DataFrame]
     star: Star
 
 
@@ -155,8 +193,8 @@ def write_star(spark: SparkSession, silver: dict[str, DataFrame], folder: str,
 
     The dimensions are written and read back before the fact is built, so their
     joins and keys are computed once; the calendar is derived from the written fact.
-    The fact is sorted by order date inside each file, so date filters skip row
-    groups; with `fact_layout="by_year"` it is also stored in one folder per
+    The fact is range-partitioned and sorted by order date, so date filters skip
+    files and row groups; with `fact_layout="by_year"` it is also stored in one folder per
     order year (no shuffle: each task writes its rows of each year), so a year
     slicer skips every other year's files.
     """
@@ -172,20 +210,30 @@ def write_star(spark: SparkSession, silver: dict[str, DataFrame], folder: str,
             return read_fact(spark, path(name))
         return read_table(spark, path(name), GOLD[name])
 
-    audit.write("gold", "dim_customers", dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), path("dim_customers"))
-    audit.write("gold", "dim_products", dim_products(
-        silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), path("dim_products"))
-    cust, prod = reread("dim_customers"), reread("dim_products")
-    fact = fact_sales(silver["crm_sales_details"], prod, cust)
-    if fact_layout == "by_year":
-        fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
-        audit.write("gold", "fact_sales", fact, path("fact_sales"), ("order_year",))
+    gold: dict[str, DataFrame] = {}
+    for name in ("dim_customers", "dim_products", "fact_sales", "dim_date"):
+        _write_gold(name, silver, gold, path(name), audit, fact_layout)
+        gold[name] = reread(name)
+    return Star(*(gold[n] for n in GOLD_TABLES))
+
+
+def _write_gold(name: str, silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], path: str, audit: LoadAudit,
+                fact_layout: str = "sorted") -> None:
+    """Write one gold table from the silver tables and the gold tables before it; it reads no others."""
+    if name == "dim_customers":
+        audit.write("gold", name, dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), path)
+    elif name == "dim_products":
+        audit.write("gold", name, dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), path)
+    elif name == "dim_date":
+        audit.write("gold", name, dim_date(gold["fact_sales"].select(*GOLD["fact_sales"].fieldNames())), path)
     else:
-        audit.write("gold", "fact_sales", fact.sortWithinPartitions("order_date"), path("fact_sales"))
-    audit.write("gold", "dim_date", dim_date(reread("fact_sales").select(*GOLD["fact_sales"].fieldNames())),
-                path("dim_date"))
-    return Star(*(reread(n) for n in GOLD_TABLES))
+        fact = fact_sales(silver["crm_sales_details"], gold["dim_products"], gold["dim_customers"])
+        if fact_layout == "by_year":
+            fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
+            audit.write("gold", name, fact, path, ("order_year",))
+        else:
+            # Every file covers a narrow range of dates; order numbers spread the lines without a date.
+            audit.write("gold", name, fact.repartitionByRange("order_date", "order_number").sortWithinPartitions("order_date"), path)
 
 
 def gold_findings(silver: dict[str, DataFrame], star: Star,
@@ -199,7 +247,7 @@ def gold_findings(silver: dict[str, DataFrame], star: Star,
             out[name] = quality.check_business_keys(star).count()
         elif name == "reconcile_layers":
             r = quality.reconcile_layers(silver["crm_sales_details"], star.fact_sales).first()
-            out[name] = int(bool(r["row_difference"]) or bool(r["sales_difference"]))
+            out[name] = int(bool(r["row_difference"]) or r["silver_sales"] != r["gold_sales"])
         elif name == "check_orphan_facts":
             out[name] = quality.check_orphan_facts(star).count()
         else:
@@ -313,11 +361,12 @@ _STAR_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """Silver and gold built once per Spark application and feed folder, for analysis jobs.
+    """Silver and gold for analysis jobs; a table is built when it is first asked for, once per application and feed folder.
 
     The tables are written under the session's shared scratch folder and read
-    back, so every job after the first reads materialised Parquet. No publish
-    gate applies here: the star is exactly what the build rules produce.
+    back, so every later job reads materialised Parquet. A job builds only the
+    tables it needs: a lookup never waits for the sales fact. No publish gate
+    applies here: the star is exactly what the build rules produce.
     """
     key = (spark.conf.get("spark.app.id", ""), os.path.abspath(feeds_dir))
     with _STAR_LOCK:
@@ -329,13 +378,21 @@ def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
 
 def _build_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     folder = new_folder(spark, "star")
-    bronze = read_feeds(spark, feeds_dir)
-    audit = LoadAudit()
-    for name, df in build_silver(bronze).items():
-        audit.write("silver", name, df, _layer_path(folder, "silver", name))
-    silver = read_layer(spark, folder, "silver")
-    star = write_star(spark, silver, _layer_path(folder, "gold", ""), audit)
-    return Warehouse(folder, bronze, silver, star)
+    bronze, audit = read_feeds(spark, feeds_dir), LoadAudit()
+    cleaned = build_silver(bronze)
+
+    def silver_table(name: str) -> DataFrame:
+        path = _layer_path(folder, "silver", name)
+        audit.write("silver", name, cleaned[name], path)
+        return read_table(spark, path, SILVER[name])
+
+    def gold_table(name: str) -> DataFrame:
+        path = f"{_layer_path(folder, 'gold', '').rstrip('/')}/{name}"
+        _write_gold(name, silver, gold, path, audit)
+        return read_fact(spark, path) if name == "fact_sales" else read_table(spark, path, GOLD[name])
+
+    silver, gold = TablesOnDemand(tuple(SILVER), silver_table), TablesOnDemand(GOLD_TABLES, gold_table)
+    return Warehouse(folder, bronze, silver, StarOnDemand(gold))
 
 
 # Reference statements: row counts each load reports, over the raw feeds and the silver layer names.

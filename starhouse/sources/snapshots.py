@@ -10,6 +10,7 @@ Everything goes through Spark's file APIs, so any shared Hadoop file system work
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -32,12 +33,17 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Only when the session names none (a local session, such as a test) is a
-    fresh local folder made, once per application.
+    fresh local folder made, once per application. On a cluster that is an
+    error, since executors cannot see one another's local files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "local")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         app = spark.conf.get("spark.app.id", "")
-        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="starhouse-"))
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="starhouse-")
+        root = _LOCAL_ROOTS[app]
     return root.rstrip("/")
 
 

@@ -141,3 +141,23 @@ def test_year_folders_prune_the_fact_scan(spark, scratch):
     assert "PartitionFilters: [isnotnull(order_year" in plan and "(order_year" in plan
     assert sorted(map(tuple, sliced.collect()), key=repr) == sorted(
         map(tuple, measures.sliced_sales(wh.star, {"order_year": 2023}).collect()), key=repr)
+
+
+def test_a_job_builds_only_the_tables_it_needs(spark):
+    from starhouse.plans import warehouse
+
+    wh = warehouse._build_warehouse(spark, data_dir("sf0.001"))
+    assert wh.silver["erp_px_cat_g1v2"].count() > 0
+    assert wh.silver.built() == {"erp_px_cat_g1v2"} and wh.star.gold.built() == set()
+    assert wh.star.dim_products.count() > 0
+    assert wh.silver.built() == {"erp_px_cat_g1v2", "crm_prd_info"} and wh.star.gold.built() == {"dim_products"}
+
+
+def test_gold_without_any_sales_amount_is_a_finding(spark):
+    from pyspark.sql import functions as F
+    from starhouse.plans.warehouse import Star, gold_findings
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    fact = wh.star.fact_sales.withColumn("sales_amount", F.lit(None).cast("int"))
+    star = Star(wh.star.dim_customers, wh.star.dim_products, fact, wh.star.dim_date)
+    assert gold_findings(wh.silver, star, ("reconcile_layers",)) == {"reconcile_layers": 1}
