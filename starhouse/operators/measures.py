@@ -59,6 +59,11 @@ def _split_slicers(where: Mapping[str, object]) -> tuple[int | None, dict, dict]
     return (None if year is None else int(year)), c_filters, p_filters
 
 
+def _matches(column: str, wanted: object) -> Column:
+    """Whether a slicer lets an attribute pass: it equals the value, or one of a list of values."""
+    return F.col(column).isin(list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted])
+
+
 def _split_by(by: Sequence[str]) -> tuple[list[str], list[str]]:
     c_cols = [c for c in by if c in CUSTOMER_SLICERS]
     p_cols = [c for c in by if c in PRODUCT_SLICERS or c == "product_name"]
@@ -87,7 +92,7 @@ def apply_slicers(star: "Star", where: Mapping[str, object] | None, dates: bool
         if filters:
             keys = dim
             for k, v in filters.items():
-                keys = keys.where(F.col(k) == F.lit(v))
+                keys = keys.where(_matches(k, v))
             fact = fact.join(broadcast_if_small(keys.select(key)), key, "left_semi")
     if dates and year is not None:
         fact = _in_year(fact, year)
@@ -115,9 +120,9 @@ def sliced_sales(star: "Star", where: Mapping[str, object] | None = None) -> Dat
     cust = star.dim_customers.select("customer_key", *CUSTOMER_SLICERS)
     prod = star.dim_products.select("product_key", *PRODUCT_SLICERS)
     for k, v in c_filters.items():
-        cust = cust.where(F.col(k) == F.lit(v))
+        cust = cust.where(_matches(k, v))
     for k, v in p_filters.items():
-        prod = prod.where(F.col(k) == F.lit(v))
+        prod = prod.where(_matches(k, v))
     out = fact.join(broadcast_if_small(prod), "product_key", "inner" if p_filters else "left")
     out = out.join(cust, "customer_key", "inner" if c_filters else "left")
     return out.select("order_number", "order_date", "customer_key", "product_key", "country", "category",

@@ -13,6 +13,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import analytics as A
+from starhouse.operators import insights as I
 from starhouse.operators import measures as M
 from starhouse.operators import quality as Q
 from starhouse.operators import reports as R
@@ -474,8 +475,30 @@ def order_detail(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return M.order_detail(_star(spark, feeds_dir), 100000)
 
 
+def sales_growth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales, orders and order value by month, quarter and year, with growth on last year and running totals."""
+    return I.sales_growth(_star(spark, feeds_dir))
+
+
+def historical_margin(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Margin per category and year at the cost valid on each order date, beside that at today's cost."""
+    wh = _wh(spark, feeds_dir)
+    return I.historical_margin(wh.star, wh.silver["crm_prd_info"])
+
+
+def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Product pairs that share orders, with confidence and lift."""
+    return I.products_bought_together(_star(spark, feeds_dir).fact_sales)
+
+
 # ---- quality --------------------------------------------------------------------------------------
 
+def match_customer_sources(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customer numbers that are missing, repeated or contradictory across the CRM and ERP tables."""
+    silver = _wh(spark, feeds_dir).silver
+    return I.match_customer_sources(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+
+
 def check_primary_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """NULL or repeated ids in clean customers and products."""
     return Q.check_silver_primary_keys(_wh(spark, feeds_dir).silver)
