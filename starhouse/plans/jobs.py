@@ -17,8 +17,10 @@ from starhouse.operators import insights as I
 from starhouse.operators import measures as M
 from starhouse.operators import quality as Q
 from starhouse.operators import reports as R
+from starhouse.plans import scorecard
 from starhouse.plans import warehouse as W
-from starhouse.schemas import GOLD
+from starhouse.schemas import GOLD, SILVER
+from starhouse.sources.feeds import read_table
 from starhouse.sources.snapshots import new_folder
 from starhouse.streaming import sales as S
 
@@ -168,7 +170,7 @@ def stream_sales_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream-ingest")
     q = S.stream_sales_ingest(spark, S.landing_pattern(feeds_dir), f"{folder}/silver_sales", f"{folder}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/silver_sales")
+    return read_table(spark, f"{folder}/silver_sales", SILVER["crm_sales_details"])
 
 
 def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def stream_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream-daily")
     q = S.stream_daily_sales(spark, S.landing_pattern(feeds_dir), f"{folder}/daily_sales", f"{folder}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/daily_sales")
+    return S.read_daily_sales(spark, f"{folder}/daily_sales")
 
 
 # ---- analyses -------------------------------------------------------------------------------------
@@ -493,6 +495,11 @@ def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # ---- quality --------------------------------------------------------------------------------------
 
+def quality_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Findings of every quality check, and whether it passed; the offending rows are written beside the scorecard."""
+    return scorecard.quality_scorecard(spark, _wh(spark, feeds_dir), new_folder(spark, "scorecard"))
+
+
 def match_customer_sources(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customer numbers that are missing, repeated or contradictory across the CRM and ERP tables."""
     silver = _wh(spark, feeds_dir).silver

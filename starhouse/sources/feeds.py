@@ -82,6 +82,7 @@ def overwrite_table(df: DataFrame, path: str, schema: StructType | None = None)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stored table; with a `schema`, also the rows that streams keep in folders of their own inside it."""
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).transform(conform, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path).transform(conform, schema)

@@ -1,8 +1,9 @@
 """Structured Streaming jobs over landing sales files.
 
 `stream_sales_ingest` applies the silver sales rules row by row as files land
-and appends to the silver sales table; the file sink and the checkpoint give
-exactly-once output across restarts. `stream_daily_sales` keeps running totals
+and appends to the silver sales table, beside the lines that batch loads wrote.
+Every micro-batch has a folder of its own in the table, so one that is repeated
+after a restart replaces itself. `stream_daily_sales` keeps running totals
 per order date in the state store. It sets no watermark on purpose: late lines
 of any age must still count, and the state is one row per calendar day, so it
 stays small however much data arrives.
@@ -10,6 +11,7 @@ stays small however much data arrives.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.operators.silver import LOAD_TS, silver_sales
 from starhouse.schemas import BRONZE
+from starhouse.sources.snapshots import GoldStore
 
 
 def landing_pattern(folder: str, feed: str = "crm_sales_details") -> str:
@@ -39,10 +42,17 @@ def read_sales_stream(spark: SparkSession, source: str, fmt: str = "parquet", ma
 def stream_sales_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         load_ts: datetime = LOAD_TS, fmt: str = "parquet", available_now: bool = True,
                         max_files: int | None = None) -> StreamingQuery:
-    """Start cleaning newly landed sales files into the silver sales table (append)."""
+    """Start cleaning newly landed sales files into the silver sales table `sink`; read it with `read_table`.
+
+    A full reload of the table replaces streamed lines too.
+    """
     clean = silver_sales(read_sales_stream(spark, source, fmt, max_files), load_ts)
-    writer = (clean.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/stream-{stream}-{batch_id}")
+
+    writer = clean.writeStream.outputMode("append").foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -59,12 +69,15 @@ def daily_sales(clean: DataFrame) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
                        fmt: str = "parquet", available_now: bool = True,
                        max_files: int | None = None) -> StreamingQuery:
-    """Start keeping running daily totals current in `sink` (rewritten whole after every batch)."""
+    """Start keeping running daily totals current under `sink`; read them with `read_daily_sales`."""
     totals = daily_sales(silver_sales(read_sales_stream(spark, source, fmt, max_files)))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        # Complete mode hands every batch the full, small table; overwriting makes a replayed batch harmless.
-        batch.write.mode("overwrite").parquet(sink)
+        # Complete mode hands every batch the full, small table; readers keep the last one until the new one is whole.
+        store = GoldStore(batch.sparkSession, sink)
+        snapshot = store.new_snapshot()
+        batch.write.parquet(f"{snapshot}/daily_sales")
+        store.publish(snapshot)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -72,6 +85,11 @@ def stream_daily_sales(spark: SparkSession, source: str, sink: str, checkpoint:
     return writer.start()
 
 
+def read_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest daily totals that a stream has published under `sink`."""
+    return GoldStore(spark, sink).read("daily_sales")
+
+
 # Reference statements: what each stream holds once all input has arrived, over the silver layer names.
 REFERENCE_SQL = {
     "stream_sales_ingest": "SELECT * FROM silver_sales",
