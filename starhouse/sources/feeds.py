@@ -8,6 +8,7 @@ plain characters and a malformed row fails the load instead of being skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,7 +66,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except PySparkAttributeError:
         # sessions without the RDD interface (Spark Connect) leave the split count to the cluster
         return df
     return df.repartition(cores, *keys) if splits < cores else df
