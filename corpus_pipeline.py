@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import lines, mixing, pieces, simhash, toxicity
 from starhouse.llm.jobs import piece_model_path
-from starhouse.llm.shared import read_table, stored
+from starhouse.llm.shared import in_written_order, read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the SentencePiece ids of their texts."""
-    return pieces.with_pieces(docs, piece_model_path())
+    """The stored documents with the SentencePiece ids of their texts, and the `position` at which each should be read."""
+    return pieces.with_pieces(in_written_order(docs), piece_model_path())
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, VariantType
 
@@ -25,6 +25,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_written_order(table: DataFrame) -> DataFrame:
+    """The rows of a `table` read from files, sorted as they were written, with their `position`, counted from 0.
+
+    Spark reads large files first, so the order of a table that is read again
+    is only known from its files' numbers and the rows' places in them. A
+    column named position is replaced.
+    """
+    name, row = free_name(table, "file_name"), free_name(table, "file_row")
+    rows = table.drop("position").select("*", F.col("_metadata.file_name").alias(name), F.col("_metadata.row_index").alias(row))
+    everything = Window.partitionBy(F.lit(1))
+    earlier = everything.orderBy(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int"), name).rowsBetween(Window.unboundedPreceding, -1)
+    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = rows.groupBy(name).agg(F.count("*").alias("n")).select(
+        F.col(name).alias("_file"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"), F.sum("n").over(everything).alias("_total"))
+    placed = rows.join(F.broadcast(files), F.col(name) == F.col("_file")).withColumn("position", F.col("_before") + F.col(row))
+    return placed.repartitionById(parts, F.expr(f"cast(position * {parts} div _total as int)")).sortWithinPartitions("position").drop(
+        name, row, "_file", "_before", "_total")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores in front until no column of `df` has it."""
     taken = {c.lower() for c in df.columns}

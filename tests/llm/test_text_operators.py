@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starhouse.llm import language, language_model, lines, minhash, mixing, pieces, privacy, simhash, toxicity, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
@@ -68,6 +69,19 @@ def test_mix_follows_the_weights_and_keeps_every_row(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_encoded_documents_keep_the_mixed_order(spark, scratch):
+    # Later files are larger, and Spark reads large files first.
+    sizes = [1, 40, 300, 2000]
+    ids = [i for part, n in enumerate(sizes) for i in range(part * 10_000, part * 10_000 + n)]
+    rows = spark.range(40_000).where(" or ".join(f"id >= {p * 10_000} and id < {p * 10_000 + n}" for p, n in enumerate(sizes)))
+    rows = rows.select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.repartitionById(4, F.expr("cast(doc_id div 10000 as int)")).sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    assert [r["doc_id"] for r in mixed.select("doc_id").collect()] != ids
+    found = corpus_pipeline.encode(spark, mixed, scratch).select("doc_id", "position").collect()
+    assert [tuple(r) for r in found] == [(i, n) for n, i in enumerate(ids)]
+
+
 def test_likeness_is_close_to_the_true_share_and_neighbours_are_right(docs):
     found = by_id(minhash.edited_likeness(docs), "n_chars", "near_edited", "near_next", "fingerprint")
     assert found[7][0] == len(LONG) and found[7][2] > 0.95 and found[4][3] == found[5][3]
