@@ -58,59 +58,77 @@ def _same_shape(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), char), "")
 
 
-def _person(entity: Column, key: str, attempt: Column) -> Column:
-    """The title stays. Every name is replaced by itself, so that a person named in full and by family name stays one person."""
-    title = F.regexp_extract(entity, rf"^(?:{_MALE}|{_FEMALE})\b\.?", 0)
-    female = title.rlike(rf"^(?:{_FEMALE})\b")
+def _title(entity: Column) -> Column:
+    return F.regexp_extract(entity, rf"^(?:{_MALE}|{_FEMALE})\b\.?", 0)
+
+
+def _parts(entity: Column) -> Column:
+    """What gets a surrogate of its own: every word of a name, behind its role and a line break, or else the whole entity."""
+    title = _title(entity)
     names = F.split(F.substr(entity, F.length(title) + 2), " ")
+    given = F.when(title.rlike(rf"^(?:{_FEMALE})\b"), F.lit("female\n")).otherwise(F.lit("male\n"))
+    return F.when(_kind(entity) == "name", F.transform(
+        names, lambda word, i: F.concat(F.when(i < F.size(names) - 1, given).otherwise(F.lit("family\n")), word))).otherwise(F.array(entity))
+
+
+def _name(part: Column, digest: Column, attempt: Column) -> Column:
+    """The replacement of one word of a name. Every attempt adds a syllable, so there are names for any number of people."""
+    role, word = F.substring_index(part, "\n", 1), F.substring_index(part, "\n", -1)
 
-    def name(word: Column, i: Column) -> Column:
-        digest = F.sha2(F.concat_ws("\n", F.lit(key), word, attempt.cast("string")), 256)
-        def family(script: str) -> Column:
-            return F.initcap(F.concat(*[_draw(digest, F.lit(n), SYLLABLES[script]) for n in range(4)]))
-        def given(script: str) -> Column:
-            return F.when(female, _draw(digest, F.lit(0), GIVEN_NAMES["female", script])).otherwise(
-                _draw(digest, F.lit(0), GIVEN_NAMES["male", script]))
-        cyrillic, is_given = word.rlike(r"\p{IsCyrillic}"), i < F.size(names) - 1
-        return F.when(is_given, F.when(cyrillic, given("cyrillic")).otherwise(given("latin"))).otherwise(
-            F.when(cyrillic, family("cyrillic")).otherwise(family("latin")))
+    def drawn(script: str) -> Column:
+        def built(first: int) -> Column:
+            return F.initcap(F.array_join(F.transform(
+                F.sequence(F.lit(first), attempt + 3), lambda n: _draw(digest, n, SYLLABLES[script])), ""))
+        given = F.when(role == "female", _draw(digest, F.lit(0), GIVEN_NAMES["female", script])).otherwise(
+            _draw(digest, F.lit(0), GIVEN_NAMES["male", script]))
+        return F.when(role == "family", built(0)).when(attempt == 0, given).otherwise(F.concat(given, F.lit("-"), built(3)))
 
-    return F.concat_ws(" ", title, F.array_join(F.transform(names, name), " "))
+    return F.concat(role, F.lit("\n"), F.when(word.rlike(r"\p{IsCyrillic}"), drawn("cyrillic")).otherwise(drawn("latin")))
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity: the same for the same key and attempt wherever it occurs."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), entity, attempt.cast("string")), 256)
-    kind = _kind(entity)
+def _part_surrogate(part: Column, key: str, attempt: Column) -> Column:
+    """The replacement of a part: the same for the same key and attempt wherever it occurs."""
+    digest = F.sha2(F.concat_ws("\n", F.lit(key), part, attempt.cast("string")), 256)
+    kind = _kind(part)
     octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(digest, F.lit(n)), F.lit(254)) + 1).cast("string") for n in range(4)])
-    prefix = F.regexp_extract(entity, r"^(?i:\w+\s*[=:]\s*[\"']?)", 0)
+    prefix = F.regexp_extract(part, r"^(?:(?i:\w+\s*[=:]\s*[\"']?)|AKIA)", 0)
     return (
-        F.when(kind == "email", F.concat(_same_shape(F.substring_index(entity, "@", 1), digest), F.lit("@mail"),
-                                         F.pmod(F.xxhash64(digest), F.lit(10_000)).cast("string"), F.lit(".example.org")))
+        F.when(part.rlike(r"^(?:family|female|male)\n"), _name(part, digest, attempt))
+        .when(kind == "email", F.concat(_same_shape(F.substring_index(part, "@", 1), digest), F.lit("@mail"),
+                                        F.pmod(F.xxhash64(digest), F.lit(10_000)).cast("string"), F.lit(".example.org")))
         .when(kind == "address", octets)
-        .when(kind == "access_key", F.concat(F.lit("AKIA"), _same_shape(F.substr(entity, F.lit(5)), digest)))
-        .when(kind == "name", _person(entity, key, attempt))
-        .when(kind == "secret", F.concat(prefix, _same_shape(F.substr(entity, F.length(prefix) + 1), digest)))
-        .otherwise(_same_shape(entity, digest))
+        .when(kind.isin("access_key", "secret"), F.concat(prefix, _same_shape(F.substr(part, F.length(prefix) + 1), digest)))
+        .otherwise(_same_shape(part, digest))
     )
 
 
-def _attempts(entities: DataFrame, key: str) -> DataFrame:
-    """The distinct `entity` values whose first surrogate is taken, with the attempt that is free.
+def surrogate(entity: Column, key: str, attempts: Column) -> Column:
+    """The replacement of an entity, whose parts are at the given `attempts`, by default at 0.
+
+    A title stays. Every name is replaced by itself, so that a person named in full and by family name stays one person.
+    """
+    new = F.transform(_parts(entity), lambda p: _part_surrogate(p, key, F.coalesce(F.try_element_at(attempts, p), F.lit(0))))
+    return F.when(_kind(entity) == "name", F.concat_ws(
+        " ", _title(entity), F.array_join(F.transform(new, lambda p: F.substring_index(p, "\n", -1)), " "))).otherwise(new[0])
+
+
+def _attempts(parts: DataFrame, key: str) -> DataFrame:
+    """The distinct `part` values whose first surrogate is taken, with the attempt that is free.
 
-    A surrogate is taken if another entity has it or if it is itself an entity
-    of the corpus. Those that must give way try again, until all differ.
+    A surrogate is taken if another part has it or if it is itself a part of
+    the corpus; given names may be those of others, as the family name differs.
+    Those that must give way try again, until all differ.
     """
-    now = stored(entities.select("entity", F.lit(0).alias("attempt")), "entities")
+    now = stored(parts.select("part", F.lit(0).alias("attempt")), "entities")
+    real = parts.where(~F.col("part").rlike(r"^(?:female|male)\n")).select(F.col("part").alias("surrogate"), F.lit(True).alias("real"))
     for _ in range(_MAX_ATTEMPTS):
-        tried = stored(now.withColumn("surrogate", surrogate(F.col("entity"), key, F.col("attempt"))), "surrogates")
-        first = Window.partitionBy("surrogate").orderBy(F.desc("attempt"), "entity")
-        real = entities.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+        tried = stored(now.select("part", "attempt", _part_surrogate(F.col("part"), key, F.col("attempt")).alias("surrogate")), "surrogates")
+        first = Window.partitionBy("surrogate").orderBy(F.desc("attempt"), "part")
         clash = tried.withColumn("turn", F.row_number().over(first)).join(real, "surrogate", "left").withColumn(
-            "again", F.when((F.col("turn") > 1) | F.col("real"), 1).otherwise(0))
-        now = stored(clash.select("entity", (F.col("attempt") + F.col("again")).alias("attempt"), "again"), "entities")
+            "again", F.when((F.col("turn") > 1) | F.col("real") | (F.col("surrogate") == F.col("part")), 1).otherwise(0))
+        now = stored(clash.select("part", (F.col("attempt") + F.col("again")).alias("attempt"), "again"), "entities")
         if now.where("again = 1").isEmpty():
-            return now.where("attempt > 0").select("entity", "attempt")
+            return now.where("attempt > 0").select("part", "attempt")
     raise RuntimeError("too few surrogates for the number of entities")
 
 
@@ -126,15 +144,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     entities, text_hash = F.regexp_extract_all("text", F.lit(_ENTITY), F.lit(0)), F.xxhash64("text")
     found = stored(docs.select("doc_id", text_hash.alias("text_hash"), entities.alias("entities")).where("size(entities) > 0"), "documents-entities")
-    each = found.select("doc_id", "text_hash", F.explode("entities").alias("entity"))
-    again = _attempts(stored(each.select("entity").distinct(), "distinct-entities"), key)
+    each = found.select("doc_id", "text_hash", F.explode("entities").alias("entity")).distinct()
+    each = each.select("doc_id", "text_hash", F.explode(_parts(F.col("entity"))).alias("part"))
+    again = _attempts(stored(each.select("part").distinct(), "distinct-entities"), key)
     per_doc = stored(
-        each.distinct().join(again, "entity").groupBy("doc_id", "text_hash")
-        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts"))
+        each.distinct().join(again, "part").groupBy("doc_id", "text_hash")
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "attempt"))).alias("_attempts"))
         .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_attempts"), "surrogate-attempts")
     docs = docs.drop("n_replaced")
     joined = docs.join(broadcast_below(per_doc), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    new = F.transform("_entities", lambda e: surrogate(e, key, F.coalesce(F.try_element_at("_attempts", e), F.lit(0))))
+    new = F.transform("_entities", lambda e: surrogate(e, key, F.col("_attempts")))
     between = F.split(docs["text"], _ENTITY, -1)
     text = F.when(F.size("_entities") > 0, F.array_join(
         F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")).otherwise(docs["text"])

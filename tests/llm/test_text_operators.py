@@ -101,6 +101,18 @@ def test_surrogates_keep_kind_and_stay_distinct(spark):
     assert text[3].split()[2] == text[3].split()[-1] != "Smith" and text[4] is None and text[5] == "version 3.0 of 12"
 
 
+def test_names_never_run_out_and_people_stay_the_same(spark, monkeypatch):
+    # Invented people: more of them than two syllables make family names, and more given names than there are to draw from.
+    monkeypatch.setitem(privacy.SYLLABLES, "latin", ["bar", "den"])
+    letters = "abcdefghijklmnopqrst"
+    people = [f"Mr Q{a}x" for a in letters] + [f"Mr J{a}n Qax" for a in letters] + [f"Ms J{a}n Qbx" for a in letters]
+    rows = spark.createDataFrame(list(enumerate(people)), "doc_id long, text string")
+    new = by_id(privacy.replace_personal_data(rows, "key"), "text")
+    assert len(set(new.values())) == len(people) and not set(new.values()) & set(people)
+    assert {new[i].split()[-1] for i in range(20, 40)} == {new[0].split()[-1]}
+    assert {new[i].split()[-1] for i in range(40, 60)} == {new[1].split()[-1]}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
