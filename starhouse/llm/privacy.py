@@ -21,17 +21,36 @@ SYLLABLES = {
     "latin": ["bar", "den", "fal", "gor", "hol", "kem", "lin", "mar", "nor", "pel", "ros", "sel", "tan", "vor", "wen", "zim"],
     "cyrillic": ["бар", "вол", "гор", "дем", "зор", "кар", "лин", "мар", "нов", "пол", "рем", "сав", "тар", "фед", "хар", "чер"],
 }
+#: How tokens of common services begin.
+_TOKEN_PREFIX = r"gh[pousr]_|github_pat_|glpat-|xox[abeoprs]-|[rs]k_(?:live|test)_|sk-|npm_|hf_|AIza"
+_PHONES = [
+    # With a country code, in groups of any length or none.
+    r"(?<![\w+])\+(?:1(?:[ .()/-]{0,3}\d){10}|[2-9](?:[ .()/-]{0,3}\d){7,14})",
+    r"(?<!\w)(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    # With a leading zero: in pairs, as area code and number, or without separators.
+    r"(?<![\w.,+-])0(?:\d(?:[ .-]\d\d){4}|\d{1,4}[ /-]\d{5,8}|[1-9]\d{8,9})",
+    r"(?<![\w.,+-])\(0\d{1,4}\) ?\d{5,8}",
+    # Other digits only count behind a word that announces a phone number.
+    r"(?<=\b(?i:phone|tel|mobile|cell|fax|call)[ .:]{1,3})\d(?:[ .-]?\d){6,11}",
+]
+_NATIONAL_IDS = [
+    r"(?!000|666|9)\d{3}-\d\d-\d{4}", r"\d{3}-\d{3}-\d{3} \d\d", r"\d{8}-?[A-HJ-NP-TV-Z]",
+    r"[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z] ?\d\d ?\d\d ?\d\d ?[A-D]",
+]
 #: What counts as an entity, tried in this order at every place of a text. Java regular expressions.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?i:\b(?:token|password|secret|api_?key)\s*[=:]\s*[\"']?)[\w+/-]{8,}+",
-    "access_key": r"\bAKIA[0-9A-Z]{16}\b",
+    "access_key": r"\bA[KS]IA[0-9A-Z]{16}\b",
+    "token": rf"(?<![\w-])(?:{_TOKEN_PREFIX})(?=[\w-]*\d)[\w-]{{16,}}+",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?<!\w)\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "national_id": rf"(?<![\w-])(?:{'|'.join(_NATIONAL_IDS)})(?![\w-])",
+    "phone": rf"(?:{'|'.join(_PHONES)})(?!\w)",
     "name": rf"(?U)\b(?:{_MALE}|{_FEMALE})\b\.?(?: \p{{Lu}}[\p{{L}}'-]+){{1,3}}",
 }
-_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# None starts inside a word; to test that first spares most places the rest.
+_ENTITY = rf"(?<!\w)(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 _MAX_ATTEMPTS = 50
 
 
@@ -91,13 +110,13 @@ def _part_surrogate(part: Column, key: str, attempt: Column) -> Column:
     digest = F.sha2(F.concat_ws("\n", F.lit(key), part, attempt.cast("string")), 256)
     kind = _kind(part)
     octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(digest, F.lit(n)), F.lit(254)) + 1).cast("string") for n in range(4)])
-    prefix = F.regexp_extract(part, r"^(?:(?i:\w+\s*[=:]\s*[\"']?)|AKIA)", 0)
+    prefix = F.regexp_extract(part, rf"^(?:(?i:\w+\s*[=:]\s*[\"']?)|{_TOKEN_PREFIX}|A[KS]IA)", 0)
     return (
         F.when(part.rlike(r"^(?:family|female|male)\n"), _name(part, digest, attempt))
         .when(kind == "email", F.concat(_same_shape(F.substring_index(part, "@", 1), digest), F.lit("@mail"),
                                         F.pmod(F.xxhash64(digest), F.lit(10_000)).cast("string"), F.lit(".example.org")))
         .when(kind == "address", octets)
-        .when(kind.isin("access_key", "secret"), F.concat(prefix, _same_shape(F.substr(part, F.length(prefix) + 1), digest)))
+        .when(kind.isin("access_key", "token", "secret"), F.concat(prefix, _same_shape(F.substr(part, F.length(prefix) + 1), digest)))
         .otherwise(_same_shape(part, digest))
     )
 
@@ -135,8 +154,8 @@ def _attempts(parts: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with surrogates in `text` for all personal data and secrets, and n_replaced, their number.
 
-    E-mail and network addresses, phone and card numbers, access keys,
-    passwords and tokens, and names behind a title are found by PATTERNS. The
+    E-mail and network addresses, phone, card and national id numbers, access
+    keys, passwords and tokens, and names behind a title are found by PATTERNS. The
     same entity gets the same surrogate everywhere, and different entities get
     different ones. Without `key` surrogates cannot be traced back. Names keep
     gender and script, everything else its format. Null texts stay null and

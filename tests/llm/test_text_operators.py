@@ -101,6 +101,19 @@ def test_surrogates_keep_kind_and_stay_distinct(spark):
     assert text[3].split()[2] == text[3].split()[-1] != "Smith" and text[4] is None and text[5] == "version 3.0 of 12"
 
 
+def test_common_formats_are_found_and_plain_numbers_stay(spark):
+    # Invented phone numbers, national ids and tokens.
+    private = [
+        "+12125550100", "(212)555-0100", "+1 (212) 555-0100", "212-555-0100", "+49 30 12345678", "+33 1 23 45 67 89", "01 23 45 67 89", "030 12345678",
+        "(030) 12345678", "0123456789", "123-45-6789", "AB 12 34 56 C", "12345678Z", "112-233-445 95", "ghp_" + "a1B2c3D4e5F6" * 3, "sk_live_" + "a1B2" * 6, "xoxb-" + "12345-" * 4 + "ab"]
+    plain = ["2024-01-31", "31.01.2024", "1,000,000", "+15 %", "4294967295", "1700000000", "0.12345678", "12-45-6789", "ghp_short", "sk-learn-is-not-a-token-name", "3 + 4", "2019-2024", "10:30"]
+    rows = [(i, f"see {p} there") for i, p in enumerate(private + plain)] + [(99, "call 2125550100 now")]
+    text = by_id(privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key"), "text", "n_replaced")
+    assert [p for i, p in enumerate(private) if text[i][1] != 1 or p in text[i][0] or len(text[i][0]) != len(rows[i][1])] == []
+    assert [p for i, p in enumerate(plain, len(private)) if text[i] != (rows[i][1], 0)] == []
+    assert text[99][1] == 1 and "2125550100" not in text[99][0] and text[14][0].startswith("see ghp_")
+
+
 def test_names_never_run_out_and_people_stay_the_same(spark, monkeypatch):
     # Invented people: more of them than two syllables make family names, and more given names than there are to draw from.
     monkeypatch.setitem(privacy.SYLLABLES, "latin", ["bar", "den"])
