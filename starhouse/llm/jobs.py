@@ -11,8 +11,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import language, language_model, lines, minhash, mixing, pieces, privacy, simhash, toxicity, vectors
+from starhouse.llm import language, language_model, lines, minhash, mixing, phrases, pieces, privacy, simhash, toxicity, vectors, warc
 from starhouse.llm.shared import held_out, read_table
+from starhouse.sources.snapshots import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -82,3 +83,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of the embeddings that have the same label and a cosine of at least 0.93."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), least=0.93)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages, written as WARC archives into a new shared folder and read back from them."""
+    archives = new_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).drop("url")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language of the documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"), longest=5, least=100, most=2000)
