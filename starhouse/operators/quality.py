@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from starhouse.functions.exprs import match_key
 from starhouse.operators.keys import broadcast_if_small
 from starhouse.schemas import GOLD, MAX_TEXT_LENGTH, REQUIRED_COLUMNS
 
@@ -181,6 +182,35 @@ def check_orphan_facts(star: "Star") -> DataFrame:
     return flagged.where(bad).select("order_number", "customer_key", "product_key", "order_date", "sales_amount")
 
 
+def check_dangling_keys(star: "Star") -> DataFrame:
+    """Surrogate keys on fact lines that no dimension row has: table_name, key_value."""
+    frames = [star.fact_sales.select(F.col(key).alias("key_value")).where("key_value is not null").distinct()
+              .join(dim.select(F.col(key).alias("key_value")), "key_value", "left_anti").select(F.lit(name).alias("table_name"), "key_value")
+              for key, dim, name in (("customer_key", star.dim_customers, "dim_customers"), ("product_key", star.dim_products, "dim_products"))]
+    return _union(frames)
+
+
+def check_fact_completeness(silver_sales: DataFrame, star: "Star") -> DataFrame:
+    """Rows and sales of the fact beside those it should have: one row if they differ, else none.
+
+    A silver line belongs into the fact once for every combination of dimension
+    rows that have its product number and its customer id, and at least once.
+    Only keys on several dimension rows are looked up, and lines are summed as
+    they are read, so no line is shuffled unless very many keys repeat.
+    """
+    def repeated(keys: DataFrame, times: str) -> DataFrame:
+        return broadcast_if_small(keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias(times)).where(F.col(times) > 1))
+
+    products = repeated(star.dim_products.select(match_key("product_number").alias("product")), "products")
+    customers = repeated(star.dim_customers.select(F.col("customer_id").alias("customer")), "customers")
+    lines = silver_sales.select(match_key("sls_prd_key").alias("product"), F.col("sls_cust_id").alias("customer"), "sls_sales")
+    times = F.coalesce("products", F.lit(1)) * F.coalesce("customers", F.lit(1))
+    due = lines.join(products, "product", "left").join(customers, "customer", "left").agg(
+        F.coalesce(F.sum(times), F.lit(0)).alias("expected_rows"), F.sum(F.col("sls_sales") * times).alias("expected_sales"))
+    found = star.fact_sales.agg(F.count(F.lit(1)).alias("gold_rows"), F.sum("sales_amount").alias("gold_sales"))
+    return due.crossJoin(found).where("expected_rows <> gold_rows or not expected_sales <=> gold_sales")
+
+
 def reconcile_layers(silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Row counts and sales sums of silver sales and the gold fact, and their differences."""
     s = silver_sales.agg(F.count(F.lit(1)).alias("silver_rows"), F.sum("sls_sales").alias("silver_sales"))

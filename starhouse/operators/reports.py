@@ -134,16 +134,40 @@ def report_products(star: "Star", high: int = 50000, mid: int = 10000) -> DataFr
     return out.transform(conform, REPORTS["products"])
 
 
-def register_report_views(star: "Star") -> None:
-    """Expose gold and both reports to SQL as temp views over the current gold tables.
-
-    Views are lazy: every query re-reads gold, so they reflect it until the next
-    publish re-registers them over the new snapshot.
-    """
-    for name, df in star.tables().items():
-        df.createOrReplaceTempView(name)
-    report_customers(star).createOrReplaceTempView("report_customers")
-    report_products(star).createOrReplaceTempView("report_products")
+# The reports as SQL views. They name the gold tables, which are views themselves.
+REPORT_VIEWS = {
+    "report_customers": """
+        SELECT customer_key, customer_number, concat(coalesce(first_name, ''), ' ', coalesce(last_name, '')) AS customer_name, age,
+               CASE WHEN age IS NULL THEN 'n/a' WHEN age < 20 THEN 'Under 20' WHEN age < 30 THEN '20-29'
+                    WHEN age < 40 THEN '30-39' WHEN age < 50 THEN '40-49' ELSE '50 and above' END AS age_group,
+               CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP' WHEN lifespan >= 12 AND total_sales <= 5000 THEN 'Regular'
+                    ELSE 'New' END AS customer_segment,
+               last_order_date, 12 * (year(today) - year(last_order_date)) + month(today) - month(last_order_date) AS recency_in_months,
+               total_orders, total_sales, total_quantity, total_products, lifespan,
+               CAST(round(CAST(total_sales AS DECIMAL(20, 0)) / total_orders, 2) AS DECIMAL(18, 2)) AS avg_order_value,
+               CAST(round(CAST(total_sales AS DECIMAL(20, 0)) / if(lifespan = 0, 1, lifespan), 2) AS DECIMAL(18, 2)) AS avg_monthly_spend
+        FROM (
+          SELECT *, 12 * (year(last_order_date) - year(first_order)) + month(last_order_date) - month(first_order) AS lifespan,
+                 year(today) - year(birthdate) - if(add_months(birthdate, 12 * (year(today) - year(birthdate))) > today, 1, 0) AS age
+          FROM (SELECT customer_key, count(DISTINCT order_number) AS total_orders, sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity,
+                       count(DISTINCT product_key) AS total_products, min(order_date) AS first_order, max(order_date) AS last_order_date
+                FROM fact_sales WHERE order_date IS NOT NULL GROUP BY customer_key)
+          JOIN dim_customers USING (customer_key) CROSS JOIN (SELECT max(order_date) AS today FROM fact_sales))""",
+    "report_products": """
+        SELECT product_key, product_name, category, subcategory, cost, last_sale_date,
+               12 * (year(today) - year(last_sale_date)) + month(today) - month(last_sale_date) AS recency_in_months,
+               CASE WHEN total_sales > 50000 THEN 'High-Performer' WHEN total_sales >= 10000 THEN 'Mid-Range' ELSE 'Low-Performer' END AS product_segment,
+               lifespan, total_orders, total_sales, total_quantity, total_customers, round(average_price, 1) AS avg_selling_price,
+               CAST(round(CAST(total_sales AS DECIMAL(20, 0)) / total_orders, 2) AS DECIMAL(18, 2)) AS avg_order_revenue,
+               CAST(round(CAST(total_sales AS DECIMAL(20, 0)) / if(lifespan = 0, 1, lifespan), 2) AS DECIMAL(18, 2)) AS avg_monthly_revenue
+        FROM (
+          SELECT *, 12 * (year(last_sale_date) - year(first_sale)) + month(last_sale_date) - month(first_sale) AS lifespan
+          FROM (SELECT product_key, count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_key) AS total_customers,
+                       sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity, min(order_date) AS first_sale, max(order_date) AS last_sale_date,
+                       avg(CAST(sales_amount AS DOUBLE) / nullif(quantity, 0)) AS average_price
+                FROM fact_sales WHERE order_date IS NOT NULL GROUP BY product_key)
+          JOIN dim_products USING (product_key) CROSS JOIN (SELECT max(order_date) AS today FROM fact_sales))""",
+}
 
 
 REPORT_CUSTOMERS_SQL = """

@@ -1,5 +1,6 @@
-"""Runnable jobs: each takes a Spark session and a folder of raw feeds and returns a DataFrame.
+"""Runnable jobs: each takes a Spark session and a folder and returns a DataFrame.
 
+The folder holds raw feeds, or, for all jobs but the loads and streams, a published warehouse.
 Analysis jobs share the silver and gold tables of one feed folder per Spark
 application, each built when a job first needs it (see `warehouse_for`) and written under the session's shared scratch
 folder. Load jobs run the real refresh into a fresh warehouse folder there.
@@ -126,24 +127,19 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return W.refresh_warehouse(spark, feeds_dir, new_folder(spark, "warehouse"))
 
 
-_REFRESHED: dict[tuple[str, str], str] = {}
+_REFRESHED: dict[tuple[str, str, str], str] = {}
 _REFRESH_LOCK = threading.Lock()
 
 
-def _refreshed_root(spark: SparkSession, feeds_dir: str) -> str:
-    """A warehouse refreshed once per application and feed folder, for the jobs that report on a refresh.
-
-    A refresh stopped by a blocking check still leaves its bronze, silver and
-    audit tables, which is what those reports describe.
-    """
-    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(feeds_dir))
+def _refreshed_root(spark: SparkSession, folder: str) -> str:
+    """The warehouse in `folder`, or one refreshed from its feeds, once per application and state of the feeds."""
+    if W.gold_store(spark, folder).current() is not None:
+        return folder
+    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(folder), W.feed_files(spark, folder))
     with _REFRESH_LOCK:
         if key not in _REFRESHED:
             root = new_folder(spark, "warehouse")
-            try:
-                W.refresh_warehouse(spark, feeds_dir, root)
-            except W.PublishBlocked:
-                pass
+            W.refresh_warehouse(spark, folder, root)
             _REFRESHED[key] = root
         return _REFRESHED[key]
 

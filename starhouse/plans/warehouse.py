@@ -1,8 +1,9 @@
 """The warehouse refresh: raw feeds to bronze, silver and a published gold star.
 
-Every load is a full reload. Bronze and silver tables are overwritten in
-place; gold is written as a new snapshot, checked, and published only when the
-blocking checks find nothing. Each table write is timed and its rows counted
+These loads reload everything; `starhouse.plans.deliveries` adds to what is
+stored. Bronze and silver tables are overwritten in place; gold is written as a
+new snapshot, checked, and published only when the blocking checks find
+nothing. Each table write is timed and its rows counted
 (from the write itself, through a Spark `Observation`), and the audit rows are
 appended to an audit table instead of being printed.
 """
@@ -15,21 +16,24 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from starhouse.functions.exprs import content_sums
 from starhouse.operators import quality
 from starhouse.operators.cleanse import conform
-from starhouse.operators.reports import register_report_views
+from starhouse.operators.reports import REPORT_VIEWS, report_customers, report_products
 from starhouse.operators.silver import AS_OF, LOAD_TS, build_silver
 from starhouse.operators.star import dim_customers, dim_date, dim_products, fact_sales
 from starhouse.schemas import BRONZE, GOLD, GOLD_TABLES, SILVER
-from starhouse.sources.feeds import read_feeds, read_table
-from starhouse.sources.snapshots import GoldStore, new_folder
+from starhouse.sources.feeds import feed_path, read_feeds, read_table
+from starhouse.sources.snapshots import BuildLog, GoldStore, Snapshot, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +41,17 @@ log = logging.getLogger(__name__)
 MAX_RECORDS_PER_FILE = 20_000_000
 
 # Checks whose findings stop a gold publish.
-BLOCKING_CHECKS = ("check_surrogate_keys", "check_business_keys", "reconcile_layers")
+BLOCKING_CHECKS = ("check_surrogate_keys", "check_dangling_keys", "check_fact_completeness")
+# Checks whose findings are reported, but may have a good reason: ERP ids that repeat multiply a customer and its lines.
+WARNING_CHECKS = ("check_business_keys", "check_orphan_facts", "reconcile_layers")
+
+# The feeds that each gold table is made from.
+GOLD_FEEDS = {
+    "dim_customers": ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"),
+    "dim_products": ("crm_prd_info", "erp_px_cat_g1v2"),
+    "fact_sales": tuple(BRONZE),
+    "dim_date": ("crm_sales_details",),
+}
 
 AUDIT_SCHEMA = StructType([
     StructField("run_id", StringType(), False),
@@ -52,9 +66,8 @@ AUDIT_SCHEMA = StructType([
 class PublishBlocked(RuntimeError):
     """A blocking check found rows, so the new gold snapshot was not published."""
 
-    def __init__(self, findings: dict[str, int], snapshot: str):
+    def __init__(self, findings: dict[str, int]):
         self.findings = findings
-        self.snapshot = snapshot
         detail = ", ".join(f"{k}: {v} finding(s)" for k, v in findings.items())
         super().__init__(f"gold publish blocked ({detail}); previous gold stays current")
 
@@ -119,20 +132,23 @@ class Warehouse:
 
 @dataclass
 class LoadAudit:
-    """Rows and seconds per written table, kept for one refresh run."""
+    """Rows and seconds per written table, kept for one refresh run; `content` tells what was written to each bronze table."""
 
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_ns: int = field(default_factory=time.time_ns)
     rows: list[tuple[str, int, str, str, int, float]] = field(default_factory=list)
+    content: dict[str, str] = field(default_factory=dict)
 
     def write(self, layer: str, name: str, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
         """Overwrite `path` with `df`, recording its row count (observed during the write) and duration."""
         obs = Observation(f"load_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         started = time.perf_counter()
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        (df.observe(obs, *(content_sums(*df.columns) if layer == "bronze" else [F.count(F.lit(1)).alias("lines")])).write.mode("overwrite")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path))
         elapsed = time.perf_counter() - started
-        n = int(obs.get["rows"])
+        n = int(obs.get["lines"])
+        if layer == "bronze":
+            self.content[name] = content_name(obs.get)
         self.rows.append((self.run_id, self.started_ns, layer, name, n, float(elapsed)))
         return n
 
@@ -140,6 +156,16 @@ class LoadAudit:
         return spark.createDataFrame(self.rows, AUDIT_SCHEMA)
 
 
+def content_name(sums: Mapping[str, int]) -> str:
+    """The content of a table as text, from its `content_sums`."""
+    return ":".join(str(sums[k]) for k in ("lines", "low", "high"))
+
+
+def gold_sources(feeds: Mapping[str, str | None]) -> dict[str, str]:
+    """What each gold table is built from, by the content of its feeds; tables with a feed of unknown content are left out."""
+    return {table: " ".join(feeds[f] for f in names) for table, names in GOLD_FEEDS.items() if all(feeds.get(f) for f in names)}
+
+
 def _layer_report(spark: SparkSession, audit: LoadAudit, layer: str, count_col: str) -> DataFrame:
     rows = [(name, n) for _, _, lay, name, n, _ in audit.rows if lay == layer]
     schema = StructType([StructField("table_name", StringType(), False), StructField(count_col, LongType(), False)])
@@ -154,11 +180,24 @@ def load_bronze(spark: SparkSession, feeds_dir: str, root: str, fmt: str = "parq
                 audit: LoadAudit | None = None) -> DataFrame:
     """Reload all six raw feeds unchanged into typed bronze tables; one row per feed with its row count."""
     audit = audit or LoadAudit()
-    for name, df in read_feeds(spark, feeds_dir, fmt).items():
-        audit.write("bronze", name, df.transform(conform, BRONZE[name]), _layer_path(root, "bronze", name))
+    write_bronze(spark, read_feeds(spark, feeds_dir, fmt), root, audit)
     return _layer_report(spark, audit, "bronze", "rows_loaded")
 
 
+def _write_layer(layer: str, tables: Mapping[str, DataFrame], root: str, audit: LoadAudit) -> None:
+    """Write tables that don't depend on each other at the same time, so small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda name: audit.write(layer, name, tables[name], _layer_path(root, layer, name)), tables))
+
+
+def write_bronze(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str, audit: LoadAudit) -> None:
+    """Overwrite the bronze tables of these feeds and note their content."""
+    log = BuildLog(spark, root)
+    log.record("bronze", dict.fromkeys(feeds))
+    _write_layer("bronze", {name: df.transform(conform, BRONZE[name]) for name, df in feeds.items()}, root, audit)
+    log.record("bronze", {name: audit.content[name] for name in feeds})
+
+
 def read_layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame]:
     schemas = {"bronze": BRONZE, "silver": SILVER}[layer]
     return {n: read_table(spark, _layer_path(root, layer, n), s) for n, s in schemas.items()}
@@ -168,12 +207,20 @@ def load_silver(spark: SparkSession, root: str, as_of: date = AS_OF, load_ts: da
                 audit: LoadAudit | None = None) -> DataFrame:
     """Rebuild the six silver tables from bronze; one row per table with its row count."""
     audit = audit or LoadAudit()
-    silver = build_silver(read_layer(spark, root, "bronze"), as_of, load_ts)
-    for name, df in silver.items():
-        audit.write("silver", name, df, _layer_path(root, "silver", name))
+    write_silver(spark, root, tuple(SILVER), as_of, load_ts, audit)
     return _layer_report(spark, audit, "silver", "rows")
 
 
+def write_silver(spark: SparkSession, root: str, names: Sequence[str], as_of: date, load_ts: datetime, audit: LoadAudit) -> None:
+    """Rebuild these silver tables from bronze and note the content they come from."""
+    log = BuildLog(spark, root)
+    sources = log.sources("bronze")
+    log.record("silver", dict.fromkeys(names))
+    silver = build_silver(read_layer(spark, root, "bronze"), as_of, load_ts)
+    _write_layer("silver", {name: silver[name] for name in names}, root, audit)
+    log.record("silver", {name: sources.get(name) for name in names})
+
+
 FACT_LAYOUTS = ("sorted", "by_year")
 
 
@@ -227,32 +274,42 @@ def _write_gold(name: str, silver: Mapping[str, DataFrame], gold: Mapping[str, D
     elif name == "dim_date":
         audit.write("gold", name, dim_date(gold["fact_sales"].select(*GOLD["fact_sales"].fieldNames())), path)
     else:
-        fact = fact_sales(silver["crm_sales_details"], gold["dim_products"], gold["dim_customers"])
-        if fact_layout == "by_year":
-            fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
-            audit.write("gold", name, fact, path, ("order_year",))
-        else:
-            # Every file covers a narrow range of dates; order numbers spread the lines without a date.
-            audit.write("gold", name, fact.repartitionByRange("order_date", "order_number").sortWithinPartitions("order_date"), path)
+        write_fact(fact_sales(silver["crm_sales_details"], gold["dim_products"], gold["dim_customers"]), path, audit, fact_layout)
+
+
+def write_fact(fact: DataFrame, path: str, audit: LoadAudit, layout: str = "sorted") -> None:
+    """Write fact lines in one of the FACT_LAYOUTS (see `write_star`)."""
+    if layout == "by_year":
+        fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
+        audit.write("gold", "fact_sales", fact, path, ("order_year",))
+    else:
+        # Every file covers a narrow range of dates; order numbers spread the lines without a date.
+        audit.write("gold", "fact_sales", fact.repartitionByRange("order_date", "order_number").sortWithinPartitions("order_date"), path)
 
 
 def gold_findings(silver: dict[str, DataFrame], star: Star,
                   checks: tuple[str, ...] = BLOCKING_CHECKS) -> dict[str, int]:
     """Number of findings of each named check; zero means it passed."""
-    out: dict[str, int] = {}
-    for name in checks:
-        if name == "check_surrogate_keys":
-            out[name] = quality.check_surrogate_keys(star).count()
-        elif name == "check_business_keys":
-            out[name] = quality.check_business_keys(star).count()
-        elif name == "reconcile_layers":
+    def count(name: str) -> int:
+        if name in ("check_surrogate_keys", "check_business_keys", "check_orphan_facts", "check_dangling_keys"):
+            return getattr(quality, name)(star).count()
+        if name == "check_fact_completeness":
+            return quality.check_fact_completeness(silver["crm_sales_details"], star).count()
+        if name == "reconcile_layers":
             r = quality.reconcile_layers(silver["crm_sales_details"], star.fact_sales).first()
-            out[name] = int(bool(r["row_difference"]) or r["silver_sales"] != r["gold_sales"])
-        elif name == "check_orphan_facts":
-            out[name] = quality.check_orphan_facts(star).count()
-        else:
-            raise ValueError(f"unknown check {name}")
-    return out
+            return int(bool(r["row_difference"]) or r["silver_sales"] != r["gold_sales"])
+        raise ValueError(f"unknown check {name}")
+
+    with ThreadPoolExecutor(max(1, len(checks))) as pool:
+        return dict(zip(checks, pool.map(count, checks)))
+
+
+# The fact in year folders is a table of its own, since its folders have another key.
+_STORED_AS = {"sorted": "fact_sales", "by_year": "fact_sales_by_year"}
+
+
+def gold_store(spark: SparkSession, root: str) -> GoldStore:
+    return GoldStore(spark, _layer_path(root, "gold", ""))
 
 
 def load_gold(spark: SparkSession, root: str, blocking: tuple[str, ...] = BLOCKING_CHECKS,
@@ -260,33 +317,81 @@ def load_gold(spark: SparkSession, root: str, blocking: tuple[str, ...] = BLOCKI
     """Rebuild gold from silver as one new snapshot and publish it only if the blocking checks pass.
 
     On a finding it raises `PublishBlocked`; the snapshot stays unpublished and
-    readers keep the previous gold. Facts with a NULL or dangling key only warn.
+    readers keep the previous gold. Findings of the other checks are logged with their number.
     Returns one row per gold table with its row count, as published.
     """
     audit = audit or LoadAudit()
-    store = GoldStore(spark, _layer_path(root, "gold", ""))
-    silver = read_layer(spark, root, "silver")
-    snapshot = store.new_snapshot()
-    star = write_star(spark, silver, snapshot, audit, fact_layout)
-    findings = {k: v for k, v in gold_findings(silver, star, blocking).items() if v}
-    if findings:
-        raise PublishBlocked(findings, snapshot)
-    orphans = quality.check_orphan_facts(star).count()
-    if orphans:
-        log.warning("%d fact lines have a missing or dangling customer or product key", orphans)
-    store.publish(snapshot)
-    register_report_views(current_star(spark, root))
+    sources = gold_sources(BuildLog(spark, root).sources("silver"))
+    publish_gold(spark, root, read_layer(spark, root, "silver"), GOLD_TABLES, sources, audit, blocking, fact_layout)
     return _layer_report(spark, audit, "gold", "rows")
 
 
+def publish_gold(spark: SparkSession, root: str, silver: Mapping[str, DataFrame], names: Sequence[str], sources: dict[str, str],
+                 audit: LoadAudit, blocking: tuple[str, ...] = BLOCKING_CHECKS, fact_layout: str = "sorted", deliveries: tuple[str, ...] = ()) -> None:
+    """Rebuild the gold tables `names`, take over the others as they are published, check them and publish all together."""
+    if fact_layout not in FACT_LAYOUTS:
+        raise ValueError(f"fact_layout must be one of {FACT_LAYOUTS}")
+    store = gold_store(spark, root)
+    before = store.current()
+    tables: dict[str, list[str]] = {}
+    gold: dict[str, DataFrame] = {}
+    for name in ("dim_customers", "dim_products", "fact_sales", "dim_date"):
+        if name in names or before is None:
+            stored, part = _STORED_AS[fact_layout] if name == "fact_sales" else name, store.new_part()
+            _write_gold(name, silver, gold, store.path(stored, part), audit, fact_layout)
+            tables[stored] = [part]
+        else:
+            tables |= {k: v for k, v in before.tables.items() if k == name or (name == "fact_sales" and k in _STORED_AS.values())}
+        gold[name] = _gold_table(store, Snapshot(tables), name)
+    check_and_publish(spark, root, silver, Star(*(gold[n] for n in GOLD_TABLES)), Snapshot(tables, sources, deliveries), blocking)
+
+
+def check_and_publish(spark: SparkSession, root: str, silver: Mapping[str, DataFrame], star: Star, snapshot: Snapshot,
+                      blocking: tuple[str, ...] = BLOCKING_CHECKS) -> None:
+    """Publish the snapshot if the blocking checks find nothing in `star`, which holds what is new in it; log the findings of the others."""
+    if findings := {k: n for k, n in gold_findings(silver, star, blocking).items() if n}:
+        raise PublishBlocked(findings)
+    for check, n in gold_findings(silver, star, tuple(c for c in WARNING_CHECKS if c not in blocking)).items():
+        if n:
+            log.warning("gold is published although %s has %d finding(s)", check, n)
+    gold_store(spark, root).publish(snapshot)
+    create_views(spark, root)
+
+
+def _gold_table(store: GoldStore, snapshot: Snapshot, name: str) -> DataFrame:
+    """One gold table of a snapshot in its declared columns (see `read_fact` for the fact in year folders)."""
+    if name == "fact_sales" and name not in snapshot.tables:
+        paths = [store.path("fact_sales_by_year", part) for part in snapshot.tables["fact_sales_by_year"]]
+        return reduce(DataFrame.unionByName, [read_fact(store.spark, path) for path in paths])
+    return store.spark.read.schema(GOLD[name]).parquet(*[store.path(name, part) for part in snapshot.tables[name]]).transform(conform, GOLD[name])
+
+
 def current_star(spark: SparkSession, root: str) -> Star:
     """The four tables of the newest published gold snapshot, all from that one snapshot."""
-    store = GoldStore(spark, _layer_path(root, "gold", ""))
-    snap = store.current()
-    if snap is None:
+    store = gold_store(spark, root)
+    snapshot = store.current()
+    if snapshot is None:
         raise FileNotFoundError(f"no gold has been published under {root}")
-    return Star(*(read_fact(spark, f"{snap}/{n}") if n == "fact_sales" else read_table(spark, f"{snap}/{n}", GOLD[n])
-                  for n in GOLD_TABLES))
+    return Star(*(_gold_table(store, snapshot, name) for name in GOLD_TABLES))
+
+
+def create_views(spark: SparkSession, root: str) -> None:
+    """Create catalog views of the gold tables and of both reports: dim_customers, ..., report_customers, report_products.
+
+    Each looks up the newest published snapshot whenever it is read, so it
+    shows every later publish, in any session that shares the catalog. An
+    application with a catalog of its own calls this once.
+    """
+    store = gold_store(spark, root)
+    snapshot = store.current()
+    newest = f"(SELECT max_by(value, CAST(get_json_object(value, '$.committed_at_ns') AS BIGINT)) FROM text.`{store.commits}`)"
+    for name in GOLD_TABLES:
+        stored = name if name in snapshot.tables else "fact_sales_by_year"
+        parts = f"from_json(get_json_object({newest}, '$.tables.{stored}'), 'array<string>')"
+        columns = ", ".join(f"`{c}`" for c in GOLD[name].fieldNames())
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{store.root}/{stored}` WHERE array_contains({parts}, part)")
+    for name, statement in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
 def _audit_path(root: str) -> str:
@@ -333,13 +438,11 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     report views are those of the current published snapshot, so after a
     blocked publish (or before the first one) no gold or report rows appear.
     """
-    from starhouse.operators.reports import report_customers, report_products
-
     objects: list[tuple[str, str, str, DataFrame]] = []
     for layer in ("bronze", "silver"):
         for name, df in read_layer(spark, root, layer).items():
             objects.append((layer, name, "table", df))
-    if GoldStore(spark, _layer_path(root, "gold", "")).current() is not None:
+    if gold_store(spark, root).current() is not None:
         star = current_star(spark, root)
         for name, df in star.tables().items():
             objects.append(("gold", name, "table", df))
@@ -356,24 +459,34 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-_STAR_CACHE: dict[tuple[str, str], Warehouse] = {}
+_STAR_CACHE: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 _STAR_LOCK = threading.Lock()
 
 
-def warehouse_for(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """Silver and gold for analysis jobs; a table is built when it is first asked for, once per application and feed folder.
+def feed_files(spark: SparkSession, feeds_dir: str) -> str:
+    """The names, sizes and times of the feeds' files as text; it differs once a feed is replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([feed_path(feeds_dir, name, "parquet") for name in BRONZE])
+    return content_name(files.agg(*content_sums("path", "length", "modificationTime")).first().asDict())
+
+
+def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
+    """The tables that analysis jobs read, from the root of a published warehouse or from a folder of raw feeds.
+
+    A warehouse is read as stored: its newest published gold with its bronze and silver tables.
 
-    The tables are written under the session's shared scratch folder and read
+    From raw feeds a table is built when it is first asked for, once per
+    application and state of the feeds. The tables are written under the session's shared scratch folder and read
     back, so every later job reads materialised Parquet. A job builds only the
     tables it needs: a lookup never waits for the sales fact. No publish gate
     applies here: the star is exactly what the build rules produce.
     """
-    key = (spark.conf.get("spark.app.id", ""), os.path.abspath(feeds_dir))
+    if gold_store(spark, folder).current() is not None:
+        return Warehouse(folder, read_layer(spark, folder, "bronze"), read_layer(spark, folder, "silver"), current_star(spark, folder))
+    key, files = (spark.conf.get("spark.app.id", ""), os.path.abspath(folder)), feed_files(spark, folder)
     with _STAR_LOCK:
-        cached = _STAR_CACHE.get(key)
-        if cached is None:
-            cached = _STAR_CACHE[key] = _build_warehouse(spark, feeds_dir)
-    return cached
+        if key not in _STAR_CACHE or _STAR_CACHE[key][0] != files:
+            _STAR_CACHE[key] = files, _build_warehouse(spark, folder)
+        return _STAR_CACHE[key][1]
 
 
 def _build_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:

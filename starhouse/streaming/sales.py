@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.operators.silver import LOAD_TS, silver_sales
 from starhouse.schemas import BRONZE
-from starhouse.sources.snapshots import GoldStore
+from starhouse.sources.snapshots import GoldStore, Snapshot
 
 
 def landing_pattern(folder: str, feed: str = "crm_sales_details") -> str:
@@ -75,9 +75,9 @@ def stream_daily_sales(spark: SparkSession, source: str, sink: str, checkpoint:
     def publish(batch: DataFrame, _batch_id: int) -> None:
         # Complete mode hands every batch the full, small table; readers keep the last one until the new one is whole.
         store = GoldStore(batch.sparkSession, sink)
-        snapshot = store.new_snapshot()
-        batch.write.parquet(f"{snapshot}/daily_sales")
-        store.publish(snapshot)
+        part = store.new_part()
+        batch.write.parquet(store.path("daily_sales", part))
+        store.publish(Snapshot({"daily_sales": [part]}))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -114,19 +114,57 @@ def test_rerun_gives_identical_tables(spark, tmp_path, scratch):
     assert {n: rows(df) for n, df in W.current_star(spark, scratch).tables().items()} == first_gold
 
 
-def test_blocked_publish_keeps_previous_gold(spark, tmp_path, scratch):
-    feeds = write_feeds(tmp_path / "clean", CLEAN_FEEDS)
-    W.refresh_warehouse(spark, feeds, scratch, fmt="csv")
-    before = W.current_star(spark, scratch).dim_customers.count()
+def test_repeated_ids_only_warn(spark, tmp_path, scratch, caplog):
     dirty = dict(CLEAN_FEEDS)
     dirty["erp_loc_a101"] = CLEAN_FEEDS["erp_loc_a101"] + ["CU-1,Peru"]
+    W.refresh_warehouse(spark, write_feeds(tmp_path / "dirty", dirty), scratch, fmt="csv")
+    star = W.current_star(spark, scratch)
+    # The customer is there twice, and so are their two lines.
+    assert star.dim_customers.where("customer_id = 1").count() == 2 and star.fact_sales.count() == 7
+    assert "check_business_keys has 1 finding" in caplog.text and "reconcile_layers has 1 finding" in caplog.text
+
+
+def _faulty(name, damage):
+    """`_write_gold` that damages one table as it is written."""
+    real = W._write_gold
+
+    def write(table, silver, gold, path, audit, layout="sorted"):
+        if table != name:
+            return real(table, silver, gold, path, audit, layout)
+        real(table, silver, gold, f"{path}-sound", audit, layout)
+        frame = silver["crm_sales_details"].sparkSession.read.parquet(f"{path}-sound")
+        damage(frame).write.parquet(path)
+    return write
+
+
+FAULTS = {
+    "a lost line": ("fact_sales", lambda df: df.where("order_number <> 'SO2'"), "check_fact_completeness"),
+    "a line that came twice": ("fact_sales", lambda df: df.union(df.where("order_number = 'SO4'")), "check_fact_completeness"),
+    "a changed amount": ("fact_sales", lambda df: df.withColumn("sales_amount", F.col("sales_amount") + (F.col("order_number") == "SO2").cast("long")), "check_fact_completeness"),
+    "lost amounts": ("fact_sales", lambda df: df.withColumn("sales_amount", F.lit(None).cast("long")), "check_fact_completeness"),
+    "a key of no customer": ("fact_sales", lambda df: df.withColumn("customer_key", F.col("customer_key") + 100), "check_dangling_keys"),
+    "a repeated key": ("dim_products", lambda df: df.withColumn("product_key", F.lit(1).cast("long")), "check_surrogate_keys"),
+}
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory):
+    from starhouse.sources.snapshots import new_folder
+
+    root = new_folder(spark, "test")
+    W.refresh_warehouse(spark, write_feeds(tmp_path_factory.mktemp("feeds"), CLEAN_FEEDS), root, fmt="csv")
+    return root
+
+
+@pytest.mark.parametrize("fault", FAULTS)
+def test_a_fault_blocks_the_publish_and_keeps_the_previous_gold(spark, published, monkeypatch, fault):
+    name, damage, check = FAULTS[fault]
+    before = W.gold_store(spark, published).current()
+    monkeypatch.setattr(W, "_write_gold", _faulty(name, damage))
     with pytest.raises(W.PublishBlocked) as blocked:
-        W.refresh_warehouse(spark, write_feeds(tmp_path / "dirty", dirty), scratch, fmt="csv")
-    assert set(blocked.value.findings) == {"check_business_keys", "reconcile_layers"}
-    assert W.current_star(spark, scratch).dim_customers.count() == before
-    # the silver layer did reload, and the audit records the stopped run up to the gold writes
-    assert W.read_layer(spark, scratch, "silver")["erp_loc_a101"].count() == 4
-    assert len(W.load_audit(spark, scratch).collect()) == 16
+        W.load_gold(spark, published)
+    assert check in blocked.value.findings
+    assert W.gold_store(spark, published).current() == before
 
 
 def test_restart_after_a_crash_completes(spark, tmp_path, scratch, monkeypatch):
@@ -148,15 +186,40 @@ def test_restart_after_a_crash_completes(spark, tmp_path, scratch, monkeypatch):
 
 def test_refresh_of_the_given_feeds(spark, scratch):
     from conftest import data_dir
+    from starhouse.operators import reports
+    from starhouse.plans import jobs
 
     feeds = data_dir("sf0.001")
-    with pytest.raises(W.PublishBlocked):
-        W.refresh_warehouse(spark, feeds, scratch)
-    # with only the surrogate-key check blocking, the same feeds publish and match the analysis star
-    out = {(r["layer"], r["table_name"]): r["rows"]
-           for r in W.refresh_warehouse(spark, feeds, scratch, blocking=("check_surrogate_keys",)).collect()}
+    out = {(r["layer"], r["table_name"]): r["rows"] for r in W.refresh_warehouse(spark, feeds, scratch).collect()}
     assert len(out) == 16
     star = W.warehouse_for(spark, feeds).star
     assert {n: df.count() for n, df in star.tables().items()} == {
         n: out[("gold", n)] for n in ("dim_customers", "dim_products", "fact_sales", "dim_date")}
     assert len(W.table_inventory(spark, scratch).collect()) == 18
+    # Jobs take the warehouse in place of the feeds, and its views show the reports in every session.
+    assert rows(jobs.revenue_by_category(spark, scratch)) == rows(jobs.revenue_by_category(spark, feeds))
+    other = spark.newSession()
+    assert rows(other.table("report_customers")) == rows(reports.report_customers(star))
+    assert rows(other.table("report_products")) == rows(reports.report_products(star))
+
+
+def test_views_show_a_later_publish_of_another_session(spark, tmp_path, scratch):
+    W.refresh_warehouse(spark, write_feeds(tmp_path / "a", CLEAN_FEEDS), scratch, fmt="csv")
+    reader = spark.newSession()
+    assert reader.table("fact_sales").count() == 5
+    more = CLEAN_FEEDS | {"crm_sales_details": CLEAN_FEEDS["crm_sales_details"] + ["SO5,P1,3,20220101,20220108,20220113,10,1,10"]}
+    W.refresh_warehouse(spark, write_feeds(tmp_path / "b", more), scratch, fmt="csv")
+    assert reader.table("fact_sales").count() == 6
+    assert rows(reader.sql("SELECT total_orders FROM report_customers WHERE customer_number = 'CU3'")) == [(1,)]
+
+
+def test_jobs_notice_a_replaced_feed(spark, scratch):
+    from conftest import data_dir
+    from starhouse.plans import jobs
+    from starhouse.sources.feeds import read_feeds
+
+    for name, df in read_feeds(spark, data_dir("sf0.001")).items():
+        df.limit(500).write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.silver_sales(spark, scratch).count() == 500
+    spark.range(3).selectExpr("string(id) sls_ord_num", "'P1' sls_prd_key").write.mode("overwrite").parquet(f"{scratch}/crm_sales_details.parquet")
+    assert jobs.silver_sales(spark, scratch).count() == 3
