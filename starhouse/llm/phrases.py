@@ -10,6 +10,7 @@ step with the sorted stream, without a lookup table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,10 +28,11 @@ _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?\n\v\f\r"]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-# Bytes of phrases counted at once in a task, which bounds the memory for texts of any length.
-_BYTES_AT_ONCE = 1 << 25
+_PIECE_END = re.compile("[.,;:!?\n\v\f\r]")
+# Documents and characters of text counted at once in a task, and phrases copied at once, which bounds the memory for texts of any length.
+_ROWS_AT_ONCE, _CHARS_AT_ONCE, _COPIED = 512, 1 << 20, 1 << 15
 #: The filter of frequent pairs has two to this power bits, whatever the size of the corpus.
-FILTER_BITS = 27
+FILTER_BITS = 26
 _POWERS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, dtype=np.uint64))
 #: Parts into which the phrases that share their first or last word are dealt.
 SPREAD = 16
@@ -72,37 +74,51 @@ class Words:
         known = pair_filter[pair >> np.uint64(3)] >> (pair & np.uint64(7)).astype(np.uint8) & 1
         self.piece = np.cumsum(np.concatenate(([0], (np.diff(self.piece) > 0) | (known == 0))))[: len(self.piece)]
 
-    def phrases(self, size: int) -> Iterator[pa.StructArray]:
-        """All phrases of `size` words that lie within a piece, with their numbers, some at a time."""
+    def phrases(self, size: int) -> pa.StructArray:
+        """All phrases of `size` words that lie within a piece, with their numbers."""
         first = np.flatnonzero(self.piece[: max(0, len(self.piece) - size + 1)] == self.piece[size - 1 :])
         starts, lengths = self.starts[first], self.ends[first + size - 1] - self.starts[first]
-        at, reach = 0, np.cumsum(lengths)
-        while at < len(starts):
-            to = max(at + 1, int(np.searchsorted(reach, (reach[at - 1] if at else 0) + _BYTES_AT_ONCE)))
-            n = lengths[at:to]
-            ends = np.cumsum(n)
-            text = self.data[np.repeat(starts[at:to] - ends + n, n) + np.arange(ends[-1])]
-            offsets = np.concatenate(([0], ends)).astype(np.int64)
-            yield pa.Array.from_buffers(pa.large_string(), to - at, [None, pa.py_buffer(offsets), pa.py_buffer(text)]).value_counts()
-            at = to
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        text = np.empty(ends[-1], dtype=np.uint8)
+        for at in range(0, len(starts), _COPIED):
+            some = slice(at, at + _COPIED)
+            first, last = ends[at], ends[min(at + _COPIED, len(starts))]
+            text[first:last] = self.data[np.repeat(starts[some] - ends[:-1][some], lengths[some]) + np.arange(first, last)]
+        return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)]).value_counts()
+
+
+def _slices(texts: list[str]) -> Iterator[str]:
+    """The texts joined, or cut where a piece ends, to about the same length."""
+    held, length = [], 0
+    for text in texts:
+        while len(text) > _CHARS_AT_ONCE and (end := _PIECE_END.search(text, _CHARS_AT_ONCE)):
+            yield text[: end.end()]
+            text = text[end.end() :]
+        held.append(text)
+        length += len(text) + 1
+        if length >= _CHARS_AT_ONCE:
+            yield "\n".join(held)
+            held, length = [], 0
+    yield "\n".join(held)
 
 
 def _count(docs: DataFrame, sizes: range, least: int, pair_filter: np.ndarray | None = None) -> DataFrame:
     """The phrases of these sizes that occur `least` times in their language: lang, words, n. Size 0 counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few rows at a time, so that copies of them take little memory.
+        for batch in (whole.slice(at, _ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
             langs, texts = batch.column(0).dictionary_encode(), batch.column(1)
             for i, lang in enumerate(langs.dictionary):
-                words = Words.of("\n".join(texts.filter(pc.equal(langs.indices, i)).drop_null().to_pylist()))
-                if pair_filter is not None:
-                    words.cut(pair_filter)
-                if 0 in sizes:
-                    yield pa.record_batch([pa.repeat(lang, 1), pa.array([""]), pa.array([len(words.starts)])], ["lang", "text", "n"])
-                for size in filter(None, sizes):
-                    for found in words.phrases(size):
-                        text, n = found.flatten()
-                        yield pa.record_batch([pa.repeat(lang, len(n)), text.cast(pa.string()), n], ["lang", "text", "n"])
+                for text in _slices(texts.filter(pc.equal(langs.indices, i)).drop_null().to_pylist()):
+                    words = Words.of(text)
+                    if pair_filter is not None:
+                        words.cut(pair_filter)
+                    if 0 in sizes:
+                        yield pa.record_batch([pa.repeat(lang, 1), pa.array([""]), pa.array([len(words.starts)])], ["lang", "text", "n"])
+                    for size in filter(None, sizes):
+                        phrase, n = words.phrases(size).flatten()
+                        yield pa.record_batch([pa.repeat(lang, len(n)), phrase.cast(pa.string()), n], ["lang", "text", "n"])
 
     counted = docs.mapInArrow(count, "lang string, text string, n long").groupBy("lang", "text").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= least).select(

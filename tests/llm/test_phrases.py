@@ -50,7 +50,11 @@ def rows():
 
 
 @pytest.mark.parametrize("longest, least, most", [(5, 4, 2000), (3, 6, 7), (2, 4, 50)])
-def test_collocations_equal_a_plain_count(spark, rows, longest, least, most):
+def test_collocations_equal_a_plain_count(spark, rows, longest, least, most, monkeypatch):
+    if longest == 3:
+        # Cuts even these texts into slices.
+        monkeypatch.setattr(phrases, "_CHARS_AT_ONCE", 50)
+        monkeypatch.setattr(phrases, "_COPIED", 3)
     found = phrases.collocations(spark.createDataFrame(rows, SCHEMA).repartition(5), longest, least, most)
     assert sorted(map(tuple, found.collect())) == expected(rows, longest, least, most)
 
