@@ -24,8 +24,8 @@ def piece_model_path(folder: str | None = None) -> str:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, interleaved so that every source has the same share for as long as it lasts."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"))
+    """All documents, interleaved so that every stretch has each source in proportion to its size."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"), size_power=1)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.shared import broadcast_below, stored
+from starhouse.llm.shared import broadcast_below, free_name, stored
 
 #: Shorter lines must match exactly: one word in ten is the most that may differ.
 NEAR_WORDS = 10
@@ -121,12 +121,12 @@ def drop_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFr
         "near or n > 1").select("h", "g", "first", "near")
     dropped = stored(
         seen.select("at", "h", "g").join(verdict, ["h", "g"]).where(F.col("near").isNotNull() | (F.col("at") != F.col("first")))
-        .groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line").alias("_dropped"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_dropped"), "dropped-lines")
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains("_dropped", i)), "\n")
-    joined = docs.join(broadcast_below(dropped), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
+        .groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line").alias("lines")), "dropped-lines")
+    doc, hashed, gone = (free_name(docs, name) for name in ("doc", "hash", "gone"))
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains(gone, i)), "\n")
+    joined = docs.join(broadcast_below(dropped.toDF(doc, hashed, gone)), docs["doc_id"].eqNullSafe(F.col(doc)) & (F.xxhash64(docs["text"]) == F.col(hashed)), "left")
     return joined.select(
-        *[F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(kept).alias(c) if c == "text" else docs[f"`{c}`"]
+        *[F.when(F.col(gone).isNull(), docs["text"]).otherwise(kept).alias(c) if c == "text" else docs[f"`{c}`"]
           for c in docs.columns if c != "n_dropped"],
-        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"),
+        F.coalesce(F.size(gone), F.lit(0)).alias("n_dropped"),
     )

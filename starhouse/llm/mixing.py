@@ -65,8 +65,8 @@ def _schedule(blocks: DataFrame, weight: Column, resolution: int) -> DataFrame:
     return own.where("size(phase.slots) > 0").groupBy("source_key", "share").agg(F.array_sort(F.collect_list("phase")).alias("phases"))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, other_weight: float = 1.0, block_rows: int = 1,
-                resolution: int = 1000, seed: int = 0, partitions: int | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, other_weight: float = 1.0, size_power: float = 0.0,
+                block_rows: int = 1, resolution: int = 1000, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """All rows of `docs` in mixed order, with mix_block and mix_row: read by (mix_block, mix_row).
 
     Each source is shuffled by `seed` and cut into blocks of `block_rows` rows.
@@ -76,7 +76,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, oth
     (within the round in which sources run out, a source can be off by less
     than one block more for each of them).
     `weights` maps values of `source` to positive numbers; other sources, and
-    the rows without one (together one more source), have `other_weight`.
+    the rows without one (together one more source), have `other_weight` times
+    their number of blocks to the `size_power`: by default all the same, and with 1
+    their natural shares, so that all last to the end.
     Weights are rounded to parts of `resolution`, which must exceed the number
     of sources for weights to be told apart.
 
@@ -96,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, oth
     before = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     blocks = counts.groupBy("source_key").agg(F.ceil(F.sum("n") / block_rows).alias("blocks"))
-    weight = F.lit(float(other_weight))
+    weight = F.lit(float(other_weight)) * F.pow("blocks", F.lit(float(size_power)))
     for source, w in (weights or {}).items():
         weight = F.when(F.col("source_key") == f"={source}", F.lit(float(w))).otherwise(weight)
     plan = counts.join(_schedule(blocks, weight, resolution), "source_key").withColumn(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ SPACE = "▁"
 _FOREVER = float("inf")
 # Words and joints between pieces that a Python process remembers. Beyond that it forgets the words not met since the last time.
 _REMEMBERED, _JOINTS = 350_000, 1_000_000
+# Longer runs without a space are hardly met twice, so they are not remembered.
+_LONG = 100
 _RUN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -69,11 +72,16 @@ class Transducer(dict):
     def __missing__(self, word: str) -> bytes:
         packed = self.before.get(word)
         if packed is None:
-            if len(word) > 1 and word[-2:] not in self.pairs:
-                # No piece has these two characters side by side, so the last one, often a full stop, stands alone.
-                packed = self[word[:-1]] + self.pack([word[-1]])
+            # A character that no piece has beside the one before it stands alone; often the last one does, such as a full stop.
+            end = len(word)
+            while end > 1 and word[end - 2 : end] not in self.pairs:
+                end -= 1
+            if end < len(word):
+                packed = self[word[:end]] + self.pack(list(word[end:]))
             else:
                 packed = self.pack(self.path(word if word[:1] == SPACE else SPACE + word))
+            if len(word) > _LONG:
+                return packed
         if len(self) >= _REMEMBERED:
             self.before = dict(self)
             self.clear()
@@ -191,6 +199,8 @@ class PieceCodec:
         if self.name not in _OPEN:
             with open(SparkFiles.get(self.name), "rb") as f:
                 _OPEN[self.name] = Transducer(Vocabulary(f.read()))
+            # The lexicon stays for good, so looking for garbage in it again and again is in vain.
+            gc.freeze()
         return _OPEN[self.name]
 
     def encode(self, text: Column) -> Column:

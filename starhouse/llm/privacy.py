@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.shared import broadcast_below, stored
+from starhouse.llm.shared import broadcast_below, free_name, stored
 
 _MALE = "Mr|Sir|Herr|Herrn|Monsieur|Señor|Sr|Don|господин|г-н"
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mlle|Señora|Sra|Doña|госпожа|г-жа"
@@ -168,14 +168,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     again = _attempts(stored(each.select("part").distinct(), "distinct-entities"), key)
     per_doc = stored(
         each.distinct().join(again, "part").groupBy("doc_id", "text_hash")
-        .agg(F.map_from_entries(F.collect_list(F.struct("part", "attempt"))).alias("_attempts"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_attempts"), "surrogate-attempts")
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "attempt"))).alias("attempts")), "surrogate-attempts")
     docs = docs.drop("n_replaced")
-    joined = docs.join(broadcast_below(per_doc), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    new = F.transform("_entities", lambda e: surrogate(e, key, F.col("_attempts")))
+    doc, hashed, attempts, entities = (free_name(docs, name) for name in ("doc", "hash", "attempts", "entities"))
+    joined = docs.join(broadcast_below(per_doc.toDF(doc, hashed, attempts)), docs["doc_id"].eqNullSafe(F.col(doc)) & (F.xxhash64(docs["text"]) == F.col(hashed)), "left")
+    new = F.transform(entities, lambda e: surrogate(e, key, F.col(attempts)))
     between = F.split(docs["text"], _ENTITY, -1)
-    text = F.when(F.size("_entities") > 0, F.array_join(
+    text = F.when(F.size(entities) > 0, F.array_join(
         F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")).otherwise(docs["text"])
-    return joined.withColumn("_entities", F.regexp_extract_all(docs["text"], F.lit(_ENTITY), F.lit(0))).select(
+    return joined.withColumn(entities, F.regexp_extract_all(docs["text"], F.lit(_ENTITY), F.lit(0))).select(
         *[text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns],
-        F.coalesce(F.size("_entities"), F.lit(0)).alias("n_replaced"))
+        F.coalesce(F.size(entities), F.lit(0)).alias("n_replaced"))

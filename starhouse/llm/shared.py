@@ -32,16 +32,17 @@ def in_written_order(table: DataFrame) -> DataFrame:
     is only known from its files' numbers and the rows' places in them. A
     column named position is replaced.
     """
-    name, row = free_name(table, "file_name"), free_name(table, "file_row")
-    rows = table.drop("position").select("*", F.col("_metadata.file_name").alias(name), F.col("_metadata.row_index").alias(row))
+    table = table.drop("position")
+    name, row, file, start, total = (free_name(table, c) for c in ("file_name", "file_row", "file", "start", "total"))
+    rows = table.select("*", F.col("_metadata.file_name").alias(name), F.col("_metadata.row_index").alias(row))
     everything = Window.partitionBy(F.lit(1))
     earlier = everything.orderBy(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int"), name).rowsBetween(Window.unboundedPreceding, -1)
     parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = rows.groupBy(name).agg(F.count("*").alias("n")).select(
-        F.col(name).alias("_file"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"), F.sum("n").over(everything).alias("_total"))
-    placed = rows.join(F.broadcast(files), F.col(name) == F.col("_file")).withColumn("position", F.col("_before") + F.col(row))
-    return placed.repartitionById(parts, F.expr(f"cast(position * {parts} div _total as int)")).sortWithinPartitions("position").drop(
-        name, row, "_file", "_before", "_total")
+        F.col(name).alias(file), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(start), F.sum("n").over(everything).alias(total))
+    placed = rows.join(F.broadcast(files), F.col(name) == F.col(file)).withColumn("position", F.col(start) + F.col(row))
+    return placed.repartitionById(parts, F.expr(f"cast(position * {parts} div `{total}` as int)")).sortWithinPartitions("position").drop(
+        name, row, file, start, total)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -129,14 +129,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     stays = (
         near_duplicates(docs, shingle_words, radius).where("kept")
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+        .select("doc_id", "text_hash").distinct()
     )
-    row, rank = free_name(docs, "row"), free_name(docs, "rank")
+    row, rank, doc, hashed = (free_name(docs, name) for name in ("row", "rank", "doc", "hash"))
     text_hash = F.xxhash64(docs["text"])
     rows = docs.withColumn(row, F.struct(docs["doc_id"].alias("id"), text_hash.alias("hash"), row_hash(docs).alias("all")))
     once = Window.partitionBy(F.col(f"{row}.id"), F.col(f"{row}.hash")).orderBy(F.col(f"{row}.all"))
     return (
-        rows.join(stays, F.col(f"{row}.id").eqNullSafe(F.col("_id")) & (F.col(f"{row}.hash") == F.col("_hash")), "left_semi")
+        rows.join(stays.toDF(doc, hashed), F.col(f"{row}.id").eqNullSafe(F.col(doc)) & (F.col(f"{row}.hash") == F.col(hashed)), "left_semi")
         .withColumn(rank, F.row_number().over(once)).where(F.col(rank) == 1)
         .select(*[docs[f"`{c}`"] for c in docs.columns])
     )

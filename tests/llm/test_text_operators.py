@@ -162,3 +162,31 @@ def test_vector_groups_match_all_pairs(spark):
     links = (x @ x.T >= 0.93) & (same[:, None] == same)
     assert [found[i]["n_links"] for i in range(41)] == (links.sum(axis=1) - 1).tolist()
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (41, 42, 43))
+
+
+def test_long_runs_without_spaces_are_encoded(spark):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    # Made-up runs of Chinese, Thai, emoji, digits, one letter and mixed scripts.
+    runs = ["中文没有空格的句子", "ภาษาไทยไม่มีช่องว่าง", "😀🎉", "0123456789", "1", "a", "词word字", "-=_"]
+    rows = spark.createDataFrame([(i, (run * 100_000)[:100_000]) for i, run in enumerate(runs)], "doc_id long, text string")
+    found = by_id(pieces.with_pieces(rows, path), "piece_ids", "lossless")
+    for i, run in enumerate(runs):
+        assert found[i] == (library.encode((run * 100_000)[:100_000]), True)
+
+
+def test_no_column_name_clashes(spark, docs, scratch):
+    """Every operator and stage keeps columns that are named like its own helpers."""
+    names = ["_id", "_hash", "_dropped", "_entities", "_attempts", "_file", "_before", "_total", "_toxicity", "doc", "hash", "gone", "attempts", "entities",
+             "file", "start", "total", "toxicity", "rank", "file_name", "file_row"]
+    wide = docs.where("doc_id is not null").dropDuplicates().withColumns({"n_chars": F.length("text").cast("long")} | {name: F.lit(name) for name in names})
+    spark.createDataFrame([(1, 0), (2, 0), (3, 0), (7, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    stages = [lambda d, stage=stage: stage(spark, d, scratch) for _, stage in corpus_pipeline.STAGES]
+    for step in [lambda d: privacy.replace_personal_data(d, "key"), *stages]:
+        folder = f"{scratch}/{len(os.listdir(scratch))}"
+        step(wide).write.parquet(folder)
+        wide_again = spark.read.parquet(folder)
+        assert wide_again.count() > 0 and set(wide.columns) <= set(wide_again.columns)
+        assert [tuple(r) for r in wide_again.select(*names).distinct().collect()] == [tuple(names)]
+        wide = wide_again.select(*wide.columns)
