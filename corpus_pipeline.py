@@ -1,7 +1,7 @@
 """Prepares a text corpus for training in five stages, from raw documents to token ids.
 
 Toxic documents go, repeated lines go, one document of each group of
-near-duplicates stays, the rest is mixed so that all sources have equal shares,
+near-duplicates stays, the rest is mixed so that every stretch has all sources in proportion to their size,
 and the mixed texts are encoded. Every stage works on all that the one before
 it kept.
 """
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import lines, mixing, pieces, simhash, toxicity
 from starhouse.llm.jobs import piece_model_path
-from starhouse.llm.shared import in_written_order, read_table, stored
+from starhouse.llm.shared import free_name, in_written_order, read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones doesn't take for toxic."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
-    return toxicity.with_score(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.with_score(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in mixed order: files and the rows in them follow one another as they should be read."""
-    return mixing.mix_sources(docs).drop("mix_block", "mix_row")
+    return mixing.mix_sources(docs, size_power=1).drop("mix_block", "mix_row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
