@@ -14,10 +14,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import analytics as A
+from starhouse.operators import behaviour as B
 from starhouse.operators import insights as I
 from starhouse.operators import measures as M
 from starhouse.operators import quality as Q
 from starhouse.operators import reports as R
+from starhouse.operators import tracing
 from starhouse.plans import scorecard
 from starhouse.plans import warehouse as W
 from starhouse.schemas import GOLD, SILVER
@@ -489,6 +491,28 @@ def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return I.products_bought_together(_star(spark, feeds_dir).fact_sales)
 
 
+def next_order_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How likely every past buyer is to order again within half a year, and whether they did."""
+    return B.next_order_scores(_star(spark, feeds_dir).fact_sales)
+
+
+def product_demand_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Units that each product will sell in each month of the coming half year, beside those it sold."""
+    return B.product_demand_forecast(_star(spark, feeds_dir).fact_sales)
+
+
+def active_customer_movement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers won, returned and lapsed in every month, and the active base before and after it."""
+    return B.active_customer_movement(_star(spark, feeds_dir).fact_sales)
+
+
+def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every version of each customer, when it was valid and what was sold then, kept as a table."""
+    wh, folder = _wh(spark, feeds_dir), new_folder(spark, "customer-history")
+    B.customer_history(wh.bronze["crm_cust_info"], wh.silver["crm_sales_details"]).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---- quality --------------------------------------------------------------------------------------
 
 def quality_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -496,6 +520,14 @@ def quality_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return scorecard.quality_scorecard(spark, _wh(spark, feeds_dir), new_folder(spark, "scorecard"))
 
 
+def trace_sales_differences(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders whose lines or sales differ between the stored raw, clean and gold tables, and whether cleaning explains it."""
+    root = _refreshed_root(spark, feeds_dir)
+    star = W.current_star(spark, root)
+    stored = [W.read_layer(spark, root, layer)["crm_sales_details"] for layer in ("bronze", "silver")]
+    return tracing.trace_sales_differences(*stored, star.fact_sales.select(*GOLD["fact_sales"].fieldNames()), star.dim_products, star.dim_customers)
+
+
 def match_customer_sources(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customer numbers that are missing, repeated or contradictory across the CRM and ERP tables."""
     silver = _wh(spark, feeds_dir).silver

@@ -8,7 +8,7 @@ against the six raw feeds in an independent SQL engine and compared.
 
 from __future__ import annotations
 
-from starhouse.operators import analytics, insights, measures, quality, reports, silver, star
+from starhouse.operators import analytics, behaviour, insights, measures, quality, reports, silver, star, tracing
 from starhouse.plans import scorecard, warehouse
 from starhouse.streaming import sales as streaming_sales
 
@@ -46,6 +46,6 @@ def reference_sql() -> dict[str, str]:
         "report_customers": "SELECT * FROM report_customers",
         "report_products": "SELECT * FROM report_products",
     }
-    for module in (analytics, measures, insights, quality, scorecard, warehouse, streaming_sales):
+    for module in (analytics, behaviour, measures, insights, quality, tracing, scorecard, warehouse, streaming_sales):
         bodies.update(getattr(module, "REFERENCE_SQL", {}))
     return {name: with_layers(body) for name, body in bodies.items()}
