@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,32 +38,41 @@ PRODUCT_SLICERS = ("category", "subcategory", "product_line", "maintenance")
 DEFAULT_SLICE = {"order_year": 2023, "country": "United States"}
 
 
-def _year_range(year: int) -> Column:
-    """order_date within one calendar year, as a range the Parquet scan can push down."""
+def _values(wanted: object) -> list:
+    """What a slicer lets through: one value, or each of several."""
+    return list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]
+
+
+def _in_years(fact: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Fact lines of these order years; a fact stored in year folders is pruned to their folders.
+
+    The years become date ranges, which the Parquet scan can push down.
+    """
     d = F.col("order_date")
-    return (d >= F.lit(date(year, 1, 1))) & (d < F.lit(date(year + 1, 1, 1)))
+    ranges = [(d >= F.lit(date(y, 1, 1))) & (d < F.lit(date(y + 1, 1, 1))) for y in years]
+    fact = fact.where(reduce(or_, ranges, F.lit(False)))
+    return fact.where(F.col("order_year").isin(list(years))) if "order_year" in fact.columns else fact
 
 
-def _in_year(fact: DataFrame, year: int) -> DataFrame:
-    """Fact lines of one order year; a fact stored in year folders is pruned to that folder."""
-    fact = fact.where(_year_range(year))
-    return fact.where(F.col("order_year") == F.lit(year)) if "order_year" in fact.columns else fact
+def _years(where: Mapping[str, object] | None) -> list[int] | None:
+    """The years that the date slicer lets through; None without one."""
+    wanted = (where or {}).get("order_year")
+    return None if wanted is None else sorted({int(y) for y in _values(wanted)})
 
 
-def _split_slicers(where: Mapping[str, object]) -> tuple[int | None, dict, dict]:
-    rest = dict(where)
-    year = rest.pop("order_year", None)
+def _split_slicers(where: Mapping[str, object]) -> tuple[list[int] | None, dict, dict]:
+    rest = {k: v for k, v in where.items() if k != "order_year"}
     c_filters = {k: v for k, v in rest.items() if k in CUSTOMER_SLICERS}
     p_filters = {k: v for k, v in rest.items() if k in PRODUCT_SLICERS}
     unknown = set(rest) - set(c_filters) - set(p_filters)
     if unknown:
         raise ValueError(f"unknown slicers: {sorted(unknown)}")
-    return (None if year is None else int(year)), c_filters, p_filters
+    return _years(where), c_filters, p_filters
 
 
 def _matches(column: str, wanted: object) -> Column:
     """Whether a slicer lets an attribute pass: it equals the value, or one of a list of values."""
-    return F.col(column).isin(list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted])
+    return F.col(column).isin(_values(wanted))
 
 
 def _split_by(by: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -85,7 +96,7 @@ def apply_slicers(star: "Star", where: Mapping[str, object] | None, dates: bool
         return star
     from starhouse.plans.warehouse import Star
 
-    year, c_filters, p_filters = _split_slicers(where)
+    years, c_filters, p_filters = _split_slicers(where)
     fact = star.fact_sales
     for dim, key, filters in ((star.dim_customers, "customer_key", c_filters),
                               (star.dim_products, "product_key", p_filters)):
@@ -94,19 +105,15 @@ def apply_slicers(star: "Star", where: Mapping[str, object] | None, dates: bool
             for k, v in filters.items():
                 keys = keys.where(_matches(k, v))
             fact = fact.join(broadcast_if_small(keys.select(key)), key, "left_semi")
-    if dates and year is not None:
-        fact = _in_year(fact, year)
+    if dates and years is not None:
+        fact = _in_years(fact, years)
     return Star(star.dim_customers, star.dim_products, fact, star.dim_date)
 
 
-def _keep_year(df: DataFrame, where: Mapping[str, object] | None, month_col: str | None = "month",
-               year_col: str | None = None) -> DataFrame:
+def _keep_years(df: DataFrame, where: Mapping[str, object] | None) -> DataFrame:
     """Apply a year slicer to the rows of a time measure, after it was computed over the full calendar."""
-    year = (where or {}).get("order_year")
-    if year is None:
-        return df
-    c = F.year(month_col) if year_col is None else F.col(year_col)
-    return df.where(c == F.lit(int(year)))
+    years = _years(where)
+    return df if years is None else df.where(F.year("period").isin(years))
 
 
 def sliced_sales(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
@@ -115,8 +122,8 @@ def sliced_sales(star: "Star", where: Mapping[str, object] | None = None) -> Dat
     A slicer on a dimension filters that dimension first and inner-joins it,
     since a NULL attribute never matches; an unsliced dimension is left-joined.
     """
-    year, c_filters, p_filters = _split_slicers(DEFAULT_SLICE if where is None else where)
-    fact = star.fact_sales if year is None else _in_year(star.fact_sales, year)
+    years, c_filters, p_filters = _split_slicers(DEFAULT_SLICE if where is None else where)
+    fact = star.fact_sales if years is None else _in_years(star.fact_sales, years)
     cust = star.dim_customers.select("customer_key", *CUSTOMER_SLICERS)
     prod = star.dim_products.select("product_key", *PRODUCT_SLICERS)
     for k, v in c_filters.items():
@@ -204,24 +211,37 @@ def _on_calendar(periods: DataFrame, sales: DataFrame, by: Sequence[str]) -> Dat
     """
     if not by:
         return periods.join(sales, "_p", "left")
-    groups = sales.select(*by).distinct()
-    return groups.crossJoin(F.broadcast(periods)).join(sales, ["_p", *by], "left")
+    groups = sales.select(*by).distinct().crossJoin(F.broadcast(periods))
+    found = sales.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("_p").alias("_in"), "total_sales")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by], F.col("_p") == F.col("_in"))
+    return groups.join(found, same, "left").select("_p", *by, "total_sales")
+
+
+def _period_name(grain: str) -> Column:
+    """The column that names a period in results: year_month, year_quarter or calendar_year."""
+    if grain == "month":
+        return F.date_format("period", "yyyy-MM").alias("year_month")
+    if grain == "quarter":
+        return F.concat(F.date_format("period", "yyyy"), F.lit("-Q"), F.quarter("period")).alias("year_quarter")
+    if grain == "year":
+        return F.year("period").alias("calendar_year")
+    raise ValueError("grain must be month, quarter or year")
 
 
-def _monthly_sales(star: "Star", by: Sequence[str] = ()) -> DataFrame:
-    """Every calendar month (per group) with the sales of dated lines ordered in it (NULL if none)."""
-    months = calendar_months(star.dim_date).withColumnRenamed("month", "_p")
-    sales = _dated_sales(star, F.trunc("order_date", "month"), by)
-    return _on_calendar(months, sales, by).withColumnRenamed("_p", "month")
+def _period_sales(star: "Star", grain: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every calendar month, quarter or year (per group) by its first day, `period`, with the sales of dated lines ordered in it (NULL if none)."""
+    periods = star.dim_date.select(F.trunc("full_date", grain).alias("_p")).distinct()
+    return _on_calendar(periods, _dated_sales(star, F.trunc("order_date", grain), by), by).withColumnRenamed("_p", "period")
 
 
-def sales_ytd(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Monthly sales and year-to-date sales restarting each January, per attribute group in `by`."""
-    w = Window.partitionBy(*by, F.year("month")).orderBy("month").rowsBetween(
+def sales_ytd(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = (), grain: str = "month") -> DataFrame:
+    """Sales per month, quarter or year and year-to-date sales restarting each January, per attribute group in `by`."""
+    name = _period_name(grain)
+    w = Window.partitionBy(*by, F.year("period")).orderBy("period").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    m = _monthly_sales(apply_slicers(star, where, dates=False), by).withColumn(
+    m = _period_sales(apply_slicers(star, where, dates=False), grain, by).withColumn(
         "sales_ytd", F.sum("total_sales").over(w).cast("long"))
-    return _keep_year(m, where).select(*by, "year_month", "total_sales", "sales_ytd")
+    return _keep_years(m, where).select(*by, name, "total_sales", "sales_ytd")
 
 
 def _growth(current: Column, previous: Column) -> Column:
@@ -235,49 +255,48 @@ def sales_mom(star: "Star", where: Mapping[str, object] | None = None, by: Seque
     The window is ordered over one row per calendar month (per group), so each
     window partition is bounded by the calendar length.
     """
-    w = Window.partitionBy(*by).orderBy("month")
-    m = _monthly_sales(apply_slicers(star, where, dates=False), by).withColumn(
+    w = Window.partitionBy(*by).orderBy("period")
+    m = _period_sales(apply_slicers(star, where, dates=False), "month", by).withColumn(
         "sales_prev_month", F.lag("total_sales").over(w))
-    return _keep_year(m, where).select(*by, "year_month", "total_sales", "sales_prev_month",
-                                       _growth(F.col("total_sales"), F.col("sales_prev_month")).alias("sales_mom_pct"))
+    return _keep_years(m, where).select(*by, _period_name("month"), "total_sales", "sales_prev_month",
+                                        _growth(F.col("total_sales"), F.col("sales_prev_month")).alias("sales_mom_pct"))
+
+
+def _partly_covered(period: Column, grain: str) -> Column:
+    """Whether the dated lines, from _lo to _hi, start or stop inside the period that begins on this day."""
+    after = F.add_months(period, {"month": 1, "quarter": 3, "year": 12}[grain])
+    return ((F.col("_lo") > period) & (F.col("_lo") < after)) | ((F.col("_hi") >= period) & (F.col("_hi") < F.date_sub(after, 1)))
 
 
 def sales_yoy(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = (),
-              full_years_only: bool = False) -> DataFrame:
-    """Yearly sales against the previous calendar year, for every calendar year (per group in `by`).
+              full_years_only: bool = False, grain: str = "year") -> DataFrame:
+    """Sales of every year, quarter or month against the same period a calendar year earlier (per group in `by`).
 
-    With `full_years_only`, the growth is left empty where either year is only
+    With `full_years_only`, the growth is left empty where either period is only
     partly covered by the dated lines (the first year when sales start after
     1 January, the last when they stop before 31 December).
     """
+    name = _period_name(grain)
     star = apply_slicers(star, where, dates=False)
+    per = _period_sales(star, grain, by)
+    # The same period of the last year; the group columns may be NULL.
+    last = per.select(*[F.col(c).alias(f"_{c}") for c in by], F.add_months("period", 12).alias("_period"), F.col("total_sales").alias("sales_ly"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by], F.col("period") == F.col("_period"))
+    growth = _growth(F.col("total_sales"), F.col("sales_ly"))
+    out = per.join(last, same, "left")
     if full_years_only:
-        out = sales_yoy(star, None, by)
-        span = dated(star.fact_sales).agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
-        y = F.col("calendar_year")
-        partial = (((y == F.year("_lo")) & (F.dayofyear("_lo") > 1))
-                   | ((y == F.year("_hi")) & (F.col("_hi") < F.make_date(y, F.lit(12), F.lit(31)))))
-        prev_partial = (((y - 1 == F.year("_lo")) & (F.dayofyear("_lo") > 1))
-                        | ((y - 1 == F.year("_hi")) & (F.col("_hi") < F.make_date(y - 1, F.lit(12), F.lit(31)))))
-        out = out.crossJoin(F.broadcast(span)).withColumn(
-            "sales_yoy_pct", F.when(~(partial | prev_partial), F.col("sales_yoy_pct"))).drop("_lo", "_hi")
-        return _keep_year(out, where, None, "calendar_year")
-    years = star.dim_date.select(F.col("calendar_year").alias("_p")).distinct()
-    per = _on_calendar(years, _dated_sales(star, F.year("order_date").cast("int"), by), by).withColumnRenamed(
-        "_p", "calendar_year")
-    last = per.select(*by, (F.col("calendar_year") + 1).alias("calendar_year"), F.col("total_sales").alias("sales_ly"))
-    out = per.join(last, [*by, "calendar_year"], "left").select(
-        *by, "calendar_year", "total_sales", "sales_ly",
-        _growth(F.col("total_sales"), F.col("sales_ly")).alias("sales_yoy_pct"))
-    return _keep_year(out, where, None, "calendar_year")
-
-
-def cumulative_sales(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """All dated sales up to the end of each calendar month (the date slicer only picks the rows shown)."""
-    w = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    m = _monthly_sales(apply_slicers(star, where, dates=False), by).withColumn(
+        out = out.crossJoin(F.broadcast(dated(star.fact_sales).agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))))
+        growth = F.when(~(_partly_covered(F.col("period"), grain) | _partly_covered(F.add_months("period", -12), grain)), growth)
+    return _keep_years(out, where).select(*by, name, "total_sales", "sales_ly", growth.alias("sales_yoy_pct"))
+
+
+def cumulative_sales(star: "Star", where: Mapping[str, object] | None = None, by: Sequence[str] = (), grain: str = "month") -> DataFrame:
+    """All dated sales up to the end of each month, quarter or year (the date slicer only picks the rows shown)."""
+    name = _period_name(grain)
+    w = Window.partitionBy(*by).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = _period_sales(apply_slicers(star, where, dates=False), grain, by).withColumn(
         "cumulative_sales", F.sum("total_sales").over(w).cast("long"))
-    return _keep_year(m, where).select(*by, "year_month", "total_sales", "cumulative_sales")
+    return _keep_years(m, where).select(*by, name, "total_sales", "cumulative_sales")
 
 
 def sales_share(star: "Star", by: str = "country", where: Mapping[str, object] | None = None) -> DataFrame:
@@ -528,34 +547,42 @@ def order_detail(star: "Star", customer_id: int | None = 100000, product_number:
 
 
 def executive_overview(star: "Star", where: Mapping[str, object] | None = None) -> DataFrame:
-    """The overview page in one pass: the KPI row plus sales by month, by category and by country.
+    """The overview page in one job: the KPI row plus sales by month, by category and by country.
 
-    Lines are joined to the two attributes and collapse to one row per (month,
-    category, country, order, customer): the sums stay exact and the distinct
-    counts only need those keys, so the grouping-set expansion runs over one
-    row per order and group instead of one per line. `level` names the grouping (total,
-    month, category, country); distinct counts are exact within each grouping.
+    `level` names the grouping (total, month, category, country). Orders and
+    customers are counted exactly: each order and each customer is reduced to
+    the set of groups it occurs in, which no number of lines makes larger than
+    the calendar times the categories and countries, and then adds one to each
+    of its groups. No line is repeated per grouping.
     """
     star = apply_slicers(star, where)
-    keys = ["year_month", "category", "country"]
-    orders = (
-        star.fact_sales.withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
-        .join(broadcast_if_small(star.dim_products.select("product_key", "category")), "product_key", "left")
-        .join(star.dim_customers.select("customer_key", "country"), "customer_key", "left")
-        .groupBy(*keys, "order_number", "customer_key")
-        .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q"))
-    )
-    sets = [[], ["year_month"], ["category"], ["country"]]
-    agg = orders.groupingSets(sets, *keys).agg(
-        F.sum("_s").cast("long").alias("total_sales"),
-        F.sum("_q").cast("long").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.grouping_id(*keys).alias("_gid"),
-    )
-    level = (F.when(F.col("_gid") == 7, F.lit("total")).when(F.col("_gid") == 3, F.lit("month"))
-             .when(F.col("_gid") == 5, F.lit("category")).otherwise(F.lit("country")))
-    return agg.select(level.alias("level"), *keys, "total_sales", "total_quantity", "total_orders", "total_customers")
+    keys = {"month": "year_month", "category": "category", "country": "country"}
+    lines = star.fact_sales.withColumn("year_month", F.date_format("order_date", "yyyy-MM")).join(
+        broadcast_if_small(star.dim_products.select("product_key", "category")), "product_key", "left")
+    countries = star.dim_customers.select("customer_key", "country")
+    sold = lines.groupBy("customer_key", "year_month", "category").agg(
+        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")).join(countries, "customer_key", "left")
+    ordered = lines.select("order_number", "customer_key", "year_month", "category").join(countries, "customer_key", "left")
+
+    def groups(cell: Column) -> Column:
+        """The groups of all levels that a combination of month, category and country belongs to."""
+        return F.array(*[
+            F.struct(F.lit(level).alias("level"), *[(cell[k] if k == key else F.lit(None).cast("string")).alias(k) for k in keys.values()])
+            for level, key in [("total", None), *keys.items()]])
+
+    def counted(rows: DataFrame, what: str, name: str) -> DataFrame:
+        cells = rows.where(F.col(what).isNotNull()).groupBy(what).agg(F.collect_set(F.struct(*keys.values())).alias("cells"))
+        each = F.array_distinct(F.flatten(F.transform("cells", groups)))
+        return cells.select(F.explode(each).alias("group")).groupBy("group").agg(F.count("*").alias(name))
+
+    sums = sold.groupBy(*keys.values()).agg(F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity")).select(
+        F.explode(groups(F.struct(*keys.values()))).alias("group"), "total_sales", "total_quantity")
+    parts = sums.unionByName(counted(ordered, "order_number", "total_orders"), allowMissingColumns=True).unionByName(
+        counted(sold, "customer_key", "total_customers"), allowMissingColumns=True)
+    return parts.groupBy("group").agg(
+        F.sum("total_sales").cast("long").alias("total_sales"), F.sum("total_quantity").cast("long").alias("total_quantity"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total_orders", "total_customers")],
+    ).select("group.*", "total_sales", "total_quantity", "total_orders", "total_customers")
 
 
 # Reference statements over the layer names (silver_*, dim_*, fact_sales, report_*), as an independent check.

@@ -334,3 +334,43 @@ def test_yoy_can_skip_partial_years(spark):
     plain = {r["calendar_year"]: r["sales_yoy_pct"] for r in measures.sales_yoy(s).collect()}
     full = {r["calendar_year"]: r["sales_yoy_pct"] for r in measures.sales_yoy(s, full_years_only=True).collect()}
     assert plain[2023] == 1.8 and full[2023] is None  # 2022 starts in December, 2023 stops in February
+
+
+def test_time_measures_take_quarters_years_and_groups(spark):
+    s = _sliced_star(spark)
+    ytd = {(r["category"], r["year_quarter"]): (r["total_sales"], r["sales_ytd"]) for r in measures.sales_ytd(s, by=["category"], grain="quarter").collect()}
+    assert len(ytd) == 2 * 8
+    assert ytd[("Bikes", "2023-Q1")] == (250, 250) and ytd[("Gear", "2023-Q4")] == (None, 30) and ytd[("Bikes", "2022-Q4")] == (100, 100)
+    cum = {(r["country"], r["calendar_year"]): r["cumulative_sales"] for r in measures.cumulative_sales(s, by=["country"], grain="year").collect()}
+    assert cum == {("Peru", 2022): 100, ("Peru", 2023): 130, ("Chile", 2022): None, ("Chile", 2023): 200, (None, 2022): None, (None, 2023): 50}
+    yoy = {r["year_quarter"]: (r["total_sales"], r["sales_ly"], r["sales_yoy_pct"]) for r in measures.sales_yoy(s, {"country": "Peru"}, grain="quarter").collect()}
+    assert yoy["2023-Q4"] == (None, 100, -1.0) and yoy["2023-Q1"] == (30, None, None)
+    full = {r["year_month"]: r["sales_yoy_pct"] for r in measures.sales_yoy(s, grain="month", full_years_only=True).collect()}
+    assert full["2023-12"] == -1.0  # December 2022 is covered from its first day on
+    with pytest.raises(ValueError, match="grain"):
+        measures.sales_ytd(s, grain="week")
+
+
+def test_the_year_slicer_takes_several_years(spark):
+    s = _sliced_star(spark)
+    both = measures.core_measures(s, ["order_year"], {"order_year": [2022, 2023]}).collect()
+    assert {r["order_year"]: r["total_sales"] for r in both} == {2022: 100, 2023: 280}
+    assert len(measures.sales_ytd(s, {"order_year": [2022, 2023]}).collect()) == 24
+    assert [r["order_number"] for r in measures.sliced_sales(s, {"order_year": (2022,)}).collect()] == ["SO1"]
+    assert measures.sliced_sales(s, {"order_year": []}).count() == 0
+
+
+def test_overview_counts_orders_and_customers_once_per_group(spark):
+    custs = [_cust(1, country="Peru"), _cust(2, country="Chile"), _cust(3, country=None)]
+    prods = [_prod(1, "Bike", 10, "Bikes"), _prod(2, "Helmet", 5, "Gear")]
+    may, june = date(2023, 5, 1), date(2023, 6, 1)
+    # One order with lines of two months, categories and customers, a line without customer, and one without order number or date.
+    facts = [("SO1", 1, 1, may, None, None, 10, 1, 10), ("SO1", 1, 1, may, None, None, 10, 1, 10), ("SO1", 2, 2, june, None, None, 5, 1, 5),
+             ("SO2", 2, 1, june, None, None, 5, 1, 5), ("SO3", 2, None, june, None, None, None, 1, 5), (None, 1, 3, None, None, None, 10, 1, 10)]
+    rows = {(r["level"], r["year_month"] or r["category"] or r["country"]): tuple(r)[4:]
+            for r in measures.executive_overview(_star(spark, custs, prods, facts)).collect()}
+    assert rows == {
+        ("total", None): (40, 6, 3, 3),
+        ("month", "2023-05"): (20, 2, 1, 1), ("month", "2023-06"): (10, 3, 3, 2), ("month", None): (10, 1, 0, 1),
+        ("category", "Bikes"): (30, 3, 1, 2), ("category", "Gear"): (10, 3, 3, 2),
+        ("country", "Peru"): (25, 3, 2, 1), ("country", "Chile"): (5, 1, 1, 1), ("country", None): (10, 2, 1, 1)}
