@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 SIDE, BITS = 2, 5
 CLASSES = 1 << BITS
 _WINDOW = 2 * SIDE + 1
-_EDGE, _SPACE, _DIGIT, _MARK, _LETTER = 0, 27, 28, 29, 30
+_EDGE, _SPACE, _DIGIT, _MARK = 0, 27, 28, 29
 # Characters handled at once; memory stays flat for texts of any length.
 _BLOCK = 1 << 18
 
 
 @cache
 def _class_of() -> np.ndarray:
-    """The class of every code point of the basic plane: 26 base letters, space, digit, mark, other letter, 0 outside texts."""
+    """The class of every code point of the basic plane: 26 for letters, then space, digit, mark; 0 is outside texts.
+
+    Neighbouring letters of other scripts than Latin get different classes, so
+    that the order of letters tells words from noise in any script.
+    """
     table = np.full(1 << 16, _MARK, dtype=np.uint8)
     for code in range(1 << 16):
         char = unicodedata.normalize("NFKD", chr(code))[0].lower()
@@ -34,7 +38,7 @@ def _class_of() -> np.ndarray:
         elif char.isdigit():
             table[code] = _DIGIT
         elif char.isalpha():
-            table[code] = _LETTER
+            table[code] = ord(char) % 26 + 1
     return table
 
 
@@ -107,9 +111,14 @@ class CharacterModel:
         return n, total
 
 
-def train(window: np.ndarray, n: np.ndarray, width: int = 12, hidden: int = 64, steps: int = 300, batch: int = 8192,
+def train(window: np.ndarray, n: np.ndarray, width: int = 12, hidden: int = 64, passes: int = 8, batch: int = 8192,
           rate: float = 0.01, seed: int = 0) -> CharacterModel:
-    """Fit the network with Adam on windows drawn as often as they occur."""
+    """Fit the network with Adam in `passes` over all windows, weighted by how often they occur.
+
+    A frequent window is dealt into several examples of equal weight, none
+    above the average of all windows, so the number of steps grows with the
+    number of different windows and every one of them is learned from.
+    """
     rng = np.random.default_rng(seed)
     f = np.float32
     model = CharacterModel(
@@ -117,17 +126,26 @@ def train(window: np.ndarray, n: np.ndarray, width: int = 12, hidden: int = 64,
         np.zeros(hidden, f), np.zeros((hidden, CLASSES), f), np.zeros(CLASSES, f))
     if not len(window):
         return model
-    upto = np.cumsum(n, dtype=np.float64)
+    copies = np.ceil(n / n.mean()).astype(np.int64)
+    example, weight = np.repeat(window, copies), np.repeat(n / copies / n.mean(), copies).astype(f)
+    batch = min(batch, len(example))
+    per_pass = len(example) // batch
+    steps = passes * per_pass
     names = ("embedding", "hidden", "hidden_bias", "output", "output_bias")
     first, second = ({k: np.zeros_like(getattr(model, k)) for k in names} for _ in range(2))
     for step in range(1, steps + 1):
-        drawn = window[np.searchsorted(upto, rng.random(batch) * upto[-1], side="right").clip(max=len(window) - 1)]
+        if step % per_pass == 1 % per_pass:
+            order = rng.permutation(len(example))
+        # The last batch of a pass takes what is left over.
+        at = (step - 1) % per_pass
+        chosen = order[at * batch : (at + 1) * batch if at + 1 < per_pass else None]
+        drawn, share = example[chosen], weight[chosen]
         places, inputs, layer, logp = model.forward(drawn >> BITS)
         error = np.exp(logp)
-        error[np.arange(batch), drawn & (CLASSES - 1)] -= 1
-        error /= batch
+        error[np.arange(len(drawn)), drawn & (CLASSES - 1)] -= 1
+        error *= (share / share.sum())[:, None]
         back = (error @ model.output.T) * (1 - layer**2)
-        into = (back @ model.hidden.T).reshape(batch, 2 * SIDE, width)
+        into = (back @ model.hidden.T).reshape(len(drawn), 2 * SIDE, width)
         embedding = np.zeros_like(model.embedding)
         np.add.at(embedding, (np.arange(2 * SIDE), places), into)
         grads = (embedding, inputs.T @ back, back.sum(axis=0), layer.T @ error, error.sum(axis=0))

@@ -29,8 +29,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(average(texts.tolist(), self.weight, SIZES)[:, 0] + self.bias, -30, 30)))
 
 
-def train(texts: list[str | None], labels: np.ndarray, dim: int = 2, steps: int = 100, rate: float = 1.0,
-          momentum: float = 0.9) -> ToxicityModel:
+def train(texts: list[str | None], labels: np.ndarray, dim: int = 4, steps: int = 100, rate: float = 1.0,
+          momentum: float = 0.9, seed: int = 0) -> ToxicityModel:
     """Fit subword embeddings and the softmax layer jointly by gradient descent on the whole sample.
 
     Both classes weigh the same. Plain descent moves a subword by what all
@@ -45,7 +45,8 @@ def train(texts: list[str | None], labels: np.ndarray, dim: int = 2, steps: int
     bags = Bags(texts, SIZES, BITS)
     # An average over many subwords is short; scaled to a typical length of one, the same rate suits any texts.
     scale = 1 / np.sqrt(np.mean(np.add.reduceat(bags.share**2, bags.rows)))
-    params = [np.zeros((len(bags.features), dim)), np.tile([-0.5, 0.5], (dim, 1)), np.zeros(2)]
+    rng = np.random.default_rng(seed)
+    params = [rng.normal(0, 0.1, (len(bags.features), dim)), rng.normal(0, 0.5, (dim, 2)), np.zeros(2)]
     speed = [np.zeros_like(p) for p in params]
     target = np.stack([1 - labels, labels], axis=1)
     weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())[:, None]
@@ -80,7 +81,7 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, sample: int = SAMPLE
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """`docs` with the probability that each text is toxic. A column of that name is replaced."""
+    """`docs` with the probability that each text is toxic; null texts score like empty ones. A column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

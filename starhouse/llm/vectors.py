@@ -15,34 +15,53 @@ from starhouse.llm.smallworld import SmallWorld
 
 #: Vectors in one graph, about; also the vectors that one task compares with it.
 SHARD_ROWS = 8192
-#: Share of the true links that a graph must find for sampled vectors.
+#: Share of its true links that a sampled vector must find, on average.
 RECALL = 0.98
-_AUDITED = 64
+# Vectors compared with their whole shard, to audit those that have links.
+_SAMPLED = 1024
 _WIDEST = 1024
 
 
 @dataclass
 class Shard:
-    """The graph of one shard with its exact vectors, their ids and weights, and the beam that passed the audit."""
+    """The graph of one shard with its exact vectors, their ids and weights, and the beam that passed the audit.
+
+    `stray` marks vectors that a search for themselves, or for one that they are
+    linked with, does not find; they are compared with every query instead.
+    """
 
     node: np.ndarray
     weight: np.ndarray
     unit: np.ndarray
     graph: SmallWorld
     beam: int
+    stray: np.ndarray
 
     @classmethod
     def build(cls, node: np.ndarray, weight: np.ndarray, vectors: np.ndarray, least: float) -> Shard:
-        """Widen the beam, then the graph, until a sample's links agree with those found by comparing it with everything."""
+        """Widen the beam, then the graph, until sampled vectors find their links to others.
+
+        Every sampled vector with a link counts alike, however many links it
+        has, and its match with itself doesn't count.
+        """
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        sample = np.random.default_rng(0).permutation(len(unit))[:_AUDITED]
-        true = int((unit[sample] @ unit.T >= least).sum())
+        sample = np.random.default_rng(0).permutation(len(unit))[:_SAMPLED]
+        true = (unit[sample] @ unit.T >= least).sum(axis=1) - 1
+        sample, true = sample[true > 0], true[true > 0]
         links, beam = 12, 48
         while True:
-            shard = cls(node, weight, unit, SmallWorld(unit, links), beam)
+            graph = SmallWorld(unit, links)
+            itself, finds, found_by = np.zeros((3, len(unit)), dtype=np.int64)
+            for q, v in graph.within(unit, least, beam):
+                itself[q[q == v]] = 1
+                finds += np.bincount(q, minlength=len(unit))
+                found_by += np.bincount(v, minlength=len(unit))
+            shard = cls(node, weight, unit, graph, beam, (itself == 0) | (found_by < finds))
             while True:
-                found = sum(len(q) for q, _ in shard.links(unit[sample], least))
-                if found >= RECALL * true or links >= len(unit):
+                found = np.zeros(len(sample))
+                for q, v in shard.links(unit[sample], least):
+                    found += np.bincount(q[sample[q] != v], minlength=len(sample))
+                if not len(sample) or (found / true).mean() >= RECALL or links >= len(unit):
                     return shard
                 if shard.beam >= _WIDEST:
                     break
@@ -50,12 +69,17 @@ class Shard:
             links *= 2
 
     def links(self, queries: np.ndarray, least: float):
-        """Pairs (query, position) that the graph finds and whose cosine is verified in double precision."""
+        """Pairs (query, position) that the graph finds, or that are stray, and whose cosine is verified in double precision."""
         for q, v in self.graph.within(queries, least, self.beam):
+            q, v = q[~self.stray[v]], v[~self.stray[v]]
             for at in range(0, len(q), 1 << 17):
                 a, b = q[at : at + (1 << 17)], v[at : at + (1 << 17)]
                 real = np.einsum("nd,nd->n", queries[a], self.unit[b]) >= least
                 yield a[real], b[real]
+        stray = np.flatnonzero(self.stray)
+        for at in range(0, len(queries) if len(stray) else 0, _SAMPLED):
+            q, v = np.nonzero(queries[at : at + _SAMPLED] @ self.unit[stray].T >= least)
+            yield at + q, stray[v]
 
 
 def _merge(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

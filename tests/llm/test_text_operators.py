@@ -190,3 +190,47 @@ def test_no_column_name_clashes(spark, docs, scratch):
         assert wide_again.count() > 0 and set(wide.columns) <= set(wide_again.columns)
         assert [tuple(r) for r in wide_again.select(*names).distinct().collect()] == [tuple(names)]
         wide = wide_again.select(*wide.columns)
+
+
+def test_every_link_is_found_beside_a_large_group():
+    # One close group and many pairs: the group's links must not hide a lost pair.
+    rng = np.random.default_rng(0)
+    pairs = rng.normal(size=(400, 32))
+    x = np.vstack([rng.normal(size=32) + rng.normal(size=(600, 32)) * 0.1, pairs, pairs + rng.normal(size=(400, 32)) * 0.1])
+    shard = vectors.Shard.build(np.arange(len(x)), np.ones(len(x), dtype=int), x, 0.93)
+    found = {(int(a), int(b)) for q, v in shard.links(shard.unit, 0.93) for a, b in zip(q, v, strict=True)}
+    assert found == set(zip(*map(np.ndarray.tolist, np.nonzero(shard.unit @ shard.unit.T >= 0.93)), strict=True))
+    # What the graph doesn't lead to is still compared.
+    shard.stray[:] = True
+    assert {(int(a), int(b)) for q, v in shard.links(shard.unit, 0.93) for a, b in zip(q, v, strict=True)} == found
+
+
+def test_likelihood_is_the_sum_of_the_network_and_knows_other_scripts(spark):
+    # Invented sentences of common Russian words.
+    texts = ["мама мыла раму и пела песню", "мама пела и мыла раму", "папа читал книгу и пил чай", "папа пил чай и читал маме песню"] * 20
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(99, None), (100, "")], "doc_id long, text string")
+    model = language_model.fit(docs)
+    text = "мама читала книгу"
+    direct = sum(model.forward(around)[3][np.arange(len(middle)), middle].sum() for around, middle in language_model.windows(text))
+    assert model.score(text) == (len(text), pytest.approx(direct, rel=1e-3))
+    assert model.score(text)[1] > model.score("аамм алатиач угикн")[1]
+    rows = by_id(language_model.with_likelihood(docs, model), "likelihood")
+    assert tuple(rows[99]) == tuple(rows[100]) == (0, 0.0, None) and rows[0]["n_tokens"] == len(texts[0])
+
+
+def test_training_follows_every_window():
+    # Windows of equal surroundings: the network must return the shares of their middles, rare ones included.
+    window, n = np.array([1, 2, 3]), np.array([700, 290, 10])
+    share = np.exp(language_model.train(window, n, passes=400).forward(np.array([0]))[3][0])
+    assert share[[1, 2, 3]] == pytest.approx([0.7, 0.29, 0.01], abs=0.02)
+
+
+def test_toxicity_is_learned_from_tables_without_the_held_out_rows(spark):
+    # Invented words stand for insults. Held-out rows have wrong labels, which must not matter.
+    import zlib
+    held = [i for i in range(300) if zlib.crc32(str(i).encode()) % 5 == 0]
+    docs = spark.createDataFrame([(i, f"morning number {i} {'blargh fool' if i % 2 else 'warm tea'}") for i in range(300)] + [(900, None), (901, "")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, (i + (i in held)) % 2) for i in range(300)] + [(5000, 1), (900, None)], "doc_id long, toxic int")
+    score = by_id(toxicity.with_score(docs, toxicity.fit(docs, labels)), "score")
+    assert [i for i in range(300) if (score[i] >= 0.5) != i % 2] == [] and score[900] == score[901]
