@@ -153,6 +153,35 @@ def test_a_job_builds_only_the_tables_it_needs(spark):
     assert wh.silver.built() == {"erp_px_cat_g1v2", "crm_prd_info"} and wh.star.gold.built() == {"dim_products"}
 
 
+def test_order_lines_are_shuffled_once_on_their_way_into_the_fact(spark, scratch):
+    from starhouse.plans import warehouse
+
+    written = {}
+
+    class Audit(warehouse.LoadAudit):
+        def write(self, layer, name, df, path, partition_by=()):
+            written[name] = df
+            return super().write(layer, name, df, path, partition_by)
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    warehouse._write_gold("fact_sales", wh.silver, wh.star.gold, f"{scratch}/fact_sales", Audit())
+    plan = simple_plan(written["fact_sales"])
+    shuffles = [line for line in plan if "Exchange" in line and "Broadcast" not in line]
+    # one for the lines and one for the customers
+    assert len(shuffles) == 2 and all("hashpartitioning" in line for line in shuffles), plan
+    for file in spark.read.parquet(f"{scratch}/fact_sales").inputFiles():
+        days = [r["order_date"] for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert days == sorted(days, key=lambda d: (d is not None, d))
+
+
+def test_the_fact_needs_no_silver_copy_of_the_order_lines(spark):
+    from starhouse.plans import warehouse
+
+    wh = warehouse._build_warehouse(spark, data_dir("sf0.001"))
+    assert wh.star.fact_sales.count() > 0
+    assert wh.silver.built() == {"erp_px_cat_g1v2", "crm_prd_info"}
+
+
 def test_gold_without_any_sales_amount_is_a_finding(spark):
     from pyspark.sql import functions as F
     from starhouse.plans.warehouse import Star, gold_findings
