@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.exprs import match_key, ratio
 from starhouse.operators.analytics import dated
-from starhouse.operators.keys import broadcast_if_small
+from starhouse.operators.keys import broadcast_if_small, group_rare
 from starhouse.operators.measures import apply_slicers
 
 if TYPE_CHECKING:
@@ -52,14 +52,15 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
     """Pairs of products that share an order: how often, how surely one comes with the other, and lift over chance.
 
     A product counts once per order. An order holds few different products, so
-    the join of an order with itself stays small however often lines repeat.
+    its set of them stays small however often lines repeat, and gives its pairs without a join.
     """
-    baskets = fact.where("product_key is not null and order_number is not null").select("order_number", "product_key").distinct()
-    orders = baskets.groupBy("product_key").agg(F.count("*").alias("orders"))
-    total = baskets.agg(F.count_distinct("order_number").alias("n"))
-    a, b = (baskets.select("order_number", F.col("product_key").alias(f"product_key_{x}")) for x in "ab")
+    lines = fact.where("product_key is not null and order_number is not null").select("order_number", "product_key")
+    baskets = group_rare(lines, "order_number").agg(F.collect_set("product_key").alias("products"))
+    orders = baskets.select(F.explode("products").alias("product_key")).groupBy("product_key").agg(F.count("*").alias("orders"))
+    total = baskets.agg(F.count("*").alias("n"))
     pairs = (
-        a.join(b, "order_number").where("product_key_a < product_key_b")
+        baskets.select(F.explode("products").alias("product_key_a"), "products")
+        .select("product_key_a", F.explode(F.filter("products", lambda b: b > F.col("product_key_a"))).alias("product_key_b"))
         .groupBy("product_key_a", "product_key_b").agg(F.count("*").alias("orders_together"))
     )
     for x in "ab":

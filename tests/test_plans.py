@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,6 +183,21 @@ def test_the_fact_needs_no_silver_copy_of_the_order_lines(spark):
     assert wh.silver.built() == {"erp_px_cat_g1v2", "crm_prd_info"}
 
 
+@pytest.mark.parametrize("name", ["products_bought_together"])
+def test_lines_are_shuffled_before_they_are_grouped_by_rare_keys(spark, name):
+    from starhouse.operators.behaviour import customer_history
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    df = customer_history(wh.bronze["crm_cust_info"], wh.silver["crm_sales_details"]) if name == "customer_history" else getattr(
+        jobs, name)(spark, data_dir("sf0.001"))
+    plan = simple_plan(df)
+    shuffles = [i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line or "Exchange hashpartitioning(order_number" in line]
+    assert shuffles
+    for i in shuffles:
+        below = itertools.takewhile(lambda line: _depth(line) > _depth(plan[i]), plan[i + 1:])
+        assert not any("Aggregate" in line for line in below), plan
+
+
 def test_gold_without_any_sales_amount_is_a_finding(spark):
     from pyspark.sql import functions as F
     from starhouse.plans.warehouse import Star, gold_findings
