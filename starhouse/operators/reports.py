@@ -2,8 +2,8 @@
 
 Both reports use dated lines only and inner-join their dimension, so unsold
 products and customers without a dated order are absent. Facts are aggregated
-per surrogate key first (partial aggregation on every task, then one shuffle on
-the key) and only then joined to the dimension and to the one-row reference
+per order and surrogate key, then per surrogate key, and only then joined to the
+dimension and to the one-row reference
 date, so per-customer work such as age runs once per customer.
 """
 
@@ -22,8 +22,10 @@ from starhouse.functions.exprs import (
     month_diff,
     product_segment,
     full_name,
+    ratio,
 )
 from starhouse.operators.cleanse import conform
+from starhouse.operators.keys import group_rare
 from starhouse.schemas import REPORTS
 
 if TYPE_CHECKING:
@@ -47,21 +49,26 @@ def _monthly(total, lifespan):
     return F.when(lifespan == 0, total.cast("decimal(18,2)")).otherwise(money_ratio(total, lifespan))
 
 
+def _per_key(fact: DataFrame, key: str, other: str, count: str) -> DataFrame:
+    """Dated lines summed per `key`, with its distinct orders and, as `count`, its distinct values of `other`."""
+    s, q = F.col("sales_amount"), F.col("quantity")
+    line_price = F.when(s.isNotNull() & q.isNotNull() & (q != 0), s.cast("double") / q.cast("double"))
+    lines = fact.where(F.col("order_date").isNotNull() & F.col(key).isNotNull())
+    per_order = group_rare(lines.select(key, "order_number", "order_date", "sales_amount", "quantity"), key, "order_number").agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"), F.sum("sales_amount").alias("sales"),
+        F.sum("quantity").alias("units"), F.sum(line_price).alias("prices"), F.count(line_price).alias("priced"))
+    sums = per_order.groupBy(key).agg(
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"), F.count("order_number").alias("total_orders"),
+        F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity"), ratio(F.sum("prices"), F.sum("priced")).alias("_avg_price"))
+    others = group_rare(lines.select(key, other), key, other).agg(F.count("*").alias("lines")).groupBy(key).agg(F.count(other).alias(count))
+    return sums.join(others, key)
+
+
 def report_customers(star: "Star", months: int = 12, spend: int = 5000) -> DataFrame:
     """Per buying customer: age group, segment, recency, orders, sales, lifespan and spend KPIs."""
     fact, cust = star.fact_sales, star.dim_customers
-    per_customer = (
-        fact.where(F.col("order_date").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    per_customer = _per_key(fact, "customer_key", "product_key", "total_products").withColumnsRenamed(
+        {"first_date": "first_order_date", "last_date": "last_order_date"})
     ref = F.broadcast(reference_date(fact))
     lifespan = month_diff("first_order_date", "last_order_date")
     age = completed_years("birthdate", "ref_date")
@@ -93,21 +100,8 @@ def report_customers(star: "Star", months: int = 12, spend: int = 5000) -> DataF
 def report_products(star: "Star", high: int = 50000, mid: int = 10000) -> DataFrame:
     """Per sold product: segment, recency, orders, customers, sales, selling price and revenue KPIs."""
     fact, prod = star.fact_sales, star.dim_products
-    s, q = F.col("sales_amount"), F.col("quantity")
-    line_price = F.when(s.isNotNull() & q.isNotNull() & (q != 0), s.cast("double") / q.cast("double"))
-    per_product = (
-        fact.where(F.col("order_date").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            F.min("order_date").alias("first_sale_date"),
-            F.max("order_date").alias("last_sale_date"),
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.avg(line_price).alias("_avg_price"),
-        )
-    )
+    per_product = _per_key(fact, "product_key", "customer_key", "total_customers").withColumnsRenamed(
+        {"first_date": "first_sale_date", "last_date": "last_sale_date"})
     lifespan = month_diff("first_sale_date", "last_sale_date")
     out = (
         per_product.join(prod.select("product_key", "product_name", "category", "subcategory", "cost"), "product_key")
