@@ -111,10 +111,14 @@ def sales_growth(star: Star, where: Mapping[str, object] | None = None, years: S
     `years` picks the rows shown; comparisons and running totals look past it.
     """
     grains = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("day", g).alias("period_start")) for g in GROWTH_GRAINS]))
-    per_order = dated(apply_slicers(star, where).fact_sales).groupBy("order_number", F.trunc("order_date", "month").alias("day")).agg(
-        F.sum("sales_amount").alias("sales"))
-    sums = per_order.select("order_number", "sales", grains.alias("p")).groupBy("p.grain", "p.period_start").agg(
-        F.sum("sales").alias("total_sales"), F.count_distinct("order_number").alias("total_orders"))
+    # In order of its months, a line is an order's first in a period if the line before it lies in another one.
+    before = F.lag("day").over(Window.partitionBy("order_number").orderBy("day"))
+    lines = dated(apply_slicers(star, where).fact_sales).select("order_number", F.trunc("order_date", "month").alias("day"), "sales_amount")
+    monthly = lines.withColumn("before", before).groupBy("day").agg(F.sum("sales_amount").alias("sales"), *[
+        F.count_if(F.col("order_number").isNotNull() & ~F.trunc("before", g).eqNullSafe(F.trunc("day", g))).alias(f"orders_{g}") for g in GROWTH_GRAINS])
+    orders = F.coalesce(*[F.when(F.col("p.grain") == g, F.col(f"orders_{g}")) for g in GROWTH_GRAINS])
+    sums = monthly.withColumn("p", grains).groupBy("p.grain", "p.period_start").agg(
+        F.sum("sales").alias("total_sales"), F.sum(orders).alias("total_orders"))
     periods = star.dim_date.select(F.col("full_date").alias("day")).select(grains.alias("p")).select("p.*").distinct()
     # From here on there is one row per period of the calendar.
     found = periods.join(sums, ["grain", "period_start"], "left").withColumn("total_orders", F.coalesce("total_orders", F.lit(0)))
