@@ -183,7 +183,7 @@ def test_the_fact_needs_no_silver_copy_of_the_order_lines(spark):
     assert wh.silver.built() == {"erp_px_cat_g1v2", "crm_prd_info"}
 
 
-@pytest.mark.parametrize("name", ["report_customers", "report_products", "sales_growth", "products_bought_together"])
+@pytest.mark.parametrize("name", ["report_customers", "report_products", "sales_growth", "products_bought_together", "customer_history"])
 def test_lines_are_shuffled_before_they_are_grouped_by_rare_keys(spark, name):
     from starhouse.operators.behaviour import customer_history
 
