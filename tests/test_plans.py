@@ -206,3 +206,11 @@ def test_gold_without_any_sales_amount_is_a_finding(spark):
     fact = wh.star.fact_sales.withColumn("sales_amount", F.lit(None).cast("int"))
     star = Star(wh.star.dim_customers, wh.star.dim_products, fact, wh.star.dim_date)
     assert gold_findings(wh.silver, star, ("reconcile_layers",)) == {"reconcile_layers": 1}
+
+
+def test_tables_are_written_compressed_with_zstd(spark, scratch):
+    from starhouse.plans.warehouse import LoadAudit
+
+    LoadAudit().write("silver", "lines", spark.range(10), f"{scratch}/lines")
+    files = spark.read.parquet(f"{scratch}/lines").inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
