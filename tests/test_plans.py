@@ -214,3 +214,12 @@ def test_tables_are_written_compressed_with_zstd(spark, scratch):
     LoadAudit().write("silver", "lines", spark.range(10), f"{scratch}/lines")
     files = spark.read.parquet(f"{scratch}/lines").inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_the_calendar_does_not_wait_for_the_fact(spark):
+    from starhouse.plans import warehouse
+
+    wh = warehouse._build_warehouse(spark, data_dir("sf0.001"))
+    days = wh.star.dim_date.collect()
+    assert wh.star.gold.built() == {"dim_date"}
+    assert sorted(days) == sorted(warehouse.dim_date(wh.star.fact_sales).collect())
