@@ -163,22 +163,17 @@ def check_orphan_facts(star: "Star") -> DataFrame:
     """Fact lines whose customer or product key is NULL or matches no dimension row.
 
     Dangling keys are found on the distinct key sets first (pre-aggregated on
-    every task), so the fact itself is only scanned and joined to those few
-    dangling keys; Spark broadcasts them if they turn out to be small.
+    every task). Usually there are none, and the fact is only scanned; else it
+    is joined to them, and not shuffled unless they are very many.
     """
-    fact = star.fact_sales
-
-    def dangling(key: str, dim: DataFrame, flag: str) -> DataFrame:
-        used = fact.select(key).where(F.col(key).isNotNull()).distinct()
-        missing = used.join(dim.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
-        return missing
-
-    flagged = (
-        fact.join(dangling("customer_key", star.dim_customers, "_dc"), "customer_key", "left")
-        .join(dangling("product_key", star.dim_products, "_dp"), "product_key", "left")
-    )
-    bad = (F.col("customer_key").isNull() | F.col("product_key").isNull() | F.col("_dc").isNotNull()
-           | F.col("_dp").isNotNull())
+    flagged = star.fact_sales
+    bad = F.col("customer_key").isNull() | F.col("product_key").isNull()
+    for key, dim, flag in (("customer_key", star.dim_customers, "_dc"), ("product_key", star.dim_products, "_dp")):
+        used = star.fact_sales.select(key).where(F.col(key).isNotNull()).distinct()
+        dangling = used.join(dim.select(key), key, "left_anti")
+        if not dangling.isEmpty():
+            flagged = flagged.join(broadcast_if_small(dangling.withColumn(flag, F.lit(True))), key, "left")
+            bad = bad | F.col(flag).isNotNull()
     return flagged.where(bad).select("order_number", "customer_key", "product_key", "order_date", "sales_amount")
 
 

@@ -223,3 +223,23 @@ def test_the_calendar_does_not_wait_for_the_fact(spark):
     days = wh.star.dim_date.collect()
     assert wh.star.gold.built() == {"dim_date"}
     assert sorted(days) == sorted(warehouse.dim_date(wh.star.fact_sales).collect())
+
+
+@pytest.mark.parametrize("dangling", [False, True])
+def test_order_lines_are_not_shuffled_to_find_orphans(spark, dangling):
+    from starhouse.operators.quality import check_orphan_facts
+    from starhouse.plans.warehouse import Star
+
+    # Made-up lines: customer 9 and product 8 are in no dimension if `dangling`.
+    rows = [("A", 1, 1), ("B", None, 1), ("C", 1, None)] + ([("D", 9, 1), ("E", 1, 8), ("E", 1, 8)] if dangling else [])
+    fact = spark.createDataFrame(rows, "order_number string, customer_key long, product_key long").withColumns(
+        {"order_date": F.lit(None).cast("date"), "sales_amount": F.lit(1)})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = check_orphan_facts(Star(spark.range(1, 3).toDF("customer_key"), spark.range(1, 3).toDF("product_key"), fact, None))
+        plan = simple_plan(found)
+        assert sorted(r["order_number"] for r in found.collect()) == (["B", "C", "D", "E", "E"] if dangling else ["B", "C"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not any("Exchange" in line and "order_number" in line for line in plan) and not any("SortMergeJoin" in line and "LeftOuter" in line for line in plan), plan
