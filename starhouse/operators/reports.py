@@ -61,7 +61,8 @@ def _per_key(fact: DataFrame, key: str, other: str, count: str) -> DataFrame:
         F.min("first").alias("first_date"), F.max("last").alias("last_date"), F.count("order_number").alias("total_orders"),
         F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity"), ratio(F.sum("prices"), F.sum("priced")).alias("_avg_price"))
     others = group_rare(lines.select(key, other), key, other).agg(F.count("*").alias("lines")).groupBy(key).agg(F.count(other).alias(count))
-    return sums.join(others, key)
+    # Both have the same keys; as a left join, `others` is not even computed where only rows are counted.
+    return sums.join(others, key, "left")
 
 
 def report_customers(star: "Star", months: int = 12, spend: int = 5000) -> DataFrame:

@@ -243,3 +243,9 @@ def test_order_lines_are_not_shuffled_to_find_orphans(spark, dangling):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert not any("Exchange" in line and "order_number" in line for line in plan) and not any("SortMergeJoin" in line and "LeftOuter" in line for line in plan), plan
+
+
+@pytest.mark.parametrize("name", ["report_customers", "report_products"])
+def test_counting_the_rows_of_a_report_reads_no_product_and_customer_pairs(spark, name):
+    plan = executed_plan(getattr(jobs, name)(spark, data_dir("sf0.001")).agg(F.count(F.lit(1))))
+    assert "gold/fact_sales" in plan and "customer_key:bigint,product_key" not in plan and "product_key:bigint,customer_key" not in plan
