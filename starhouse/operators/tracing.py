@@ -7,49 +7,72 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.exprs import content_sums, row_hash
 from starhouse.operators.cleanse import repaired_sales
 from starhouse.operators.silver import silver_sales
-from starhouse.operators.star import fact_sales
+from starhouse.operators.star import fact_sales, keyed_lines, with_customer_key
 from starhouse.schemas import GOLD, SILVER
 
 # Per order, what is summed up over the rows of all layers.
-_SUMS = ("bronze_lines", "silver_lines", "gold_lines", "bronze_sales", "silver_sales", "gold_sales", "repaired_lines",
-         "silver_low", "silver_high", "gold_low", "gold_high", "silver_missing", "gold_missing")
+_SUMS = ("bronze_lines", "silver_lines", "gold_lines", "bronze_sales", "silver_sales", "gold_sales", "repaired_lines")
+
+
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables with the same columns hold the same rows, repeats counted, in any order."""
+    sums = [df.agg(*content_sums(*left.columns)) for df in (left, right)]
+    return sums[0].unionByName(sums[1]).distinct().count() == 1
 
 
 def trace_sales_differences(bronze: DataFrame, silver: DataFrame, fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose lines or sales differ between the stored sales tables, and whether cleaning explains it.
 
-    Every stored row subtracts its hash from a sum per order to which the row
-    that the raw line should have become adds its own. So nothing is left over
-    exactly if an order's lines are all there, once and unchanged. The layers are not
-    joined: each is summed up as it is read, and a single shuffle brings together
-    one row per order and layer.
+    The stored clean and gold lines are first compared as a whole with those that
+    the raw lines should have become, by sums of row hashes. If they are the same,
+    that holds for every order. Only in a table that differs are the hashes summed
+    per order: every stored row subtracts its hash from a sum to which the row due
+    adds its own, so nothing is left over exactly if an order's lines are all there,
+    once and unchanged. The layers are not joined: each is summed up as it is read,
+    and a single shuffle brings together one row per order and layer.
     """
     clean = [f for f in SILVER["crm_sales_details"].fieldNames() if f != "dwh_create_date"]
     gold = GOLD["fact_sales"].fieldNames()
+    line = [c for c in gold if c != "customer_key"]
+    due = silver_sales(bronze)
+
+    # A line's other columns are hashed before it meets its customer, so only the hash and the customer's id are shuffled.
+    hashed = row_hash(*line).alias("line")
+    due_lines = keyed_lines(due, products).select("customer_id", hashed).transform(with_customer_key, customers)
+    altered = [layer for layer, same in (
+        ("silver", _same_rows(due.select(*clean), silver.select(*clean))),
+        ("gold", _same_rows(due_lines, fact.select(hashed, "customer_key"))),
+    ) if not same]
+    left_over = [f"{layer}_{part}" for layer in altered for part in ("low", "high", "missing")]
+    sums = [*_SUMS, *left_over]
 
     def part(rows: DataFrame, order: str, **values: Column) -> DataFrame:
         return rows.groupBy(F.col(order).alias("order_number")).agg(*[
-            F.coalesce(F.sum(values[c]), F.lit(0)).cast("long").alias(c) if c in values else F.lit(0).cast("long").alias(c) for c in _SUMS])
+            F.coalesce(F.sum(values[c]), F.lit(0)).cast("long").alias(c) if c in values else F.lit(0).cast("long").alias(c) for c in sums])
 
     def hashes(layer: str, columns: list[str], sign: int) -> dict[str, Column]:
-        row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+        row = row_hash(*columns)
         return {f"{layer}_low": sign * row.bitwiseAND(F.lit(0xFFFFFFFF)), f"{layer}_high": sign * F.shiftrightunsigned(row, 32), f"{layer}_missing": F.lit(sign)}
 
-    one, due = F.lit(1), silver_sales(bronze)
+    one = F.lit(1)
     repaired = (~repaired_sales().eqNullSafe(F.col("sls_sales").cast("long"))).cast("int")
-    found = reduce(DataFrame.unionByName, [
+    parts = [
         part(bronze, "sls_ord_num", bronze_lines=one, bronze_sales=F.col("sls_sales"), repaired_lines=repaired),
-        part(due, "sls_ord_num", **hashes("silver", clean, 1)),
         part(silver, "sls_ord_num", silver_lines=one, silver_sales=F.col("sls_sales"), **hashes("silver", clean, -1)),
-        part(fact_sales(due, products, customers), "order_number", **hashes("gold", gold, 1)),
         part(fact, "order_number", gold_lines=one, gold_sales=F.col("sales_amount"), **hashes("gold", gold, -1)),
-    ]).groupBy("order_number").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    explained = " and ".join(f"{c} = 0" for c in _SUMS[7:])
+    ]
+    if "silver" in altered:
+        parts.append(part(due, "sls_ord_num", **hashes("silver", clean, 1)))
+    if "gold" in altered:
+        parts.append(part(fact_sales(due, products, customers), "order_number", **hashes("gold", gold, 1)))
+    found = reduce(DataFrame.unionByName, parts).groupBy("order_number").agg(*[F.sum(c).alias(c) for c in sums])
+    explained = " and ".join(["true", *[f"{c} = 0" for c in left_over]])
     return found.withColumn("explained", F.expr(explained)).where(
         "repaired_lines <> 0 or bronze_lines <> silver_lines or silver_lines <> gold_lines or bronze_sales <> silver_sales or silver_sales <> gold_sales or not explained"
-    ).select("order_number", *_SUMS[:7], "explained")
+    ).select("order_number", *_SUMS, "explained")
 
 
 REFERENCE_SQL = {

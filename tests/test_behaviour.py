@@ -91,3 +91,14 @@ def test_faults_are_told_from_repairs(spark):
     twice = fact.union(fact.where("order_number = 'SO5'")).withColumn("customer_key", F.when(F.col("order_number") == "SO7", 2).otherwise(F.col("customer_key")))
     found = {r["order_number"]: r["explained"] for r in trace_sales_differences(bronze, damaged, twice, products, customers).collect()}
     assert found == {"SO2": True, "SO3": True, "SO4": False, "SO5": False, "SO6": False, "SO7": False}
+
+
+def test_sound_tables_are_traced_without_shuffling_their_lines_again(spark):
+    bronze = spark.createDataFrame([("SO1", "P1", 1, 20200101, 20200102, 20200103, 10, 1, 10), ("SO2", "P1", None, 0, 1, 20200103, None, 1, 10)], BRONZE["crm_sales_details"])
+    products = spark.createDataFrame([(1, "P1")], "product_key long, product_number string")
+    customers = spark.createDataFrame([(1, 1)], "customer_key long, customer_id long")
+    fact = fact_sales(silver_sales(bronze), products, customers)
+    found = trace_sales_differences(bronze, silver_sales(bronze), fact.localCheckpoint(), products, customers)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" not in plan and "Join" not in plan, plan
+    assert rows(found) == [("SO2", 1, 1, 1, 0, 10, 10, 1, True)]
