@@ -67,6 +67,16 @@ def test_surrogate_keys_are_dense_over_many_partitions(spark):
     assert [r["v"] for r in rows] == sorted(r["v"] for r in rows)
 
 
+def test_a_feed_is_only_spread_if_most_cores_would_idle(spark):
+    from starhouse.sources.feeds import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    if cores > 2:
+        plan = "\n".join(simple_plan(spread(spark.range(0, 100, numPartitions=cores - 1), "id")))
+        assert "Exchange" not in plan
+
+
 def test_hot_customer_is_split_by_adaptive_skew_join(spark):
     from starhouse.operators.star import fact_sales
 
